@@ -289,10 +289,15 @@ LAST_RUN = dt.date(2022, 1, 1)
 
 
 def first_run_day(ts, hour: int = RUN_HOUR):
-    """Date of the first daily run (at ``hour``:00 UTC) that sees a row received at ``ts``."""
-    day = F.to_date(ts)
-    cutoff = F.unix_micros(day.cast("timestamp")) + F.lit(hour * 3_600_000_000)
-    return F.when(F.unix_micros(ts) <= cutoff, day).otherwise(F.date_add(day, 1))
+    """Date of the first daily run (at ``hour``:00 UTC) that sees a row received at ``ts``.
+
+    Computed on epoch microseconds, so it does not depend on the session time zone.
+    """
+    day_us = 86_400_000_000
+    us = F.unix_micros(ts)
+    day = F.floor(us / day_us).cast("int")
+    late = (us - day.cast("bigint") * day_us) > hour * 3_600_000_000
+    return F.date_from_unix_date(day + F.when(late, 1).otherwise(0))
 
 
 def backfill(feeds: DataFrame, reports: DataFrame, first_run: dt.date = FIRST_RUN,
