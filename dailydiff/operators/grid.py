@@ -15,11 +15,11 @@ Rules kept from the legacy job:
 
 How it scales: the grid is never built by pairing every day of a group with every
 series of the group (one group can hold a third of all rows).  Instead each
-series' own readings are sorted by grid-day index in a window partitioned by
-(group, series), and the missing cells are generated from the gaps between
-consecutive readings.  The only per-group structure is the day index, whose size
-is bounded by the calendar (one row per group and day), so adaptive execution
-broadcasts it when it is small and shuffles it by (group, day) otherwise.
+series' own readings are sorted by day in a window partitioned by (group,
+series), and the missing cells are generated from the gaps between consecutive
+readings.  The only per-group structure is the day index, one row per group and
+day, whose size is bounded by the calendar span: it is materialized once in the
+checkpoint folder, counted, and broadcast only when below a fixed row limit.
 """
 
 from __future__ import annotations
@@ -33,32 +33,50 @@ from dailydiff.functions.values import non_negative_delta
 
 _IDX = "_grid_idx"
 _N = "_grid_days"
-_GAP_TYPE = "array<struct<idx:bigint,prev_total:bigint,prev_reported:boolean>>"
+_CELL_TYPE = (
+    "struct<idx:bigint,total:bigint,reported:boolean,prev_total:bigint,prev_reported:boolean>"
+)
 
+# Day-index rows broadcast to the readings at most (one row per group and day,
+# about 40 bytes each); above it the lookups are shuffle joins on (group, day).
+BROADCAST_DAY_ROWS = 2_000_000
 
-def day_index(readings: DataFrame, keys: Sequence[str], day: str = "day") -> DataFrame:
+
+def day_index(days: DataFrame, keys: Sequence[str], day: str = "day") -> DataFrame:
     """Distinct days per group with their position, previous day and day count.
 
     Columns: keys..., day, ``_grid_idx`` (0-based), ``prev_day``, ``_grid_days``.
+    The window is partitioned by group; a group has one row per calendar day at
+    most, so its size is bounded by the span of the data, not by its volume.
     """
     keys = list(keys)
-    days = readings.select(*keys, day).distinct()
+    d = days.select(*keys, day).distinct()
     ordered = Window.partitionBy(*keys).orderBy(day)
     whole = Window.partitionBy(*keys)
-    return days.select(
+    return d.select(
         *keys,
         day,
-        (F.row_number().over(ordered) - 1).alias(_IDX),
+        (F.row_number().over(ordered) - 1).cast("bigint").alias(_IDX),
         F.lag(day).over(ordered).alias("prev_day"),
-        F.count(F.lit(1)).over(whole).alias(_N),
+        F.count(F.lit(1)).over(whole).cast("bigint").alias(_N),
     )
 
 
-def _gap(start: Column, stop: Column, first_prev: Column, first_reported: Column) -> Column:
-    """Array of (idx, prev_total, prev_reported) for indices start..stop (empty if start > stop).
+def _checked_index(index: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize the day index in the checkpoint folder and decide whether to broadcast it.
+
+    The index is tiny next to the readings, so it is computed once, its lineage
+    cut, and its row count checked before it is broadcast.
+    """
+    index = index.checkpoint(eager=True)
+    return index, index.count() <= BROADCAST_DAY_ROWS
+
+
+def _cells(start: Column, stop: Column, first_prev: Column, first_reported: Column) -> Column:
+    """Missing cells for indices start..stop (empty when start > stop).
 
-    The first generated cell inherits ``first_prev`` / ``first_reported`` from the
-    reading before it; later ones follow a missing (zero, unreported) cell.
+    The first one inherits ``first_prev`` / ``first_reported`` from the reading
+    before it; later ones follow a missing (zero, unreported) cell.
     """
     return F.when(
         start <= stop,
@@ -66,11 +84,13 @@ def _gap(start: Column, stop: Column, first_prev: Column, first_reported: Column
             F.sequence(start, stop),
             lambda m: F.struct(
                 m.alias("idx"),
+                F.lit(0).cast("bigint").alias("total"),
+                F.lit(False).alias("reported"),
                 F.when(m == start, first_prev).otherwise(F.lit(0).cast("bigint")).alias("prev_total"),
                 F.when(m == start, first_reported).otherwise(F.lit(False)).alias("prev_reported"),
             ),
         ),
-    ).otherwise(F.array().cast(_GAP_TYPE))
+    ).otherwise(F.array().cast(f"array<{_CELL_TYPE}>"))
 
 
 def dense_grid(
@@ -79,78 +99,76 @@ def dense_grid(
     day: str = "day",
     series: str = "series_code",
     value: str = "total",
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Every (group, day, series) cell with its total and the previous grid day's total.
 
     ``readings`` holds at most one row per (keys, day, series).  Rows whose series is
     null still make their day a grid day (an empty payload) without adding a series.
+    ``days`` optionally gives the (keys, day) pairs of the readings from a cheaper
+    source than the readings themselves.
 
     Output columns: keys..., day, series, total (0 when missing or null), reported
     (a reading with a non-null total exists), prev_day (previous grid day, null on
-    the earliest) and prev_total (the series' total on prev_day, null on the
-    earliest).
+    the earliest), prev_total (the series' total on prev_day, null on the
+    earliest) and prev_reported (the series had a non-null reading on prev_day).
+
+    Plan: one window over each series' own readings, ordered by day, then one
+    generator that emits the series' reading cells and the missing cells after
+    each reading, then a lookup of each cell's day in the (broadcast) day index.
     """
     keys = list(keys)
     r = readings.select(*keys, day, series, F.col(value).cast("bigint").alias(value))
-    days = day_index(r, keys, day)
-
-    present = r.where(F.col(series).isNotNull()).join(days, keys + [day])
-    per_series = Window.partitionBy(*keys, series).orderBy(_IDX)
-    idx = F.col(_IDX).cast("bigint")
-    prev_idx = F.lag(idx).over(per_series)
-    prev_raw = F.lag(value).over(per_series)
-    next_idx = F.lead(idx).over(per_series)
+    index, small = _checked_index(day_index(days if days is not None else r, keys, day))
+    lookup = F.broadcast(index) if small else index
+
+    present = r.where(F.col(series).isNotNull()).join(
+        lookup.select(*keys, day, _IDX, _N), keys + [day]
+    )
+    per_series = Window.partitionBy(*keys, series).orderBy(day)
+    idx = F.col(_IDX)
     with_nbrs = present.select(
-        *keys, day, series, value, "prev_day", idx.alias(_IDX), F.col(_N).cast("bigint").alias(_N),
-        prev_idx.alias("_pidx"), prev_raw.alias("_praw"), next_idx.alias("_nidx"),
+        *keys, series, value, _IDX, _N,
+        F.lag(idx).over(per_series).alias("_pidx"),
+        F.lag(value).over(per_series).alias("_praw"),
+        F.lead(idx).over(per_series).alias("_nidx"),
     )
-
     tot = F.coalesce(F.col(value), F.lit(0).cast("bigint"))
-    present_cells = with_nbrs.select(
-        *keys,
-        day,
-        series,
-        tot.alias("total"),
-        F.col(value).isNotNull().alias("reported"),
-        F.col("prev_day"),
-        F.when(F.col(_IDX) == 0, F.lit(None).cast("bigint"))
-        .when(F.col("_pidx") == F.col(_IDX) - 1, F.coalesce(F.col("_praw"), F.lit(0).cast("bigint")))
-        .otherwise(F.lit(0).cast("bigint"))
-        .alias("prev_total"),
-        ((F.col("_pidx") == F.col(_IDX) - 1) & F.col("_praw").isNotNull()).alias("prev_reported"),
-    )
-
-    # Cells after each reading up to the next one (or the group's last day), plus the
-    # cells before a series' first reading.
-    following = _gap(
-        F.col(_IDX) + 1,
-        F.coalesce(F.col("_nidx"), F.col(_N)) - 1,
-        tot,
-        F.col(value).isNotNull(),
+    follows_prev = F.col("_pidx") == idx - 1
+    own = F.array(
+        F.struct(
+            idx.alias("idx"),
+            tot.alias("total"),
+            F.col(value).isNotNull().alias("reported"),
+            F.when(idx == 0, F.lit(None).cast("bigint"))
+            .when(follows_prev, F.coalesce(F.col("_praw"), F.lit(0).cast("bigint")))
+            .otherwise(F.lit(0).cast("bigint"))
+            .alias("prev_total"),
+            F.coalesce(follows_prev & F.col("_praw").isNotNull(), F.lit(False)).alias("prev_reported"),
+        )
     )
     leading = F.when(
         F.col("_pidx").isNull(),
-        _gap(F.lit(0).cast("bigint"), F.col(_IDX) - 1, F.lit(None).cast("bigint"), F.lit(False)),
-    ).otherwise(F.array().cast(_GAP_TYPE))
-    gaps = with_nbrs.select(
-        *keys, series, F.explode(F.concat(leading, following)).alias("_m")
-    ).select(*keys, series, F.col("_m.idx").alias(_IDX), F.col("_m.prev_total").alias("prev_total"),
-              F.col("_m.prev_reported").alias("prev_reported"))
-    missing_cells = gaps.join(
-        days.select(*keys, day, F.col(_IDX).cast("bigint").alias(_IDX), "prev_day"), keys + [_IDX]
+        _cells(F.lit(0).cast("bigint"), idx - 1, F.lit(None).cast("bigint"), F.lit(False)),
+    ).otherwise(F.array().cast(f"array<{_CELL_TYPE}>"))
+    following = _cells(idx + 1, F.coalesce(F.col("_nidx"), F.col(_N)) - 1, tot, F.col(value).isNotNull())
+    cells = with_nbrs.select(*keys, series, F.explode(F.concat(leading, own, following)).alias("c")).select(
+        *keys, series, F.col("c.*")
+    )
+    return cells.join(
+        lookup.select(*keys, F.col(_IDX).alias("idx"), day, "prev_day"), keys + ["idx"]
     ).select(
         *keys,
         day,
         series,
-        F.lit(0).cast("bigint").alias("total"),
-        F.lit(False).alias("reported"),
+        "total",
+        "reported",
         "prev_day",
-        F.when(F.col("prev_day").isNull(), F.lit(None).cast("bigint"))
-        .otherwise(F.col("prev_total"))
-        .alias("prev_total"),
+        F.when(F.col("prev_day").isNull(), F.lit(None).cast("bigint")).otherwise(F.col("prev_total")).alias(
+            "prev_total"
+        ),
         "prev_reported",
     )
-    return present_cells.unionByName(missing_cells)
 
 
 def previous_reading(grid: DataFrame) -> DataFrame:
@@ -164,9 +182,10 @@ def cumulative_to_delta(
     day: str = "day",
     series: str = "series_code",
     value: str = "total",
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Non-negative daily differences of every series: keys..., day, series, delta."""
-    grid = dense_grid(readings, keys, day, series, value)
+    grid = dense_grid(readings, keys, day, series, value, days)
     return grid.select(
         *keys, day, series, non_negative_delta(F.col("total"), F.col("prev_total")).alias("delta")
     )

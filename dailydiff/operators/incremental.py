@@ -37,17 +37,20 @@ def batch_days(readings: DataFrame, marks: DataFrame, keys=("feed_id",)) -> Data
     return b.select(*keys, "day", "mark").distinct().withColumn("is_anchor", F.col("day") == F.col("mark"))
 
 
-def batch_deltas(readings: DataFrame, marks: DataFrame, keys=("feed_id",)) -> DataFrame:
+def batch_deltas(readings: DataFrame, marks: DataFrame, keys=("feed_id",),
+                 days: DataFrame | None = None) -> DataFrame:
     """New days' differences: keys, day, series_code, delta, anchor_missing.
 
     ``marks`` carries keys, ``mark`` and ``latest_loaded`` (null when the target is
     empty).  anchor_missing is true on every row of a group whose target is not
-    empty but whose batch has no reading day equal to the mark.
+    empty but whose batch has no reading day equal to the mark.  ``days``
+    optionally gives the (keys, day) pairs of the readings from a cheaper source.
     """
     keys = list(keys)
     b = since_mark(readings, marks, keys).drop("mark")
-    deltas = cumulative_to_delta(b, keys)
-    info = batch_days(readings, marks, keys).groupBy(*keys).agg(
+    day_source = since_mark(days, marks, keys).drop("mark") if days is not None else None
+    deltas = cumulative_to_delta(b, keys, days=day_source)
+    info = batch_days(days if days is not None else readings, marks, keys).groupBy(*keys).agg(
         F.max(F.col("is_anchor").cast("int")).alias("has_anchor"), F.first("mark").alias("mark")
     )
     info = info.join(F.broadcast(marks.select(*keys, "latest_loaded")), keys).select(

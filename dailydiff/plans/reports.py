@@ -31,9 +31,15 @@ def rows_feed_readings(t: Tables) -> DataFrame:
     return rep.readings_since(clean_readings(t), starts)
 
 
+def rows_feed_days(t: Tables) -> DataFrame:
+    """(feed_id, day) of readable reports of report-row feeds on or after each start day."""
+    starts = feed_src.feed_start(feed_src.rows_feeds(t.feeds))
+    return rep.readings_since(rep.reading_days(t.count_reports), starts)
+
+
 def report_grid(t: Tables) -> DataFrame:
     """The dense (feed, day, series) grid of report-row feeds with previous totals."""
-    return dense_grid(rows_feed_readings(t), ["feed_id"])
+    return dense_grid(rows_feed_readings(t), ["feed_id"], days=rows_feed_days(t))
 
 
 def report_deltas(t: Tables) -> DataFrame:
@@ -49,7 +55,7 @@ def rows_marks(t: Tables) -> DataFrame:
 
 def rows_batch(t: Tables) -> DataFrame:
     """New days' differences of every report-row feed since its mark."""
-    return batch_deltas(clean_readings(t), rows_marks(t))
+    return batch_deltas(clean_readings(t), rows_marks(t), days=rep.reading_days(t.count_reports))
 
 
 # ---------------------------------------------------------------- queries

@@ -62,6 +62,15 @@ def valid_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def reading_days(reports: DataFrame) -> DataFrame:
+    """feed_id, day of every readable report (duplicates kept).
+
+    The same (feed, day) pairs as the clean readings, without the latest-revision
+    pick, so a day index can be built from a partial aggregate of the raw rows.
+    """
+    return valid_reports(reports).select("feed_id", "day")
+
+
 def clean_count_reports(reports: DataFrame) -> DataFrame:
     """One current reading per feed, series and day: the latest revision wins.
 
