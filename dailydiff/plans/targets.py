@@ -126,23 +126,28 @@ def deltas_as_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents_json(batch)
 
 
-def merge_documents(existing: DataFrame, batch: DataFrame) -> DataFrame:
+def merged_documents(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """The document target after an upsert of ``batch`` (feed_id, date_for, series_code, delta).
 
     Every existing document whose (feed, date_for) is in the batch is replaced by the
-    batch document alone; all other documents are kept as they are.  Result: one row
-    per document field (feed_id, date_for, code, delta, from_batch).
+    batch document alone; all other documents (those without date_for and
+    duplicated days included) are kept as they are.  One row per document:
+    feed_id, date_for, fields, from_batch.
     """
-    keys = batch.select("feed_id", "date_for").distinct()
-    kept = (
-        existing.join(keys, ["feed_id", "date_for"], "left_anti")
-        .select("feed_id", "date_for", F.explode("fields").alias("code", "delta"))
-        .withColumn("from_batch", F.lit(False))
+    new = batch.groupBy("feed_id", "date_for").agg(
+        F.map_from_entries(F.collect_list(F.struct("series_code", "delta"))).alias("fields")
+    )
+    kept = existing.join(new.select("feed_id", "date_for"), ["feed_id", "date_for"], "left_anti")
+    return kept.select("feed_id", "date_for", "fields", F.lit(False).alias("from_batch")).unionByName(
+        new.withColumn("from_batch", F.lit(True))
     )
-    new = batch.select(
-        "feed_id", "date_for", F.col("series_code").alias("code"), "delta", F.lit(True).alias("from_batch")
+
+
+def merge_documents(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """:func:`merged_documents` as one row per document field: feed_id, date_for, code, delta, from_batch."""
+    return merged_documents(existing, batch).select(
+        "feed_id", "date_for", F.explode("fields").alias("code", "delta"), "from_batch"
     )
-    return kept.unionByName(new)
 
 
 def upsert_documents_by_date(spark: SparkSession, folder: str) -> DataFrame:
