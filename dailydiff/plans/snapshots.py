@@ -17,8 +17,8 @@ from dailydiff.sources.targets import feed_high_water_marks
 # ---------------------------------------------------------------- building blocks
 
 def verdict(t: Tables) -> DataFrame:
-    """Every snapshot tokenized and judged (see :func:`snap.with_verdict`)."""
-    return snap.with_verdict(snap.tokenize_snapshots(t.snapshots, t.feeds))
+    """Every snapshot tokenized and judged (see :func:`snap.with_verdict`), once per job."""
+    return t.snapshot_verdict
 
 
 def flat(t: Tables, v: DataFrame | None = None) -> DataFrame:

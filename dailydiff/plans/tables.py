@@ -58,3 +58,14 @@ class Tables:
     @cached_property
     def events(self) -> DataFrame:
         return self._t("events")
+
+    @cached_property
+    def snapshot_verdict(self) -> DataFrame:
+        """Every snapshot tokenized and judged, computed once and checkpointed.
+
+        Tokenizing is the one Python step of the library; the checkpoint keeps a job
+        from repeating it for each use and cuts the lineage back to the raw bodies.
+        """
+        from dailydiff.sources import snapshots as snap
+
+        return snap.with_verdict(snap.tokenize_snapshots(self.snapshots, self.feeds)).checkpoint(eager=True)

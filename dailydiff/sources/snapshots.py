@@ -43,16 +43,22 @@ _DAY = pa.struct(
 _OUT = pa.schema(
     [
         ("snapshot_id", pa.int64()),
+        ("feed_id", pa.int64()),
+        ("arrived_at", pa.timestamp("us", tz="UTC")),
+        ("body_bytes", pa.int64()),
+        ("body_hash", pa.string()),
         ("parsed", pa.bool_()),
         ("root_state", pa.string()),
         ("days", pa.list_(_DAY)),
     ]
 )
 TOKENS_DDL = (
-    "snapshot_id bigint, parsed boolean, root_state string, "
+    "snapshot_id bigint, feed_id bigint, arrived_at timestamp, body_bytes bigint, body_hash string, "
+    "parsed boolean, root_state string, "
     "days array<struct<key:string, pos:int, last:boolean, entry_kind:string, payload_kind:string, "
     "codes:array<struct<code:string, kind:string, num:bigint>>>>"
 )
+_PASS = ["snapshot_id", "feed_id", "arrived_at", "body_bytes", "body_hash"]
 
 _INT64_MAX = 2**63 - 1
 
@@ -137,15 +143,14 @@ def _tokenize(body: bytes, encoding: str, root: str, payload: str):
 def _tokenize_batches(batches):
     for batch in batches:
         cols = batch.to_pydict()
-        out = {"snapshot_id": [], "parsed": [], "root_state": [], "days": []}
-        for sid, body, enc, root, payload in zip(
-            cols["snapshot_id"], cols["body"], cols["encoding"], cols["root_field"], cols["payload_field"]
-        ):
+        out = {k: cols[k] for k in _PASS}
+        parsed_col, state_col, days_col = [], [], []
+        for body, enc, root, payload in zip(cols["body"], cols["encoding"], cols["root_field"], cols["payload_field"]):
             parsed, state, days = _tokenize(body, enc, root, payload)
-            out["snapshot_id"].append(sid)
-            out["parsed"].append(parsed)
-            out["root_state"].append(state)
-            out["days"].append(days)
+            parsed_col.append(parsed)
+            state_col.append(state)
+            days_col.append(days)
+        out.update(parsed=parsed_col, root_state=state_col, days=days_col)
         yield pa.RecordBatch.from_pydict(out, schema=_OUT)
 
 
@@ -154,21 +159,29 @@ def tokenize_snapshots(snapshots: DataFrame, feeds: DataFrame) -> DataFrame:
 
     Columns: snapshot_id, feed_id, arrived_at, body_bytes, body_hash, parsed,
     root_state, days (array of day-key occurrences in document order).
+
+    The bodies are scanned once; size and hash are computed by Spark in the same
+    pass and carried through the tokenizer.  When the input arrives in fewer
+    partitions than the cluster has cores (one large row group, say), files are
+    first spread round-robin so the tokenizer runs on every core.
     """
     meta = snapshots.join(
         F.broadcast(feeds.select("feed_id", "encoding", "root_field", "payload_field")), "feed_id"
-    )
-    tokens = meta.select("snapshot_id", "body", "encoding", "root_field", "payload_field").mapInArrow(
-        _tokenize_batches, TOKENS_DDL
-    )
-    facts = snapshots.select(
+    ).select(
         "snapshot_id",
         "feed_id",
         "arrived_at",
         F.octet_length("body").cast("bigint").alias("body_bytes"),
         F.sha2("body", 256).alias("body_hash"),
+        "body",
+        "encoding",
+        "root_field",
+        "payload_field",
     )
-    return facts.join(tokens, "snapshot_id")
+    cores = snapshots.sparkSession.sparkContext.defaultParallelism
+    if meta.rdd.getNumPartitions() < cores:
+        meta = meta.repartition(cores)
+    return meta.mapInArrow(_tokenize_batches, TOKENS_DDL)
 
 
 def _any(arr: Column, pred) -> Column:
