@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailydiff.functions.values import non_negative_delta
+from dailydiff.session import materialize_small
 
 _IDX = "_grid_idx"
 _N = "_grid_days"
@@ -68,7 +69,7 @@ def _checked_index(index: DataFrame) -> tuple[DataFrame, bool]:
     The index is tiny next to the readings, so it is computed once, its lineage
     cut, and its row count checked before it is broadcast.
     """
-    index = index.checkpoint(eager=True)
+    index = materialize_small(index)
     return index, index.count() <= BROADCAST_DAY_ROWS
 
 

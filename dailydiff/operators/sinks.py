@@ -57,17 +57,22 @@ RUNS_SCHEMA = StructType(
 )
 
 
-def write_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd", mode: str = "errorifexists") -> None:
-    """UTF-8 CSV with a header, one file per partition, written by the executors.
+def write_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd", mode: str = "errorifexists",
+              quote_all: bool = True) -> None:
+    """UTF-8 RFC 4180 CSV with a header, one file per partition, written by the executors.
 
-    Values holding a comma, quote or space are quoted.
+    Quotes inside values are doubled.  With ``quote_all`` every field is quoted,
+    so values holding a comma, a quote, white space or a line break always read
+    back exactly; without it only values that need it for the parser are quoted.
     """
     (
         df.write.mode(mode)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("dateFormat", date_format)
-        .option("quoteAll", False)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("quoteAll", quote_all)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -75,12 +80,15 @@ def write_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd", mode: s
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read header CSV files back with a declared schema (no inference)."""
+    """Read RFC 4180 header CSV files back with a declared schema (no inference)."""
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -73,19 +73,35 @@ def read_legacy_wide_typed(spark: SparkSession, folder: str) -> DataFrame:
     return typed_long(Tables(spark, folder).legacy_wide)
 
 
-def legacy_wide_csv_deltas(spark: SparkSession, folder: str) -> DataFrame:
-    """The legacy transform's differences, one row per kept day, input column order."""
-    return legacy_deltas(Tables(spark, folder).legacy_wide)
-
-
 def export_legacy_deltas(wide: DataFrame, path: str, day: str = DAY_COLUMN) -> DataFrame:
     """Write the differences as one UTF-8 header CSV, newest day first; return the left-out days.
 
     The wide table has one row per day, so it is sorted and written as one file.
+    The days left out for carrying two different versions are written beside it
+    (``<path>_left_out``), so the report stays with the export.
     """
     out = legacy_deltas(wide, day).orderBy(F.col(day).desc())
-    write_csv(out.coalesce(1), path, date_format="yyyy-MM-dd")
-    return conflicting_days(wide, day)
+    write_csv(out.coalesce(1), path, date_format="yyyy-MM-dd", quote_all=False)
+    left_out = conflicting_days(wide, day)
+    write_csv(left_out.coalesce(1), f"{path}_left_out", quote_all=False)
+    return left_out
+
+
+def legacy_wide_csv_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the legacy transform: export its differences as CSV, newest first; the file read back."""
+    wide = Tables(spark, folder).legacy_wide
+    path = scratch_path(spark, "legacy_csv")
+    export_legacy_deltas(wide, path)
+    schema = StructType(
+        [StructField(DAY_COLUMN, DateType())] + [StructField(c, LongType()) for c in measure_columns(wide)]
+    )
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .option("dateFormat", "yyyy-MM-dd")
+        .csv(path)
+    )
 
 
 def positional_schema(n_measures: int, day: str = DAY_COLUMN) -> StructType:

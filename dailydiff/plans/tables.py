@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dailydiff.session import load_table
+from dailydiff.session import load_table, materialize_small
 
 
 class Tables:
@@ -68,4 +68,4 @@ class Tables:
         """
         from dailydiff.sources import snapshots as snap
 
-        return snap.with_verdict(snap.tokenize_snapshots(self.snapshots, self.feeds)).checkpoint(eager=True)
+        return materialize_small(snap.with_verdict(snap.tokenize_snapshots(self.snapshots, self.feeds)))

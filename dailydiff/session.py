@@ -60,3 +60,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location below the checkpoint folder for one run's output."""
     return f"{checkpoint_root(spark)}/dailydiff/{name}-{uuid.uuid4().hex}"
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate table once and reuse it.
+
+    With ``spark.checkpoint.dir`` set (as on a cluster) the table is checkpointed
+    there, which also cuts its lineage; without it the table is cached in memory
+    and recomputed from its lineage if an executor holding it is lost.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached
