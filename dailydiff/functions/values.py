@@ -26,16 +26,17 @@ def readable_date(c) -> Column:
     """True when the string is a real calendar date written exactly ``yyyy-MM-dd``.
 
     Zero padding is required (``2021-4-7`` is not readable), as is a real day
-    (``2021-02-30`` is not).  Null input gives null.
+    (``2021-02-30`` is not).  Null input gives null.  Once the shape is fixed, a
+    plain cast to date is exact and much cheaper than pattern-based parsing.
     """
     c = _col(c)
-    return c.rlike(_DATE_SHAPE) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
+    return c.rlike(_DATE_SHAPE) & c.try_cast("date").isNotNull()
 
 
 def parse_date_strict(c) -> Column:
     """``yyyy-MM-dd`` string to date; null when it is not readable."""
     c = _col(c)
-    return F.when(readable_date(c), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_DATE_SHAPE), c.try_cast("date"))
 
 
 def whole_number_text_ok(c) -> Column:
