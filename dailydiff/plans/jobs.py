@@ -56,7 +56,10 @@ def all_feed_batches(t: Tables, doc_store: DataFrame, warehouse_rows: DataFrame,
     rows_readings = rp.clean_readings(t).select("feed_id", "day", "series_code", "total").join(
         rows_ids, "feed_id", "left_semi"
     )
-    return batch_deltas(json_readings.unionByName(rows_readings), marks)
+    days = json_readings.select("feed_id", "day").unionByName(
+        rep.reading_days(t.count_reports).join(rows_ids, "feed_id", "left_semi")
+    )
+    return batch_deltas(json_readings.unionByName(rows_readings), marks, days=days)
 
 
 def input_presence(t: Tables) -> DataFrame:
@@ -335,7 +338,9 @@ def backfill(feeds: DataFrame, reports: DataFrame, first_run: dt.date = FIRST_RU
     latest = seen.groupBy("feed_id", "run_day", "mark", "series_code", "day").agg(
         F.max_by("total", F.struct("reported_at", "report_id")).alias("total")
     )
-    deltas = cumulative_to_delta(latest, ["feed_id", "run_day", "mark"])
+    deltas = cumulative_to_delta(
+        latest, ["feed_id", "run_day", "mark"], days=seen.select("feed_id", "run_day", "mark", "day")
+    )
     return deltas.where(F.col("day") > F.col("mark")).select("feed_id", "day", "series_code", "delta")
 
 

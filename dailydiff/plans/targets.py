@@ -10,6 +10,7 @@ from dailydiff.plans import reports as rp
 from dailydiff.plans import snapshots as sp
 from dailydiff.plans.tables import Tables
 from dailydiff.sources import feeds as feed_src
+from dailydiff.sources import reports as rep
 from dailydiff.sources import snapshots as snap
 from dailydiff.sources import targets as tg
 
@@ -157,24 +158,30 @@ def upsert_documents_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return merge_documents(t.doc_store, batch)
 
 
-def full_history_readings(t: Tables) -> DataFrame:
-    """Readings for a rebuild from scratch: feed_id, day, series_code, total.
+def full_history_readings(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Readings for a rebuild from scratch, and their (feed_id, day) pairs.
 
     Report-row feeds: clean readings.  JSON feeds: for each day, the payload of the
     newest usable file (greatest arrived_at, then snapshot_id) that has the day as
-    an object payload.
+    an object payload.  The day pairs of report feeds come from the raw rows, so
+    the latest-revision pick runs once.
     """
-    rows = rp.clean_readings(t).join(feed_src.rows_feeds(t.feeds).select("feed_id"), "feed_id", "left_semi")
+    rows_ids = feed_src.rows_feeds(t.feeds).select("feed_id")
+    rows = rp.clean_readings(t).join(rows_ids, "feed_id", "left_semi")
+    rows_days = rep.reading_days(t.count_reports).join(rows_ids, "feed_id", "left_semi")
     v = sp.verdict(t)
     obj_days = snap.snapshot_days(v).where(F.col("payload_kind") == "object")
     chosen = obj_days.groupBy("feed_id", "day").agg(
         F.max_by("snapshot_id", F.struct("arrived_at", "snapshot_id")).alias("snapshot_id")
     )
+    json_ids = feed_src.json_feeds(t.feeds).select("feed_id")
     json_rows = sp.flat(t, v).join(chosen, ["feed_id", "day", "snapshot_id"], "left_semi").join(
-        feed_src.json_feeds(t.feeds).select("feed_id"), "feed_id", "left_semi"
+        json_ids, "feed_id", "left_semi"
     )
     cols = ["feed_id", "day", "series_code", "total"]
-    return rows.select(*cols).unionByName(json_rows.select(*cols))
+    readings = rows.select(*cols).unionByName(json_rows.select(*cols))
+    days = rows_days.unionByName(chosen.join(json_ids, "feed_id", "left_semi").select("feed_id", "day"))
+    return readings, days
 
 
 def rebuild_marks(feeds: DataFrame) -> DataFrame:
@@ -187,7 +194,8 @@ def rebuild_marks(feeds: DataFrame) -> DataFrame:
 def full_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed's rows rebuilt from scratch since its start day, differenced once."""
     t = Tables(spark, folder)
-    return batch_deltas(full_history_readings(t), rebuild_marks(t.feeds)).drop("anchor_missing")
+    readings, days = full_history_readings(t)
+    return batch_deltas(readings, rebuild_marks(t.feeds), days=days).drop("anchor_missing")
 
 
 def target_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +203,9 @@ def target_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     rows_ids = feed_src.rows_feeds(t.feeds).select("feed_id")
     rebuilt = batch_deltas(
-        rp.clean_readings(t).join(rows_ids, "feed_id", "left_semi"), rebuild_marks(t.feeds)
+        rp.clean_readings(t).join(rows_ids, "feed_id", "left_semi"),
+        rebuild_marks(t.feeds),
+        days=rep.reading_days(t.count_reports).join(rows_ids, "feed_id", "left_semi"),
     )
     marks = tg.feed_high_water_marks(t.feeds, t.doc_store, t.warehouse_rows).select("feed_id", "latest_loaded")
     expected = (
