@@ -174,6 +174,31 @@ class TargetStore:
     def runs(self) -> DataFrame:
         return self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
 
+    def _latest_partitions(self, path: str, schema: StructType) -> DataFrame:
+        """Rows of each feed's newest (feed_id, month) partition only.
+
+        The newest month per feed is found from the partition columns alone (no
+        data column is read).  That list has one entry per feed, so it becomes a
+        literal partition filter and every other partition is skipped at listing
+        time.
+        """
+        current = self.spark.read.schema(self._full(schema)).parquet(path)
+        newest = (
+            current.select("feed_id", "month").where(F.col("month").isNotNull())
+            .groupBy("feed_id").agg(F.max("month").alias("month"))
+        )
+        keys = [f"{r.feed_id}|{r.month}" for r in newest.collect()]
+        part = F.concat_ws("|", F.col("feed_id").cast("string"), F.col("month"))
+        return current.where(part.isin(keys)) if keys else current.limit(0)
+
+    def recent_docs(self) -> DataFrame:
+        """Documents of each feed's newest month: enough to find its latest loaded day."""
+        return self._latest_partitions(self.docs_path, DOC_SCHEMA).select(*DOC_SCHEMA.names)
+
+    def recent_warehouse(self) -> DataFrame:
+        """Warehouse rows of each feed's newest month: enough to find its latest loaded day."""
+        return self._latest_partitions(self.warehouse_path, WAREHOUSE_SCHEMA).select(*WAREHOUSE_SCHEMA.names)
+
     # -- writes
 
     def _replace(self, path: str, schema: StructType, is_text: bool, new: DataFrame,

@@ -47,17 +47,18 @@ def all_feed_batches(t: Tables, doc_store: DataFrame, warehouse_rows: DataFrame,
     """
     if marks is None:
         marks = tg.feed_high_water_marks(t.feeds, doc_store, warehouse_rows)
+    reports = rep.reported_since(t.count_reports, marks.agg(F.min("mark")).first()[0])
     v = sp.verdict(t)
     json_ids = feed_src.json_feeds(t.feeds).select("feed_id")
     rows_ids = feed_src.rows_feeds(t.feeds).select("feed_id")
     json_readings = sp.run_file_readings(t, v).select("feed_id", "day", "series_code", "total").join(
         json_ids, "feed_id", "left_semi"
     )
-    rows_readings = rp.clean_readings(t).select("feed_id", "day", "series_code", "total").join(
+    rows_readings = rep.clean_count_reports(reports).select("feed_id", "day", "series_code", "total").join(
         rows_ids, "feed_id", "left_semi"
     )
     days = json_readings.select("feed_id", "day").unionByName(
-        rep.reading_days(t.count_reports).join(rows_ids, "feed_id", "left_semi")
+        rep.reading_days(reports).join(rows_ids, "feed_id", "left_semi")
     )
     return batch_deltas(json_readings.unionByName(rows_readings), marks, days=days)
 
@@ -170,7 +171,7 @@ def daily_load(spark: SparkSession, t: Tables, store: TargetStore, work: str,
     batch by its load mode (skipping empty writes); log a 'succeeded' row per feed.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    docs, wh = store.docs(), store.warehouse()
+    docs, wh = store.recent_docs(), store.recent_warehouse()
     marks = materialize(tg.feed_high_water_marks(t.feeds, docs, wh), f"{work}/marks")
     last_run = store.runs().agg(F.max("run_id")).first()[0] or 0
     copy_batch = (wh.agg(F.max("copy_batch")).first()[0] or 0) + 1

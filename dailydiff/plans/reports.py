@@ -54,8 +54,15 @@ def rows_marks(t: Tables) -> DataFrame:
 
 
 def rows_batch(t: Tables) -> DataFrame:
-    """New days' differences of every report-row feed since its mark."""
-    return batch_deltas(clean_readings(t), rows_marks(t), days=rep.reading_days(t.count_reports))
+    """New days' differences of every report-row feed since its mark.
+
+    The marks are one row per feed; their earliest value becomes a literal filter
+    on the report scan, so a daily load reads recent report data, not the history.
+    """
+    marks = rows_marks(t)
+    earliest = marks.agg(F.min("mark")).first()[0]
+    reports = rep.reported_since(t.count_reports, earliest)
+    return batch_deltas(rep.clean_count_reports(reports), marks, days=rep.reading_days(reports))
 
 
 # ---------------------------------------------------------------- queries

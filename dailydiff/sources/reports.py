@@ -101,6 +101,19 @@ def clean_count_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def reported_since(reports: DataFrame, earliest) -> DataFrame:
+    """Report rows whose date text is at or after ``earliest`` (a date), as a pushed-down scan filter.
+
+    Readable dates are zero-padded ``yyyy-MM-dd``, so their text sorts like the
+    date itself and every readable row on or after ``earliest`` passes; Parquet
+    can then skip row groups (or date partitions) entirely before the day is parsed.
+    Rows it drops are either earlier or unreadable ones that sort lower.
+    """
+    if earliest is None:
+        return reports
+    return reports.where(F.col("report_date") >= F.lit(earliest.isoformat()))
+
+
 def readings_since(clean: DataFrame, starts: DataFrame) -> DataFrame:
     """Clean readings on or after each feed's start day (``starts``: feed_id, start)."""
     return clean.join(F.broadcast(starts), "feed_id").where(F.col("day") >= F.col("start")).drop("start")
