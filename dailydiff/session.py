@@ -62,12 +62,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/dailydiff/{name}-{uuid.uuid4().hex}"
 
 
-def materialize_small(df: DataFrame) -> DataFrame:
-    """Compute a small intermediate table once and reuse it.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute an intermediate table once, so every later use sees the same rows.
 
     With ``spark.checkpoint.dir`` set (as on a cluster) the table is checkpointed
-    there, which also cuts its lineage; without it the table is cached in memory
-    and recomputed from its lineage if an executor holding it is lost.
+    there, which also cuts its lineage; without it the table is persisted (memory,
+    then disk) and recomputed from its lineage if an executor holding it is lost.
     """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():
@@ -75,3 +75,8 @@ def materialize_small(df: DataFrame) -> DataFrame:
     cached = df.cache()
     cached.count()
     return cached
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """:func:`materialize` for small helper tables (day indexes, parsed file lists)."""
+    return materialize(df)

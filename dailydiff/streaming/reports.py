@@ -18,7 +18,8 @@ The checkpoint records which input files were committed.
 dropped when its day is more than ``lateness`` days before the greatest day among
 reports received strictly earlier.  That is the event-time watermark a stream
 would apply if every report were its own micro-batch; it is computed here as a
-distributed prefix maximum, never by ordering all reports in one task.
+distributed prefix maximum over row-balanced range buckets, never by ordering
+all reports in one task.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailydiff.operators.grid import cumulative_to_delta
+from dailydiff.session import materialize
 from dailydiff.sources import feeds as feed_src
 from dailydiff.sources import reports as rep
 
@@ -57,7 +59,7 @@ def stream_report_deltas(spark: SparkSession, source_dir: str, file_glob: str, f
         mine = everything.join(F.broadcast(touched), "feed_id", "left_semi")
         (
             feed_deltas(mine, feeds)
-            .repartition("feed_id")
+            .repartition("feed_id", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("feed_id")
@@ -86,21 +88,29 @@ def late_drop_counts(reports: DataFrame, lateness: int = 3) -> DataFrame:
     """Per feed and report day: kept and dropped reports under the lateness rule.
 
     Reports (distinct report_id, readable date) are taken in (reported_at,
-    report_id) order.  The greatest earlier day is the larger of the running
-    maximum inside the report's hour and the maximum over all earlier hours; the
-    per-hour table is bounded by the time span, not by the number of reports.
+    report_id) order.  They are range-partitioned on that order into buckets of
+    about equal row counts (the key is unique, so a burst of reports at one
+    instant is still split).  The greatest earlier day of a report is the larger
+    of the running maximum inside its bucket and the maximum over all earlier
+    buckets, a table of one row per bucket.
     """
+    spark = reports.sparkSession
+    buckets = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     r = rep.with_report_checks(rep.distinct_reports(reports)).where("date_ok").select(
-        "report_id", "feed_id", F.to_date("report_date", "yyyy-MM-dd").alias("d"), "reported_at",
-        F.date_trunc("hour", "reported_at").alias("hour"),
+        "report_id", "feed_id", F.col("report_date").try_cast("date").alias("d"), "reported_at",
     )
-    hours = r.groupBy("hour").agg(F.max("d").alias("hour_max"))
-    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    prior = hours.select("hour", F.max("hour_max").over(before).alias("prior_max"))
-    within = Window.partitionBy("hour").orderBy("reported_at", "report_id").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = r.withColumn("in_max", F.max("d").over(within)).join(F.broadcast(prior), "hour")
+    # The bucket is the range partition a row landed in; it is stored once, because
+    # the range bounds come from a sample and a second evaluation could differ.
+    ranged = materialize(
+        r.repartitionByRange(buckets, "reported_at", "report_id").withColumn("_b", F.spark_partition_id())
+    )
+    per_bucket = ranged.groupBy("_b").agg(F.max("d").alias("bucket_max"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select("_b", F.max("bucket_max").over(before).alias("prior_max"))
+    within = Window.partitionBy("_b").orderBy("reported_at", "report_id").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = ranged.withColumn("in_max", F.max("d").over(within)).join(F.broadcast(prior), "_b")
     limit = F.greatest("in_max", "prior_max")
     dropped = F.coalesce(F.col("d") < F.date_sub(limit, lateness), F.lit(False))
-    return ranked.groupBy("feed_id", F.col("d").alias("report_date")).agg(
+    return ordered.groupBy("feed_id", F.col("d").alias("report_date")).agg(
         F.count_if(~dropped).alias("kept"), F.count_if(dropped).alias("dropped")
     ).where(F.col("kept") > 0)
