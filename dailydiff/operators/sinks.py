@@ -269,6 +269,20 @@ class TargetStore:
     def append_runs(self, runs: DataFrame) -> None:
         runs.select(*RUNS_SCHEMA.names).write.mode("append").parquet(self.runs_path)
 
+    def finish_runs(self, runs: DataFrame) -> None:
+        """Replace the log rows of the given run ids (started earlier) with their final state.
+
+        The log holds one row per run and feed; it is small, so it is rewritten
+        through a staging copy rather than appended to twice.
+        """
+        current = self.runs()
+        merged = current.join(runs.select("run_id"), "run_id", "left_anti").unionByName(
+            runs.select(*RUNS_SCHEMA.names)
+        )
+        staging = self._staging()
+        merged.write.mode("overwrite").parquet(staging)
+        self.spark.read.schema(RUNS_SCHEMA).parquet(staging).write.mode("overwrite").parquet(self.runs_path)
+
     def quarantine(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.quarantine_path(name))
 

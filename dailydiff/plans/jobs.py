@@ -175,7 +175,6 @@ def daily_load(spark: SparkSession, t: Tables, store: TargetStore, work: str,
     marks = materialize(tg.feed_high_water_marks(t.feeds, docs, wh), f"{work}/marks")
     last_run = store.runs().agg(F.max("run_id")).first()[0] or 0
     copy_batch = (wh.agg(F.max("copy_batch")).first()[0] or 0) + 1
-    n_feeds = t.feeds.count()
     store.append_runs(run_rows(t.feeds, marks, now, last_run + 1, "running", None, None))
 
     batch = materialize(all_feed_batches(t, docs, wh, marks), f"{work}/batch")
@@ -196,7 +195,8 @@ def daily_load(spark: SparkSession, t: Tables, store: TargetStore, work: str,
 
     write_batch(store, t.feeds, t.series_map, batch.drop("anchor_missing"), now, copy_batch)
     loaded = summary.select("feed_id", "cells_loaded")
-    store.append_runs(run_rows(t.feeds, marks, now, last_run + 1 + n_feeds, "succeeded", now, loaded))
+    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    store.finish_runs(run_rows(t.feeds, marks, now, last_run + 1, "succeeded", finished, loaded))
     return summary
 
 

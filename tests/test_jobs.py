@@ -35,7 +35,10 @@ def test_daily_load_rerun_changes_nothing(spark, small, workdir):
     assert rows(store.docs().drop("written_at")) == docs_before
     assert rows(store.warehouse()) == wh_before
     runs = store.runs()
-    assert runs.where("status = 'running'").count() == 2 * len(first)
+    assert runs.where("status = 'running'").count() == 0
+    assert runs.count() == runs.select("run_id").distinct().count()
+    seeded = Tables(spark, small).load_runs.count()
+    assert runs.count() == seeded + 2 * len(first)
     assert runs.where("status = 'succeeded' and finished_at is not null").count() >= 2 * len(first)
 
 
