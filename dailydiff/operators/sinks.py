@@ -111,8 +111,10 @@ class TargetStore:
     Both targets are partitioned by (feed_id, month of date_for).  A load touches
     the partitions of the months it writes, so its cost follows the batch, not the
     history, and a partition holds up to a month of one feed's days (rather than
-    one tiny file per document).  Writes are spread by (feed, month, day), so a
-    feed holding a large share of the rows is written by many tasks.
+    one tiny file per document).  Writes are rebalanced on (feed, month): each
+    partition is normally written by one task as one file, and adaptive execution
+    splits a partition that is too large for one task (a feed holding a large
+    share of the rows) over several.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -148,14 +150,14 @@ class TargetStore:
 
     def _write_docs(self, docs: DataFrame, mode: str) -> None:
         out = docs.select(*DOC_SCHEMA.names).withColumn("month", _month("date_for", True))
-        w = out.repartition("feed_id", "month", "date_for").write.mode(mode)
+        w = out.hint("rebalance", "feed_id", "month").write.mode(mode)
         if mode == "overwrite":
             w = w.option("partitionOverwriteMode", "dynamic")
         w.partitionBy("feed_id", "month").parquet(self.docs_path)
 
     def _write_warehouse(self, rows: DataFrame, mode: str) -> None:
         out = rows.select(*WAREHOUSE_SCHEMA.names).withColumn("month", _month("date_for", False))
-        w = out.repartition("feed_id", "month", "date_for").write.mode(mode)
+        w = out.hint("rebalance", "feed_id", "month").write.mode(mode)
         if mode == "overwrite":
             w = w.option("partitionOverwriteMode", "dynamic")
         w.partitionBy("feed_id", "month").parquet(self.warehouse_path)
@@ -233,7 +235,7 @@ class TargetStore:
         old.unionByName(new).write.mode("overwrite").parquet(staging)
         (
             self.spark.read.schema(full).parquet(staging)
-            .repartition("feed_id", "month", "date_for")
+            .hint("rebalance", "feed_id", "month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("feed_id", "month")

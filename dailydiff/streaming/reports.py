@@ -59,7 +59,7 @@ def stream_report_deltas(spark: SparkSession, source_dir: str, file_glob: str, f
         mine = everything.join(F.broadcast(touched), "feed_id", "left_semi")
         (
             feed_deltas(mine, feeds)
-            .repartition("feed_id", "day")
+            .hint("rebalance", "feed_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("feed_id")
