@@ -230,17 +230,16 @@ def resume_batches(t: Tables, load_runs: DataFrame) -> DataFrame:
     return all_feed_batches(t, t.doc_store, t.warehouse_rows, marks).drop("anchor_missing")
 
 
-def resume_unfinished_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """Redo every interrupted feed's load from its recorded start mark, replacing partial days.
+def resume_loads(spark: SparkSession, t: Tables, store: TargetStore, work: str) -> DataFrame:
+    """Redo every interrupted feed's load into ``store`` from its recorded start mark.
 
     Afterwards every target day after the recorded mark equals the recomputed batch
-    exactly, for either target kind; a succeeded run row is logged per resumed feed.
+    exactly, for either target kind (partial days of the stopped run are replaced
+    or removed); a succeeded run row is logged per resumed feed.  Returns the batch.
     """
-    t = Tables(spark, folder)
-    work = scratch_path(spark, "resume")
-    store = TargetStore(spark, f"{work}/store").seed(t.doc_store, t.warehouse_rows, t.load_runs)
-    marks = materialize(resume_marks(t.feeds, store.runs()), f"{work}/marks")
-    batch = materialize(resume_batches(t, store.runs()), f"{work}/batch")
+    runs = store.runs()
+    marks = materialize(resume_marks(t.feeds, runs), f"{work}/marks")
+    batch = materialize(resume_batches(t, runs), f"{work}/batch")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     kinds = t.feeds.select("feed_id", "target_kind")
     doc_ids = kinds.where(F.col("target_kind") == "documents").select("feed_id")
@@ -265,6 +264,14 @@ def resume_unfinished_loads(spark: SparkSession, folder: str) -> DataFrame:
     return batch
 
 
+def resume_unfinished_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Redo every interrupted feed's load from its recorded start mark, in a working copy of the targets."""
+    t = Tables(spark, folder)
+    work = scratch_path(spark, "resume")
+    store = TargetStore(spark, f"{work}/store").seed(t.doc_store, t.warehouse_rows, t.load_runs)
+    return resume_loads(spark, t, store, work)
+
+
 # ---------------------------------------------------------------- exports
 
 def export_deltas_csv(spark: SparkSession, folder: str) -> DataFrame:

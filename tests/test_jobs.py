@@ -157,18 +157,30 @@ def test_resume_replaces_every_day_after_the_recorded_mark(spark, small, workdir
         "run_id bigint, feed_id bigint, started_at timestamp, start_mark date, finished_at timestamp, "
         "status string, rows_loaded bigint")
     runs.write.parquet(f"{folder}/load_runs.parquet")
-    batch = jobs.resume_unfinished_loads(spark, folder)
-    got = batch.groupBy("feed_id").agg(F.min("day").alias("lo")).collect()
-    assert {r.feed_id for r in got} <= {feed, wfeed}
-    assert all(r.lo > mark for r in got)
-    expect = reports.rows_batch(Tables(spark, folder)).where(F.col("feed_id").isin(feed, wfeed))
     t = Tables(spark, folder)
+    store = TargetStore(spark, f"{workdir}/store").seed(t.doc_store, t.warehouse_rows, t.load_runs)
+    # Made-up partial day far after the mark, left by the stopped run; it must disappear.
+    stray = spark.createDataFrame([("x", feed, "2021-11-30", {"ZZ": 1}, dt.datetime(2021, 12, 1))],
+                                  "doc_id string, feed_id bigint, date_for string, fields map<string,bigint>, "
+                                  "written_at timestamp")
+    store.append_documents(stray)
+    batch = jobs.resume_loads(spark, t, store, f"{workdir}/w")
     marks = spark.createDataFrame([(feed, mark, None), (wfeed, mark, None)], "feed_id bigint, mark date, latest_loaded date")
     from dailydiff.operators.incremental import batch_deltas
     from dailydiff.sources.reports import clean_count_reports
 
     expect = batch_deltas(clean_count_reports(t.count_reports), marks).drop("anchor_missing")
     assert rows(batch) == rows(expect)
+    # The document target after the mark holds exactly the batch of that feed.
+    after = store.docs().where((F.col("feed_id") == feed) & (F.to_date("date_for") > F.lit(mark)))
+    got = sorted((r.date_for, k, v) for r in after.collect() for k, v in r.fields.items())
+    want = sorted((r.day.isoformat(), r.series_code, r.delta) for r in batch.where(F.col("feed_id") == feed).collect())
+    assert got == want
+    # The warehouse target after the mark holds exactly the batch of that feed, by mapped column.
+    wh_after = store.warehouse().where((F.col("feed_id") == wfeed) & (F.col("date_for") > F.lit(mark)))
+    assert wh_after.count() == batch.where(F.col("feed_id") == wfeed).count()
+    before = t.doc_store.where((F.col("feed_id") == feed) & (F.to_date("date_for") <= F.lit(mark))).count()
+    assert store.docs().where((F.col("feed_id") == feed) & (F.to_date("date_for") <= F.lit(mark))).count() == before
 
 
 def brute_force_backfill(folder, feed_ids):
