@@ -148,19 +148,25 @@ class TargetStore:
         load_runs.select(*RUNS_SCHEMA.names).write.mode("overwrite").parquet(self.runs_path)
         return self
 
+    def _write(self, df: DataFrame, path: str, mode: str) -> None:
+        """Write month-partitioned rows: 'append', 'overwrite' (only the partitions
+        written) or 'overwrite_all' (the whole dataset)."""
+        w = df.hint("rebalance", "feed_id", "month").write
+        if mode == "overwrite_all":
+            w = w.mode("overwrite").option("partitionOverwriteMode", "static")
+        elif mode == "overwrite":
+            w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            w = w.mode(mode)
+        w.partitionBy("feed_id", "month").parquet(path)
+
     def _write_docs(self, docs: DataFrame, mode: str) -> None:
         out = docs.select(*DOC_SCHEMA.names).withColumn("month", _month("date_for", True))
-        w = out.hint("rebalance", "feed_id", "month").write.mode(mode)
-        if mode == "overwrite":
-            w = w.option("partitionOverwriteMode", "dynamic")
-        w.partitionBy("feed_id", "month").parquet(self.docs_path)
+        self._write(out, self.docs_path, mode)
 
     def _write_warehouse(self, rows: DataFrame, mode: str) -> None:
         out = rows.select(*WAREHOUSE_SCHEMA.names).withColumn("month", _month("date_for", False))
-        w = out.hint("rebalance", "feed_id", "month").write.mode(mode)
-        if mode == "overwrite":
-            w = w.option("partitionOverwriteMode", "dynamic")
-        w.partitionBy("feed_id", "month").parquet(self.warehouse_path)
+        self._write(out, self.warehouse_path, mode)
 
     def _full(self, schema: StructType) -> StructType:
         return StructType(list(schema.fields) + [StructField("month", StringType())])
@@ -246,6 +252,14 @@ class TargetStore:
         """Replace every document of each (feed_id, date_for) in ``docs``; keep all others."""
         self._replace(self.docs_path, DOC_SCHEMA, True, docs)
 
+    def overwrite_documents(self, docs: DataFrame) -> None:
+        """Replace the whole document target with ``docs``."""
+        self._write_docs(docs, "overwrite_all")
+
+    def overwrite_warehouse(self, rows: DataFrame) -> None:
+        """Replace the whole warehouse target with ``rows``."""
+        self._write_warehouse(rows, "overwrite_all")
+
     def append_documents(self, docs: DataFrame) -> None:
         self._write_docs(docs, "append")
 

@@ -127,7 +127,10 @@ def write_batch(store: TargetStore, feeds: DataFrame, series_map: DataFrame, bat
             store.append_documents(appends)
     wh = b.where(F.col("target_kind") != "documents")
     if not wh.isEmpty():
-        named = sp.with_column_names(wh, series_map).select(
+        # Rows of a day are written in the feed's column order (unmapped codes last).
+        named = sp.with_column_names(wh, series_map).sortWithinPartitions(
+            "feed_id", "day", F.col("column_position").asc_nulls_last(), "series_code"
+        ).select(
             F.lit(copy_batch).cast("bigint").alias("copy_batch"),
             "feed_id",
             F.col("day").alias("date_for"),
@@ -208,6 +211,28 @@ def daily_load_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return daily_load(spark, t, store, work)
 
 
+def rebuild_targets(spark: SparkSession, t: Tables, store: TargetStore, work: str) -> DataFrame:
+    """Overwrite both targets with every feed's rebuilt history; return the rebuilt rows.
+
+    Documents: one per feed and day; warehouse: rows under the mapped column names.
+    """
+    from dailydiff.plans import targets as tp
+
+    rows = materialize(tp.full_history_rebuild(spark, t.folder), f"{work}/rebuild")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    kinds = t.feeds.select("feed_id", "target_kind")
+    docs = rows.join(kinds.where(F.col("target_kind") == "documents"), "feed_id", "left_semi")
+    store.overwrite_documents(documents_from_batch(docs, now))
+    wh = rows.join(kinds.where(F.col("target_kind") != "documents"), "feed_id", "left_semi")
+    store.overwrite_warehouse(
+        sp.with_column_names(wh, t.series_map).select(
+            F.lit(0).cast("bigint").alias("copy_batch"), "feed_id", F.col("day").alias("date_for"),
+            "column_name", "delta",
+        )
+    )
+    return rows
+
+
 # ---------------------------------------------------------------- resuming
 
 def resume_marks(feeds: DataFrame, load_runs: DataFrame) -> DataFrame:

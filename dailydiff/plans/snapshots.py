@@ -48,9 +48,10 @@ def json_batch(t: Tables, kind: str | None = None, v: DataFrame | None = None) -
 
 
 def with_column_names(batch: DataFrame, series_map: DataFrame) -> DataFrame:
-    """Add each code's mapped warehouse column (the code itself when unmapped)."""
+    """Add each code's mapped warehouse column (the code itself when unmapped) and its position."""
     mapping = feed_src.column_mapping_resolution(series_map).select(
-        "feed_id", F.col("code").alias("series_code"), F.col("column_name").alias("_mapped")
+        "feed_id", F.col("code").alias("series_code"), F.col("column_name").alias("_mapped"),
+        F.col("position").alias("column_position"),
     )
     return batch.join(mapping, ["feed_id", "series_code"], "left").withColumn(
         "column_name", F.coalesce("_mapped", "series_code")

@@ -229,3 +229,17 @@ def test_backfill_matches_run_by_run_replay(spark, small):
     got = {(r.feed_id, r.day, r.series_code): r.delta
            for r in jobs.backfill(t.feeds, t.count_reports).where(F.col("feed_id").isin(feed_ids)).collect()}
     assert got == brute_force_backfill(small, feed_ids)
+
+
+def test_rebuild_overwrites_both_targets(spark, small, workdir):
+    t = Tables(spark, small)
+    store = TargetStore(spark, f"{workdir}/store").seed(t.doc_store, t.warehouse_rows, t.load_runs)
+    rows_ = jobs.rebuild_targets(spark, t, store, f"{workdir}/w")
+    kinds = {r.feed_id: r.target_kind for r in t.feeds.collect()}
+    want_docs = sorted((r.feed_id, r.day.isoformat(), r.series_code, r.delta) for r in rows_.collect()
+                       if kinds[r.feed_id] == "documents")
+    got_docs = sorted((r.feed_id, r.date_for, k, v) for r in store.docs().collect() for k, v in r.fields.items())
+    assert got_docs == want_docs
+    want_wh = sum(1 for r in rows_.collect() if kinds[r.feed_id] != "documents")
+    assert store.warehouse().count() == want_wh
+    assert store.warehouse().where("copy_batch != 0").count() == 0
