@@ -231,3 +231,8 @@ r AS (SELECT feed_id, series_code AS code, count(*) AS readings FROM clean GROUP
 SELECT r.feed_id, r.code, CASE WHEN m.code IS NULL THEN 'missing' ELSE 'null_name' END AS kind, r.readings
 FROM r LEFT JOIN m ON m.feed_id = r.feed_id AND m.code = r.code
 WHERE m.code IS NULL OR m.column_name IS NULL"""
+
+APPROX_HEAVY_SERIES_SQL = "WITH " + GRID_CTE + r""",
+g AS (SELECT feed_id, series_code, CAST(sum(delta) AS BIGINT) AS growth FROM deltas GROUP BY ALL)
+SELECT feed_id, series_code, growth AS growth_estimate FROM g
+WHERE growth >= 0.01 * (SELECT sum(growth) FROM g)"""

@@ -23,6 +23,7 @@ CASES = {
     "late_report_lag_stats": (reports.late_report_lag_stats, reports_sql.LATE_REPORT_LAG_STATS_SQL),
     "approx_distinct_series_per_day": (
         reports.approx_distinct_series_per_day, reports_sql.APPROX_DISTINCT_SERIES_PER_DAY_SQL),
+    "approx_heavy_series": (reports.approx_heavy_series, reports_sql.APPROX_HEAVY_SERIES_SQL),
     "feed_high_water_marks": (targets.feed_high_water_marks, reports_sql.FEED_HIGH_WATER_MARKS_SQL),
     "new_days_since_mark": (reports.new_days_since_mark, reports_sql.NEW_DAYS_SINCE_MARK_SQL),
     "batch_series_discovery": (reports.batch_series_discovery, reports_sql.BATCH_SERIES_DISCOVERY_SQL),
