@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dailydiff.operators import analytics
 from dailydiff.operators.grid import deltas_from_grid, dense_grid, previous_reading
-from dailydiff.operators.incremental import batch_days, batch_deltas
+from dailydiff.operators.incremental import batch_days, batch_deltas, since_mark
 from dailydiff.plans.tables import Tables
 from dailydiff.sources import feeds as feed_src
 from dailydiff.sources import reports as rep
@@ -195,15 +195,14 @@ def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
 def new_days_since_mark(spark: SparkSession, folder: str) -> DataFrame:
     """For report-row feeds: the anchor day at the mark and every later reading day."""
     t = Tables(spark, folder)
-    return batch_days(clean_readings(t), rows_marks(t)).select("feed_id", "day", "is_anchor")
+    return batch_days(rep.reading_days(t.count_reports), rows_marks(t)).select("feed_id", "day", "is_anchor")
 
 
 def batch_series_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Series with a reading on some batch day: first batch day and days present."""
     t = Tables(spark, folder)
-    from dailydiff.operators.incremental import since_mark
-
-    b = since_mark(clean_readings(t), rows_marks(t))
+    # Readable rows have the same (series, day) pairs as the clean readings.
+    b = since_mark(rep.valid_reports(t.count_reports), rows_marks(t))
     return b.groupBy("feed_id", "series_code").agg(
         F.min("day").alias("first_day"), F.count_distinct("day").alias("days_present")
     )

@@ -152,7 +152,7 @@ def validate_date_keys(spark: SparkSession, folder: str) -> DataFrame:
 def series_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """First and last day each code appears, from reports or snapshot files by feed format."""
     t = Tables(spark, folder)
-    r = rep.clean_count_reports(t.count_reports).select("feed_id", "series_code", "day")
+    r = rep.valid_reports(t.count_reports).select("feed_id", "series_code", "day")
     s = flat(t).where(F.col("series_code").isNotNull()).select("feed_id", "series_code", "day")
     fmt = F.broadcast(t.feeds.select("feed_id", "format"))
     return (

@@ -66,10 +66,11 @@ def run_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_days(t: Tables, v: DataFrame | None = None) -> DataFrame:
     """feed_id, day: the days a load of each feed would consider.
 
-    Report-row feeds: every clean reading day.  JSON feeds: the object-payload days
-    of the feed's run file.
+    Report-row feeds: every reading day (taken from the readable rows, which have
+    the same days as the clean readings without the latest-revision pick).  JSON
+    feeds: the object-payload days of the feed's run file.
     """
-    rows_days = rp.clean_readings(t).select("feed_id", "day").join(
+    rows_days = rep.reading_days(t.count_reports).join(
         feed_src.rows_feeds(t.feeds).select("feed_id"), "feed_id", "left_semi"
     )
     v = v if v is not None else sp.verdict(t)
