@@ -45,8 +45,9 @@ def quarantine_bad_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def valid_reports(reports: DataFrame) -> DataFrame:
-    """Readable report rows, typed: feed_id, series_code (trimmed), day, total, report_id, reported_at.
+def valid_reports(reports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Readable report rows, typed: feed_id, series_code (trimmed), day, total, report_id,
+    reported_at, plus the ``keep`` columns as they are.
 
     Redeliveries are not removed here: they carry identical values, so the
     latest-revision pick below treats them as one.
@@ -59,6 +60,7 @@ def valid_reports(reports: DataFrame) -> DataFrame:
         whole_number_value("total").alias("total"),
         "report_id",
         "reported_at",
+        *keep,
     )
 
 
@@ -82,7 +84,12 @@ def clean_count_reports(reports: DataFrame) -> DataFrame:
     raw reports to differences shuffles the report rows once.  Partitioning by
     series, not by feed, keeps a feed holding a large share of rows spread out.
     """
-    v = valid_reports(reports).repartition("feed_id", "series_code")
+    return latest_revisions(valid_reports(reports))
+
+
+def latest_revisions(valid: DataFrame) -> DataFrame:
+    """The latest-revision pick of :func:`clean_count_reports` over already typed rows."""
+    v = valid.repartition("feed_id", "series_code")
     latest = F.max_by(
         F.struct("total", "report_id", "reported_at"),
         F.struct("reported_at", "report_id"),

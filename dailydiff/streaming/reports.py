@@ -48,7 +48,8 @@ def feed_deltas(reports: DataFrame, feeds: DataFrame) -> DataFrame:
     return cumulative_to_delta(readings, ["feed_id"])
 
 
-def changed_cells(everything: DataFrame, batch: DataFrame, batch_id: int, feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+def changed_cells(everything: DataFrame, batch: DataFrame, batch_id: int,
+                  feeds: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The cells a batch of reports changes, and per feed the last day left as it was.
 
     For each feed the batch touches, ``lo`` is the earliest day of its readable new
@@ -57,13 +58,14 @@ def changed_cells(everything: DataFrame, batch: DataFrame, batch_id: int, feeds:
     differenced again from the previous grid day (``mark``), with every known
     series of the feed present so that old series get their zero cells on new days.
 
-    Returns (cells: feed_id, day, series_code, delta; marks: feed_id, mark).
+    Returns (cells: feed_id, day, series_code, delta; marks: feed_id, mark; the
+    persisted readable rows of the touched feeds, to release after the write).
     """
     starts = feed_src.feed_start(feed_src.rows_feeds(feeds))
     new_valid = rep.readings_since(rep.valid_reports(batch), starts)
     lo = materialize(new_valid.groupBy("feed_id").agg(F.min("day").alias("lo")))
     mine = everything.join(F.broadcast(lo.select("feed_id")), "feed_id", "left_semi")
-    valid = rep.readings_since(rep.valid_reports(mine), starts)
+    valid = rep.readings_since(rep.valid_reports(mine, keep=("batch_id",)), starts).persist()
     days = valid.select("feed_id", "day").distinct()
     prev = days.join(F.broadcast(lo), "feed_id").where(F.col("day") < F.col("lo")).groupBy("feed_id").agg(
         F.max("day").alias("prev")
@@ -77,7 +79,7 @@ def changed_cells(everything: DataFrame, batch: DataFrame, batch_id: int, feeds:
             F.col("prev").isNotNull().alias("has_prev"),
         )
     )
-    clean = rep.readings_since(rep.clean_count_reports(mine), starts).select("feed_id", "series_code", "day", "total")
+    clean = rep.latest_revisions(valid.drop("batch_id")).select("feed_id", "series_code", "day", "total")
     known = valid.select("feed_id", "series_code").distinct()
     fill = (
         known.join(F.broadcast(marks.where("has_prev")), "feed_id")
@@ -87,9 +89,7 @@ def changed_cells(everything: DataFrame, batch: DataFrame, batch_id: int, feeds:
     recomputed = batch_deltas(clean.unionByName(fill), marks.select("feed_id", "mark", "latest_loaded")).drop(
         "anchor_missing"
     )
-    earlier = rep.readings_since(rep.valid_reports(mine.where(F.col("batch_id") < F.lit(batch_id))), starts).select(
-        "feed_id", "series_code"
-    ).distinct()
+    earlier = valid.where(F.col("batch_id") < F.lit(batch_id)).select("feed_id", "series_code").distinct()
     first_seen = new_valid.select("feed_id", "series_code").distinct().join(
         earlier, ["feed_id", "series_code"], "left_anti"
     )
@@ -97,7 +97,7 @@ def changed_cells(everything: DataFrame, batch: DataFrame, batch_id: int, feeds:
         first_seen.join(days.join(F.broadcast(lo), "feed_id").where(F.col("day") < F.col("lo")), "feed_id")
         .select("feed_id", "day", "series_code", F.lit(0).cast("bigint").alias("delta"))
     )
-    return recomputed.unionByName(zeros), marks.select("feed_id", "mark")
+    return recomputed.unionByName(zeros), marks.select("feed_id", "mark"), valid
 
 
 def upsert_cells(spark: SparkSession, path: str, cells: DataFrame, marks: DataFrame) -> None:
@@ -151,8 +151,9 @@ def stream_report_deltas(spark: SparkSession, source_dir: str, file_glob: str, f
         batch.write.mode("overwrite").parquet(f"{received}/batch_id={batch_id}")
         rep.quarantine_bad_reports(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         everything = spark.read.schema(full_schema).parquet(received)
-        cells, marks = changed_cells(everything, batch, batch_id, feeds)
+        cells, marks, working = changed_cells(everything, batch, batch_id, feeds)
         upsert_cells(spark, out, cells, marks)
+        working.unpersist()
 
     stream = (
         spark.readStream.schema(schema)
