@@ -51,6 +51,12 @@ def column_mapping_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return feed_src.column_mapping_resolution(Tables(spark, folder).series_map)
 
 
+def warehouse_raw_code_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse columns that hold a raw code although the mapping names another column."""
+    t = Tables(spark, folder)
+    return feed_src.warehouse_raw_code_columns(t.series_map, t.warehouse_rows)
+
+
 def case_conflicting_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Codes of a feed that differ only in letter case."""
     return feed_src.case_conflicting_codes(Tables(spark, folder).series_map)

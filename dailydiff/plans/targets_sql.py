@@ -148,3 +148,13 @@ dl AS (
   FROM g
 )
 SELECT feed_id, day, series_code, delta FROM dl WHERE day <> mark"""
+
+WAREHOUSE_RAW_CODE_COLUMNS_SQL = r"""
+WITH m AS (
+  SELECT feed_id, code, trim(column_name, ' ') AS mapped_to FROM series_map
+  QUALIFY row_number() OVER (PARTITION BY feed_id, code ORDER BY added_on DESC, series_id DESC) = 1
+)
+SELECT w.feed_id, w.column_name, m.mapped_to, count(*) AS rows, count(DISTINCT w.date_for) AS days
+FROM warehouse_rows w JOIN m ON m.feed_id = w.feed_id AND m.code = w.column_name
+WHERE m.mapped_to IS NOT NULL AND m.mapped_to <> w.column_name
+GROUP BY ALL"""

@@ -86,3 +86,20 @@ def feed_column_order(series_map: DataFrame) -> DataFrame:
     m = column_mapping(series_map)
     return m.select("feed_id", "column_name", "position", F.row_number().over(w).alias("rn")) \
         .where("rn = 1").drop("rn")
+
+
+def warehouse_raw_code_columns(series_map: DataFrame, warehouse_rows: DataFrame) -> DataFrame:
+    """Warehouse columns named by a raw code whose mapping names another column.
+
+    Such rows were loaded without the code-to-column mapping, so one series is
+    split over two columns.  One row per feed and raw column: rows, days, and the
+    column the mapping names (mapped_to).
+    """
+    mapping = column_mapping(series_map).where(~F.col("name_missing")).select(
+        "feed_id", F.col("code").alias("column_name"), F.col("column_name").alias("mapped_to")
+    ).where(F.col("column_name") != F.col("mapped_to"))
+    return (
+        warehouse_rows.join(mapping, ["feed_id", "column_name"])
+        .groupBy("feed_id", "column_name", "mapped_to")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("date_for").alias("days"))
+    )

@@ -37,6 +37,7 @@ CASES = {
     "column_mapping_resolution": (targets.column_mapping_resolution, targets_sql.COLUMN_MAPPING_RESOLUTION_SQL),
     "case_conflicting_codes": (targets.case_conflicting_codes, targets_sql.CASE_CONFLICTING_CODES_SQL),
     "run_retry_summary": (targets.run_retry_summary, targets_sql.RUN_RETRY_SUMMARY_SQL),
+    "warehouse_raw_code_columns": (targets.warehouse_raw_code_columns, targets_sql.WAREHOUSE_RAW_CODE_COLUMNS_SQL),
     "target_reconciliation": (targets.target_reconciliation, targets_sql.TARGET_RECONCILIATION_SQL),
     "stream_report_counts_watermarked": (
         streams.stream_report_counts_watermarked, targets_sql.STREAM_REPORT_COUNTS_WATERMARKED_SQL),
