@@ -45,12 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must write intermediate tables or cut lineage put them here, so they
-    survive the loss of any executor.  The setting is read from the session; the
-    library never invents a machine-local folder.
+    survive the loss of any executor.  The setting is read from the session.  Only a
+    session that runs on this machine alone gets a temporary folder where it is unset.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder "
