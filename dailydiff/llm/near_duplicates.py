@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailydiff.llm.common import LOWER, PrefixHash, Words, mix, slices, split_words, stored, text_buffers, windows
@@ -28,7 +28,7 @@ CHUNKS, PLACES = 16, 6
 HASHES = CHUNKS * PLACES
 #: Pairs whose signatures differ in more places are not compared: at an overlap of three
 #: quarters 24 places differ on average, with a standard deviation of 4.2.
-MOST_DIFFERENT = 50
+MOST_DIFFERENT = 45
 _rng = np.random.default_rng(11)
 _FACTORS = (_rng.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _SHIFTS = _rng.integers(0, 1 << 32, HASHES, np.uint32)[:, None]
@@ -137,10 +137,13 @@ def filed_together(signed: DataFrame) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """``pairs`` with ``column`` of both documents, as ``of_a`` and ``of_b``."""
-    for side in "ab":
-        pairs = pairs.join(table.select(F.col("doc_id").alias(side), F.col(column).alias(f"of_{side}")), side)
-    return pairs
+    """``pairs`` with ``column`` of both documents, as ``of_a`` and ``of_b``.
+
+    Each side is looked up by itself, so few pairs never move the whole table.
+    """
+    left, right = (pairs.join(table.select(F.col("doc_id").alias(x), F.col(column).alias(f"of_{x}")), x)
+                   .select("a", "b", f"of_{x}") for x in "ab")
+    return left.join(right, ["a", "b"])
 
 
 def alike(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -153,8 +156,7 @@ def alike(pairs: DataFrame, signed: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["a"].filter(near), batch["b"].filter(near), pa.array(far, pa.int32()).filter(near)], ["a", "b", "far"])
 
-    both = _with_both(pairs, signed, "signature").select("a", "b", "of_a", "of_b")
-    return both.mapInArrow(run, "a long, b long, far int")
+    return _with_both(pairs, signed, "signature").mapInArrow(run, "a long, b long, far int")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,51 +166,53 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_both(pairs, sets, "shingles").where(100 * both >= percent * union).select("a", "b")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """The least document reachable from each linked document: ``doc_id``, ``component``.
-
-    Large-star and small-star steps take turns: every document's larger, then smaller
-    neighbours move to the least neighbour, until each group is a star.
-    """
-    def star(edges: DataFrame, large: bool) -> DataFrame:
-        # `v` hangs from `u`; a large star looks at both directions, a small one at smaller neighbours.
-        seen = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))) if large else edges.select(
-            F.col("v").alias("u"), F.col("u").alias("v"))
-        least = seen.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        moved = seen.join(least, "u")
-        if large:
-            return moved.where("v > u").select(F.col("m").alias("u"), "v").distinct()
-        return (moved.where("v != m").select(F.col("m").alias("u"), "v")
-                .unionByName(least.where("u != m").select(F.col("m").alias("u"), F.col("u").alias("v"))).distinct())
-
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-
-    edges = stored(links.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).where("u < v").distinct(), "links")
-    before, now = None, state(edges)
-    while now != before:
-        edges = stored(star(star(edges, large=True), large=False), "links")
-        before, now = now, state(edges)
-    return edges.select(F.col("v").alias("doc_id"), F.col("u").alias("component"))
-
-
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs that no links join yet, with the groups of both (``of_a``, ``of_b``)."""
+def _grouped(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The pairs of different groups, with the smaller and the larger group (``low``, ``high``)."""
     for side in "ab":
-        found = groups.select(F.col("doc_id").alias(side), F.col("component").alias(f"of_{side}"))
-        pairs = pairs.join(found, side, "left").withColumn(f"of_{side}", F.coalesce(f"of_{side}", side))
-    return pairs.where("of_a != of_b")
+        if groups is None:
+            pairs = pairs.withColumn(f"in_{side}", F.col(side))
+        else:
+            found = groups.select(F.col("doc_id").alias(side), "component")
+            pairs = pairs.join(found, side, "left").withColumn(f"in_{side}", F.coalesce("component", side)).drop("component")
+    return (pairs.where("in_a != in_b").withColumn("low", F.least("in_a", "in_b"))
+            .withColumn("high", F.greatest("in_a", "in_b")).drop("in_a", "in_b"))
 
 
-def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Groups (``doc_id``, ``component``) of the documents in ``signed`` that have a link.
+def merged(groups: DataFrame | None, links: DataFrame) -> DataFrame | None:
+    """``groups`` (``doc_id``, ``component``: its least document) after joining those that ``links`` connect.
 
-    ``signed`` holds one document of each distinct set.  The first comparisons are each
-    document with its closest centre, then all other centres, then, under keys that still
-    hold several groups, documents across groups: few of each at first and in the end all.
+    Each group hangs itself below the least one it is linked to, every chain is shortened by
+    pointer jumping, and the links that still connect two groups go into the next round.
+    """
+    while True:
+        parents = stored(_grouped(links, groups).groupBy("high").agg(F.min("low").alias("low")), "parents")
+        if parents.isEmpty():
+            return groups
+        moving = True
+        while moving:
+            up = parents.select(F.col("high").alias("low"), F.col("low").alias("top"))
+            jumped = stored(parents.join(up, "low", "left").select(
+                "high", F.coalesce("top", "low").alias("low"), F.col("top").isNotNull().alias("moved")), "parents")
+            moving = not jumped.where("moved").isEmpty()
+            parents = jumped.select("high", "low")
+        new = parents.select(F.col("high").alias("doc_id"), F.col("low").alias("component"))
+        if groups is not None:
+            moved = groups.join(parents.withColumnRenamed("high", "component"), "component", "left").select(
+                "doc_id", F.coalesce("low", "component").alias("component"))
+            new = moved.unionByName(new.join(groups, "doc_id", "left_anti"))
+        groups = stored(new, "groups")
+
+
+def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame | None:
+    """Groups (``doc_id``, ``component``) of the documents in ``signed`` that have a link; None without any.
+
+    ``signed`` holds one document of each distinct set.  First each document is compared with
+    the closest centre of its keys, then each group with more and more of the centres of other
+    groups, until none is left.  Last, under keys that still hold several groups, documents
+    are compared across groups: few of each at first and in the end all.
     """
     near = stored(alike(filed_together(signed), signed), "near-pairs")
-    involved = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = stored(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -220,12 +224,17 @@ def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFram
     texts = docs.select("doc_id", F.col("text").cast("string")).join(involved, "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(run, "doc_id long, shingles array<long>"), "near-sets")
 
-    closest = near.groupBy("b").agg(F.min_by("a", F.struct("far", "a")).alias("a")).select("a", "b")
-    links = stored(confirmed(closest, sets, percent), "near-links")
-    groups = components(links)
-    rest = near.join(closest, ["a", "b"], "left_anti").select("a", "b")
-    links = links.unionByName(stored(confirmed(_apart(rest, groups).select("a", "b"), sets, percent), "near-links"))
-    groups = components(links)
+    groups, waiting, take = None, near, 1
+    while True:
+        turn = F.row_number().over(Window.partitionBy("high").orderBy("far", "a", "b"))
+        waiting = stored(_grouped(waiting, groups).withColumn("turn", turn).drop("low", "high"), "waiting")
+        if waiting.isEmpty():
+            break
+        chosen = stored(waiting.where(F.col("turn") <= take).select("a", "b"), "chosen")
+        groups = merged(groups, stored(confirmed(chosen, sets, percent), "near-links"))
+        waiting, take = waiting.where(F.col("turn") > take).drop("turn"), take * 16
+    if groups is None:
+        return None
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,27 +243,26 @@ def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFram
                 [pa.array(np.repeat(np.asarray(batch["doc_id"]), HASHES)), pa.array(chunk_keys(signatures).ravel().view(np.int64))],
                 ["doc_id", "key"])
 
-    filed = signed.join(involved, "doc_id", "left_semi").select("doc_id", "signature").mapInArrow(keyed, "doc_id long, key long")
+    known = signed.join(involved, "doc_id", "left_semi").select("doc_id", "signature").mapInArrow(keyed, "doc_id long, key long")
     level = None
     while True:
-        known = filed.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        mixed = (known.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-                 .where("x < y and n > 2"))  # two documents under a key have been compared
+        known = known.select("doc_id", "key").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        # Two documents under a key have been compared.  Of keys with the same documents one is enough.
+        mixed = (known.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"),
+                                          F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("who"))
+                 .where("x < y and n > 2").groupBy("who", "n").agg(F.min("key").alias("key")))
         known = stored(known.join(mixed.select("key", "n"), "key"), "mixed-keys")
         most = known.agg(F.max("n")).first()[0]
         if most is None or level == 0:
             return groups
         # A document is on level l with chance 2^-l; a round compares those down to its level.
-        level = max(0, int(most).bit_length() - 5) if level is None else max(0, level - 2)
+        level = max(0, int(most).bit_length() - 5) if level is None else max(0, level - 3)
         chosen = known.where(_level(F.col("doc_id")) >= level).select("key", "doc_id", "component")
         left, right = (chosen.select("key", F.col("doc_id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
         pairs = left.join(right, "key").where("a < b and of_a != of_b").select("a", "b").distinct()
-        pairs = pairs.join(near.select("a", "b"), ["a", "b"], "left_anti")
-        found = stored(confirmed(alike(pairs, signed).select("a", "b"), sets, percent), "near-links")
-        if found.isEmpty():
-            continue
-        links = links.unionByName(found)
-        groups = components(links)
+        pairs = stored(pairs.join(near.select("a", "b"), ["a", "b"], "left_anti"), "chosen")
+        chosen = stored(alike(pairs, signed).select("a", "b"), "chosen")
+        groups = merged(groups, stored(confirmed(chosen, sets, percent), "near-links"))
 
 
 def _level(doc: Column) -> Column:
@@ -278,7 +286,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     distinct = stored(filled.groupBy("high", "low", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "distinct-sets")
     groups = link_documents(docs, distinct.select("doc_id", "signature"), percent)
-    of_set = distinct.join(groups, "doc_id", "left").select("high", "low", F.coalesce("component", "doc_id").alias("component"))
+    linked = distinct.withColumn("component", F.col("doc_id")) if groups is None else distinct.join(groups, "doc_id", "left")
+    of_set = linked.select("high", "low", F.coalesce("component", "doc_id").alias("component"))
     found = signed.select("doc_id", "n_shingles", "high", "low").join(of_set, ["high", "low"], "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
