@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailydiff.llm.common import slices, stored
+from dailydiff.llm.common import slices, stored, text_buffers
 from dailydiff.session import load_table
 
 SEQUENCE = 2048
@@ -27,7 +28,7 @@ QUANTUM = 256  #: a sequence holds eight turns
 END_ID = 1  #: closes every document
 #: How byte-level vocabularies cut text before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 
 
 def _byte_of() -> dict[str, int]:
@@ -42,10 +43,10 @@ class _WordIds(dict):
 
     def __init__(self, encoding, dtype: str):
         super().__init__()
-        self.encoding, self.dtype = encoding, dtype
+        self.encoding, self.dtype, self.kind = encoding, dtype, "H" if dtype == "<u2" else "I"
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), self.dtype).tobytes()
+        return array(self.kind, self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _CACHED_WORDS:
@@ -113,35 +114,46 @@ def turns(source: int, quanta: np.ndarray, held: np.ndarray) -> np.ndarray:
     return turn.astype(np.int64)
 
 
-def place_pieces(source: int, start: int, length: int, held: np.ndarray, tails: np.ndarray, total: int,
-                 size: int, quantum: int) -> list[tuple[int, int, int, int]]:
-    """Where the tokens ``start`` to ``start + length`` of a source's queue go.
+def place_pieces(source: np.ndarray, start: np.ndarray, length: np.ndarray, held: np.ndarray, tails: np.ndarray,
+                 total: int, size: int, quantum: int) -> np.ndarray:
+    """Where the tokens of documents go, each from ``start`` on in the queue of its ``source``.
 
-    Returns ``(first token within the range, length, sequence, offset)``.  Whole quanta go to
-    their turns; what is left of each source follows after all turns, from ``tails`` on.  The
-    last tokens, too few for a sequence, form sequences of falling powers of two, so no
+    Returns rows ``document, first token within it, length, sequence, offset``.  Whole quanta
+    go to their turns; what is left of each source follows after all turns, from ``tails`` on.
+    The last tokens, too few for a sequence, form sequences of falling powers of two, so no
     sequence needs padding.
     """
-    if not length:
-        return []
-    cuts = np.arange(start // quantum, (start + length - 1) // quantum + 1)
-    begin, end = np.maximum(cuts * quantum, start), np.minimum((cuts + 1) * quantum, start + length)
-    whole = cuts < held[source]
-    place = np.full(len(cuts), tails[source])
-    if whole.any():
-        place[whole] = turns(source, cuts[whole], held) * quantum
-    place += begin - cuts * quantum
-    out: list[list[int]] = []
-    for at, n, to in zip((begin - start).tolist(), (end - begin).tolist(), place.tolist()):
-        while n:
+    first = start // quantum
+    count = np.where(length > 0, (start + length - 1) // quantum - first + 1, 0)
+    doc = np.repeat(np.arange(len(start)), count)
+    cut = np.arange(len(doc)) - (np.cumsum(count) - count)[doc] + first[doc]
+    begin = np.maximum(cut * quantum, start[doc])
+    n = np.minimum((cut + 1) * quantum, (start + length)[doc]) - begin
+    owner = source[doc]
+    place, whole = tails[owner], cut < held[owner]
+    for one in np.unique(owner[whole]).tolist():
+        mine = whole & (owner == one)
+        place[mine] = turns(one, cut[mine], held) * quantum
+    place += begin - cut * quantum
+    rows = np.stack([doc, begin - start[doc], n, place // size, place % size], axis=1)
+    # Only what follows the whole quanta can cross into another sequence.
+    simple = (place + n <= total // size * size) & (place % size + n <= size)
+    more = []
+    for (at_doc, at, left, _, _), to in zip(rows[~simple].tolist(), place[~simple].tolist()):
+        while left:
             sequence, offset, room = _sequence(to, total, size)
-            step = min(n, room)
-            if out and out[-1][2] == sequence and out[-1][3] + out[-1][1] == offset:
-                out[-1][1] += step
-            else:
-                out.append([at, step, sequence, offset])
-            at, to, n = at + step, to + step, n - step
-    return [tuple(piece) for piece in out]
+            step = min(left, room)
+            more.append((at_doc, at, step, sequence, offset))
+            at, to, left = at + step, to + step, left - step
+    rows = np.concatenate([rows[simple], np.array(more, np.int64).reshape(-1, 5)])
+    rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+    new = np.ones(len(rows), bool)  # neighbours in the same sequence are one piece
+    new[1:] = ((rows[1:, [0, 3]] != rows[:-1, [0, 3]]).any(axis=1)
+               | (rows[1:, 4] != rows[:-1, 4] + rows[:-1, 2]))
+    out = rows[new]
+    if len(out):
+        out[:, 2] = np.add.reduceat(rows[:, 2], np.flatnonzero(new))
+    return out
 
 
 def _sequence(place: int, total: int, size: int) -> tuple[int, int, int]:
@@ -190,17 +202,20 @@ def pack(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, quantum: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
-            out = []
-            for doc, source, n, width, ids, start in zip(*(batch[c].to_pylist() for c in (
-                    "doc_id", "source", "n_tokens", "width", "ids", "queued"))):
-                ids = np.frombuffer(ids, f"<u{width}").astype("<u4")
-                for at, length, sequence, offset in place_pieces(number[source], start, n, held, tails, total, size, quantum):
-                    piece = ids[at : at + length].tobytes()
-                    out.append((doc, at, length, zlib.crc32(piece), n, sequence, offset, source, piece))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
+            source = np.array([number[x] for x in batch["source"].to_pylist()], np.int64)
+            rows = place_pieces(source, np.asarray(batch["queued"]), np.asarray(batch["n_tokens"]), held, tails, total, size, quantum)
+            data, first = text_buffers(batch["ids"])
+            width = batch["width"][0].as_py()
+            ids = data.view(f"<u{width}").astype("<u4")
+            doc, at, length, sequence, offset = rows.T
+            begin = first[doc] // width + at
+            pieces = [ids[a:b].tobytes() for a, b in zip(begin.tolist(), (begin + length).tolist())]
+            crc = pa.array([zlib.crc32(piece) for piece in pieces], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(doc)), pa.array(at), pa.array(length), crc, batch["n_tokens"].take(pa.array(doc)),
+                 pa.array(sequence), pa.array(offset), batch["source"].take(pa.array(doc)), pa.array(pieces, pa.binary())], names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", "ids"]
-    kinds = [pa.int64()] * 7 + [pa.string(), pa.binary()]
     return tokens.join(queued, "row").drop("row").mapInArrow(
         run, ", ".join(f"{n} long" for n in names[:7]) + ", source string, ids binary")
 
