@@ -26,6 +26,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from dailydiff.session import is_written
+
 DOC_SCHEMA = StructType(
     [
         StructField("doc_id", StringType()),
@@ -148,10 +150,13 @@ class TargetStore:
         load_runs.select(*RUNS_SCHEMA.names).write.mode("overwrite").parquet(self.runs_path)
         return self
 
-    def _write(self, df: DataFrame, path: str, mode: str) -> None:
+    def _write(self, df: DataFrame, path: str, mode: str, order: tuple[str, ...] = ()) -> None:
         """Write month-partitioned rows: 'append', 'overwrite' (only the partitions
-        written) or 'overwrite_all' (the whole dataset)."""
-        w = df.hint("rebalance", "feed_id", "month").write
+        written) or 'overwrite_all' (the whole dataset).  Rows of a file follow ``order``."""
+        df = df.hint("rebalance", "feed_id", "month")
+        if order:
+            df = df.sortWithinPartitions("feed_id", "month", *order)
+        w = df.select([c for c in df.columns if c != "column_position"]).write
         if mode == "overwrite_all":
             w = w.mode("overwrite").option("partitionOverwriteMode", "static")
         elif mode == "overwrite":
@@ -165,8 +170,11 @@ class TargetStore:
         self._write(out, self.docs_path, mode)
 
     def _write_warehouse(self, rows: DataFrame, mode: str) -> None:
-        out = rows.select(*WAREHOUSE_SCHEMA.names).withColumn("month", _month("date_for", False))
-        self._write(out, self.warehouse_path, mode)
+        """Rows of a day keep the feed's column order where ``column_position`` gives it."""
+        placed = ["column_position"] if "column_position" in rows.columns else []
+        out = rows.select(*WAREHOUSE_SCHEMA.names, *placed).withColumn("month", _month("date_for", False))
+        order = ("date_for", F.col("column_position").asc_nulls_last(), "column_name") if placed else ()
+        self._write(out, self.warehouse_path, mode, order)
 
     def _full(self, schema: StructType) -> StructType:
         return StructType(list(schema.fields) + [StructField("month", StringType())])
@@ -181,32 +189,10 @@ class TargetStore:
         return self._read(self.warehouse_path, WAREHOUSE_SCHEMA)
 
     def runs(self) -> DataFrame:
-        return self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
-
-    def _latest_partitions(self, path: str, schema: StructType) -> DataFrame:
-        """Rows of each feed's newest (feed_id, month) partition only.
-
-        The newest month per feed is found from the partition columns alone (no
-        data column is read).  That list has one entry per feed, so it becomes a
-        literal partition filter and every other partition is skipped at listing
-        time.
-        """
-        current = self.spark.read.schema(self._full(schema)).parquet(path)
-        newest = (
-            current.select("feed_id", "month").where(F.col("month").isNotNull())
-            .groupBy("feed_id").agg(F.max("month").alias("month"))
-        )
-        keys = [f"{r.feed_id}|{r.month}" for r in newest.collect()]
-        part = F.concat_ws("|", F.col("feed_id").cast("string"), F.col("month"))
-        return current.where(part.isin(keys)) if keys else current.limit(0)
-
-    def recent_docs(self) -> DataFrame:
-        """Documents of each feed's newest month: enough to find its latest loaded day."""
-        return self._latest_partitions(self.docs_path, DOC_SCHEMA).select(*DOC_SCHEMA.names)
-
-    def recent_warehouse(self) -> DataFrame:
-        """Warehouse rows of each feed's newest month: enough to find its latest loaded day."""
-        return self._latest_partitions(self.warehouse_path, WAREHOUSE_SCHEMA).select(*WAREHOUSE_SCHEMA.names)
+        """The log with one row per run: its final state where it has one."""
+        log = self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
+        row = F.max_by(F.struct(*RUNS_SCHEMA.names), F.col("finished_at").isNotNull())
+        return log.groupBy(F.col("run_id").alias("_run")).agg(row.alias("row")).select("row.*")
 
     # -- writes
 
@@ -219,7 +205,8 @@ class TargetStore:
         Added: ``new``.  Touched partitions are those of ``new`` plus, with marks,
         those holding days after a mark.  The merge is staged first, because a
         dataset cannot be overwritten while it is read; the final write replaces
-        exactly the staged partitions, each atomically.
+        exactly the staged partitions.  The staged copy stays, so a partition lost to
+        a crash in between can be restored from it.
         """
         full = self._full(schema)
         new = new.select(*schema.names).withColumn("month", _month("date_for", is_text))
@@ -285,22 +272,12 @@ class TargetStore:
     def append_runs(self, runs: DataFrame) -> None:
         runs.select(*RUNS_SCHEMA.names).write.mode("append").parquet(self.runs_path)
 
-    def finish_runs(self, runs: DataFrame) -> None:
-        """Replace the log rows of the given run ids (started earlier) with their final state.
-
-        The log holds one row per run and feed; it is small, so it is rewritten
-        through a staging copy rather than appended to twice.
-        """
-        current = self.runs()
-        merged = current.join(runs.select("run_id"), "run_id", "left_anti").unionByName(
-            runs.select(*RUNS_SCHEMA.names)
-        )
-        staging = self._staging()
-        merged.write.mode("overwrite").parquet(staging)
-        self.spark.read.schema(RUNS_SCHEMA).parquet(staging).write.mode("overwrite").parquet(self.runs_path)
-
-    def quarantine(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.quarantine_path(name))
+    def quarantine(self, name: str, rows: DataFrame, key: str) -> None:
+        """Append rejected rows whose ``key`` is not set aside yet."""
+        path = self.quarantine_path(name)
+        if is_written(self.spark, path):
+            rows = rows.join(self.spark.read.parquet(path).select(key).distinct(), key, "left_anti")
+        rows.write.mode("append").parquet(path)
 
 
 def documents_from_batch(batch: DataFrame, written_at) -> DataFrame:

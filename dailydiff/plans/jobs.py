@@ -24,7 +24,7 @@ from dailydiff.sources import feeds as feed_src
 from dailydiff.sources import reports as rep
 from dailydiff.sources import snapshots as snap
 from dailydiff.sources import targets as tg
-from dailydiff.session import scratch_path
+from dailydiff.session import checkpoint_root, scratch_path
 
 DELTA_CSV_DDL = "feed_id bigint, day date, series_code string, delta bigint"
 
@@ -127,14 +127,12 @@ def write_batch(store: TargetStore, feeds: DataFrame, series_map: DataFrame, bat
             store.append_documents(appends)
     wh = b.where(F.col("target_kind") != "documents")
     if not wh.isEmpty():
-        # Rows of a day are written in the feed's column order (unmapped codes last).
-        named = sp.with_column_names(wh, series_map).sortWithinPartitions(
-            "feed_id", "day", F.col("column_position").asc_nulls_last(), "series_code"
-        ).select(
+        named = sp.with_column_names(wh, series_map).select(
             F.lit(copy_batch).cast("bigint").alias("copy_batch"),
             "feed_id",
             F.col("day").alias("date_for"),
             "column_name",
+            "column_position",
             "delta",
             "load_mode",
         )
@@ -174,7 +172,7 @@ def daily_load(spark: SparkSession, t: Tables, store: TargetStore, work: str,
     batch by its load mode (skipping empty writes); log a 'succeeded' row per feed.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    docs, wh = store.recent_docs(), store.recent_warehouse()
+    docs, wh = store.docs(), store.warehouse()
     marks = materialize(tg.feed_high_water_marks(t.feeds, docs, wh), f"{work}/marks")
     last_run = store.runs().agg(F.max("run_id")).first()[0] or 0
     copy_batch = (wh.agg(F.max("copy_batch")).first()[0] or 0) + 1
@@ -183,12 +181,13 @@ def daily_load(spark: SparkSession, t: Tables, store: TargetStore, work: str,
     batch = materialize(all_feed_batches(t, docs, wh, marks), f"{work}/batch")
     v = sp.verdict(t)
     store.quarantine("snapshots", snap.quarantine_bad_snapshots(v).join(
-        t.snapshots.select("snapshot_id", "body"), "snapshot_id").withColumn("quarantined_at", F.lit(now)))
-    store.quarantine("reports", rep.quarantine_bad_reports(t.count_reports).withColumn("quarantined_at", F.lit(now)))
+        t.snapshots.select("snapshot_id", "body"), "snapshot_id").withColumn("quarantined_at", F.lit(now)), "snapshot_id")
+    store.quarantine("reports", rep.quarantine_bad_reports(t.count_reports).withColumn("quarantined_at", F.lit(now)), "report_id")
 
     json_days = snap.snapshot_days(v).where(F.col("payload_kind") == "object").join(
         F.broadcast(snap.run_files(v)), ["feed_id", "snapshot_id"], "left_semi").select("feed_id", "day")
-    rows_days = rp.clean_readings(t).select("feed_id", "day").join(
+    recent = rep.reported_since(t.count_reports, marks.agg(F.min("mark")).first()[0])
+    rows_days = rep.reading_days(recent).join(
         feed_src.rows_feeds(t.feeds).select("feed_id"), "feed_id", "left_semi")
     days = json_days.unionByName(rows_days).join(F.broadcast(marks.select("feed_id", "mark")), "feed_id") \
         .where(F.col("day") >= F.col("mark")).select("feed_id", "day").distinct()
@@ -199,7 +198,7 @@ def daily_load(spark: SparkSession, t: Tables, store: TargetStore, work: str,
     write_batch(store, t.feeds, t.series_map, batch.drop("anchor_missing"), now, copy_batch)
     loaded = summary.select("feed_id", "cells_loaded")
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    store.finish_runs(run_rows(t.feeds, marks, now, last_run + 1, "succeeded", finished, loaded))
+    store.append_runs(run_rows(t.feeds, marks, now, last_run + 1, "succeeded", finished, loaded))
     return summary
 
 
@@ -233,6 +232,85 @@ def rebuild_targets(spark: SparkSession, t: Tables, store: TargetStore, work: st
     return rows
 
 
+# ---------------------------------------------------------------- loads of one kind of feed
+
+def _working_store(spark: SparkSession, t: Tables, name: str) -> tuple[TargetStore, str]:
+    """A working copy of the targets, and a folder for intermediate tables."""
+    work = scratch_path(spark, name)
+    return TargetStore(spark, f"{work}/store").seed(t.doc_store, t.warehouse_rows, t.load_runs), work
+
+
+def _load(spark: SparkSession, t: Tables, store: TargetStore, work: str, batch: DataFrame) -> DataFrame:
+    """Write a batch (feed_id, day, series_code, delta) into its feeds' targets and return it."""
+    batch = materialize(batch, f"{work}/batch")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    last = store.warehouse().agg(F.max("copy_batch")).first()[0] or 0
+    write_batch(store, t.feeds, t.series_map, batch.select("feed_id", "day", "series_code", "delta"), now, last + 1)
+    return batch
+
+
+def set_aside_snapshots(spark: SparkSession, t: Tables, store: TargetStore) -> DataFrame:
+    """Write unusable snapshot files with their bodies to quarantine; return the list of them."""
+    bad = snap.quarantine_bad_snapshots(sp.verdict(t))
+    store.quarantine("snapshots", bad.join(t.snapshots.select("snapshot_id", "body"), "snapshot_id"), "snapshot_id")
+    return spark.read.parquet(store.quarantine_path("snapshots")).select(*bad.columns)
+
+
+def load_snapshot_documents(spark: SparkSession, folder: str, store: TargetStore | None = None) -> DataFrame:
+    """Upsert the new days of json feeds with a document target; the loaded cells."""
+    t = Tables(spark, folder)
+    copy, work = _working_store(spark, t, "snapshot_documents") if store is None else (store, scratch_path(spark, "batch"))
+    set_aside_snapshots(spark, t, copy)
+    batch = _load(spark, t, copy, work, sp.json_batch(t, "documents"))
+    return batch.select("feed_id", F.date_format("day", "yyyy-MM-dd").alias("date_for"), "series_code", "delta")
+
+
+def load_snapshot_rows(spark: SparkSession, folder: str, store: TargetStore | None = None) -> DataFrame:
+    """Append the new days of json feeds with a warehouse target under mapped column names; the loaded cells."""
+    t = Tables(spark, folder)
+    copy, work = _working_store(spark, t, "snapshot_rows") if store is None else (store, scratch_path(spark, "batch"))
+    set_aside_snapshots(spark, t, copy)
+    batch = sp.with_column_names(_load(spark, t, copy, work, sp.json_batch(t, "warehouse")), t.series_map)
+    return batch.select("feed_id", F.col("day").alias("date_for"), "series_code", "column_name", "delta")
+
+
+def load_reports(spark: SparkSession, folder: str, store: TargetStore | None = None) -> DataFrame:
+    """Load the new days of report-row feeds into their targets by their load mode; the loaded cells."""
+    t = Tables(spark, folder)
+    copy, work = _working_store(spark, t, "reports") if store is None else (store, scratch_path(spark, "batch"))
+    copy.quarantine("reports", rep.quarantine_bad_reports(t.count_reports), "report_id")
+    return _load(spark, t, copy, work, rp.rows_batch(t))
+
+
+def rebuild_all_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite every feed's target with its rebuilt history; the rebuilt rows."""
+    t = Tables(spark, folder)
+    store, work = _working_store(spark, t, "rebuild")
+    return rebuild_targets(spark, t, store, work)
+
+
+def merge_snapshot_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the snapshot batch into the document target; what the target holds afterwards."""
+    t = Tables(spark, folder)
+    store, _ = _working_store(spark, t, "merge")
+    new = load_snapshot_documents(spark, folder, store).select("feed_id", "date_for").distinct().withColumn("_new", F.lit(True))
+    return store.docs().select("feed_id", "date_for", F.explode("fields").alias("code", "delta")).join(
+        new, ["feed_id", "date_for"], "left").select(
+        "feed_id", "date_for", "code", "delta", F.coalesce("_new", F.lit(False)).alias("from_batch"))
+
+
+def quarantine_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Set unusable snapshot files aside, ids and bodies; the list of them."""
+    return set_aside_snapshots(spark, Tables(spark, folder), TargetStore(spark, scratch_path(spark, "quarantine")))
+
+
+def quarantine_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Set unreadable report rows aside; the list of them."""
+    store = TargetStore(spark, scratch_path(spark, "quarantine"))
+    store.quarantine("reports", rep.quarantine_bad_reports(Tables(spark, folder).count_reports), "report_id")
+    return spark.read.parquet(store.quarantine_path("reports"))
+
+
 # ---------------------------------------------------------------- resuming
 
 def resume_marks(feeds: DataFrame, load_runs: DataFrame) -> DataFrame:
@@ -311,7 +389,8 @@ def publish_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     wh_ids = t.feeds.where(F.col("target_kind") == "warehouse").select("feed_id")
     batch = rp.rows_batch(t).join(wh_ids, "feed_id", "left_semi").select("feed_id", "day", "series_code", "delta")
-    target = scratch_path(spark, "published") + "/latest"
+    batch = materialize(batch, scratch_path(spark, "batch"))
+    target = f"{checkpoint_root(spark)}/dailydiff/published/latest"
     publish(batch, target)
     publish(batch, target)
     return read_csv(spark, target, DELTA_CSV_DDL)

@@ -10,9 +10,9 @@ number of columns and no step runs on a single partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from dailydiff.functions.values import parse_date_strict, whole_number_or_fail
 from dailydiff.operators.grid import cumulative_to_delta
@@ -116,20 +116,26 @@ def bulk_append_csv(spark: SparkSession, csv_path: str, target_path: str, schema
     """Append a header CSV into the table at ``target_path`` matching columns by position.
 
     The header line is skipped and the k-th CSV column goes to the k-th target
-    column whatever its name.  A malformed cell or a row with the wrong number of
+    column whatever its name.  A blank or malformed cell or a row with the wrong number of
     cells fails the read, and since the write commits only when every task has
     finished, a failed load leaves the table unchanged.
     """
+    text = StructType([StructField(field.name, StringType()) for field in schema])
     rows = (
-        spark.read.schema(schema)
+        spark.read.schema(text)
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "FAILFAST")
-        .option("dateFormat", "yyyy-MM-dd")
         .option("encoding", "UTF-8")
         .csv(csv_path)
     )
-    rows.write.mode("append").parquet(target_path)
+
+    def typed(field: StructField) -> Column:
+        value = F.col(field.name).try_cast(field.dataType)
+        bad = F.concat(F.lit(f"unreadable cell in {field.name}: "), F.coalesce(field.name, F.lit("blank")))
+        return F.coalesce(value, F.raise_error(bad).cast(field.dataType)).alias(field.name)
+
+    rows.select(*[typed(field) for field in schema]).write.mode("append").parquet(target_path)
 
 
 def bulk_append_by_position(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,7 +157,7 @@ def approx_distinct_series_per_day(spark: SparkSession, folder: str) -> DataFram
 
 def revision_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Readings revised after first receipt: report count, first and final totals, hours between."""
-    v = rep.valid_reports(Tables(spark, folder).count_reports).dropDuplicates(["report_id"])
+    v = rep.valid_reports(Tables(spark, folder).count_reports)
     order = F.struct("reported_at", "report_id")
     agg = v.groupBy("feed_id", "series_code", "day").agg(
         F.count_distinct("report_id").alias("reports"),

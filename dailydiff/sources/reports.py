@@ -35,8 +35,9 @@ def quarantine_bad_reports(reports: DataFrame) -> DataFrame:
     Columns: report_id, feed_id, report_date, total (both as stored), reason
     ('bad_date' wins over 'bad_total').
     """
-    checked = with_report_checks(distinct_reports(reports))
-    return checked.where(~F.col("date_ok") | ~F.col("total_ok")).select(
+    # Redelivered copies are identical, so only the few rejected rows need the shuffle.
+    bad = with_report_checks(reports).where(~F.col("date_ok") | ~F.col("total_ok"))
+    return distinct_reports(bad).select(
         "report_id",
         "feed_id",
         "report_date",

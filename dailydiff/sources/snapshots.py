@@ -95,12 +95,23 @@ def _code(code: str, v) -> dict:
     return {"code": code, "kind": "int", "num": n}
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _storable(pairs: list) -> _Obj:
+    """An object whose keys can be written as UTF-8 (a lone surrogate cannot)."""
+    for key, _ in pairs:
+        key.encode()
+    return _Obj(pairs)
+
+
 def _tokenize(body: bytes, encoding: str, root: str, payload: str):
     """Parse one body into (parsed, root_state, days)."""
     try:
         text = body.decode("latin-1" if encoding.lower().replace("_", "-") in ("latin-1", "iso-8859-1", "latin1")
                            else "utf-8")
-        doc = json.loads(text, object_pairs_hook=_Obj)
+        doc = json.loads(text, object_pairs_hook=_storable if "\\u" in text else _Obj, parse_constant=_no_constant)
     except (UnicodeDecodeError, ValueError, RecursionError):
         return False, None, None
     if not isinstance(doc, _Obj):

@@ -5,24 +5,25 @@ loads every usable file of a json feed as its feed's run file, in arrival order
 (arrived_at, then snapshot_id).  A file's mark is the target's mark as left by
 the existing contents and all earlier files: the mark read from the target at
 the start of the batch, raised by the last day of every earlier file of the
-batch (a running maximum per feed).  Each file therefore loads only days past
+batch that loads any cell.  Each file therefore loads only days past
 every earlier file, so files of one batch never write the same day, and the whole
 batch is differenced and written in one set-based pass.
 
 Files older than the mark, and byte-identical redeliveries, load nothing.
 Unusable files are quarantined.  Every loaded cell is also recorded under the
-batch id, so a replayed batch rewrites its own record instead of adding to it.
+batch id, and a replayed batch writes the cells of its own record again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailydiff.operators.incremental import batch_deltas
 from dailydiff.operators.sinks import TargetStore, documents_from_batch
+from dailydiff.session import is_written
 from dailydiff.sources import feeds as feed_src
 from dailydiff.sources import snapshots as snap
 from dailydiff.sources import targets as tg
@@ -31,39 +32,52 @@ from dailydiff.sources import targets as tg
 def file_marks(verdict: DataFrame, base_marks: DataFrame) -> DataFrame:
     """feed_id, snapshot_id, mark, latest_loaded for every usable file, in arrival order."""
     usable = verdict.where("usable")
-    last_day = (
-        snap.snapshot_days(usable).where(F.col("payload_kind") == "object")
-        .groupBy("snapshot_id").agg(F.max("day").alias("last_day"))
-    )
-    files = usable.select("feed_id", "snapshot_id", "arrived_at").join(last_day, "snapshot_id", "left")
-    earlier = Window.partitionBy("feed_id").orderBy("arrived_at", "snapshot_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return (
-        files.withColumn("_prior", F.max("last_day").over(earlier))
-        .join(F.broadcast(base_marks.select("feed_id", "mark", "latest_loaded")), "feed_id")
-        .select(
-            "feed_id",
-            "snapshot_id",
-            F.greatest("mark", "_prior").alias("mark"),
-            F.coalesce("_prior", "latest_loaded").alias("latest_loaded"),
-        )
+    objects = snap.snapshot_days(usable).where(F.col("payload_kind") == "object")
+    filled = snap.flatten_snapshot_payloads(verdict).where(F.col("series_code").isNotNull())
+    files = (
+        usable.select("feed_id", "snapshot_id", "arrived_at")
+        .join(objects.groupBy("snapshot_id").agg(F.max("day").alias("last_day")), "snapshot_id", "left")
+        .join(filled.groupBy("snapshot_id").agg(F.max("day").alias("last_filled")), "snapshot_id", "left")
     )
+    # Files are folded in arrival order: one loads cells, and so moves the mark, only if it
+    # names a series on or after the mark.  A batch holds few files of a feed.
+    ordered = F.array_sort(F.collect_list(F.struct("arrived_at", "snapshot_id", "last_day", "last_filled")))
+    per_feed = files.groupBy("feed_id").agg(ordered.alias("files")).join(
+        F.broadcast(base_marks.select("feed_id", "mark", "latest_loaded")), "feed_id")
+    seen = "array<struct<snapshot_id:bigint,mark:date,latest_loaded:date>>"
+    start = F.struct("mark", "latest_loaded", F.array().cast(seen).alias("seen"))
+
+    def follow(state, file):
+        loads = F.coalesce((file["last_filled"] >= state["mark"]) & (file["last_day"] > state["mark"]), F.lit(False))
+        here = F.struct(file["snapshot_id"].alias("snapshot_id"), state["mark"].alias("mark"),
+                        state["latest_loaded"].alias("latest_loaded"))
+        return F.struct(
+            F.when(loads, file["last_day"]).otherwise(state["mark"]).alias("mark"),
+            F.when(loads, file["last_day"]).otherwise(state["latest_loaded"]).alias("latest_loaded"),
+            F.concat(state["seen"], F.array(here)).alias("seen"))
+
+    return per_feed.select("feed_id", F.explode(F.aggregate("files", start, follow)["seen"]).alias("file")).select(
+        "feed_id", "file.*")
 
 
 def load_files(spark: SparkSession, files: DataFrame, feeds: DataFrame, series_map: DataFrame,
                store: TargetStore, record: str, now: dt.datetime) -> None:
-    """Load one batch of snapshot files into ``store`` and record the loaded cells at ``record``."""
+    """Load one batch of snapshot files into ``store`` and record the loaded cells at ``record``.
+
+    The record is written before the targets.  A replayed batch takes its cells from it, since
+    the marks may have moved already, and writes the same days again.
+    """
     jf = feed_src.json_feeds(feeds)
     v = snap.with_verdict(snap.tokenize_snapshots(files.join(jf.select("feed_id"), "feed_id", "left_semi"), feeds))
     v.cache()
-    store.quarantine("snapshots", snap.quarantine_bad_snapshots(v).withColumn("quarantined_at", F.lit(now)))
-    base = tg.feed_high_water_marks(jf, store.docs(), store.warehouse())
-    marks = file_marks(v, base)
-    readings = snap.flatten_snapshot_payloads(v).select("feed_id", "snapshot_id", "day", "series_code", "total")
-    loaded = batch_deltas(readings, marks, ["feed_id", "snapshot_id"]).drop("anchor_missing")
-    loaded = loaded.join(v.select("snapshot_id", "arrived_at"), "snapshot_id")
-    loaded.write.mode("overwrite").parquet(record)
+    store.quarantine("snapshots", snap.quarantine_bad_snapshots(v).withColumn("quarantined_at", F.lit(now)), "snapshot_id")
+    if not is_written(spark, record):
+        base = tg.feed_high_water_marks(jf, store.docs(), store.warehouse())
+        marks = file_marks(v, base)
+        readings = snap.flatten_snapshot_payloads(v).select("feed_id", "snapshot_id", "day", "series_code", "total")
+        loaded = batch_deltas(readings, marks, ["feed_id", "snapshot_id"]).drop("anchor_missing")
+        loaded = loaded.join(v.select("snapshot_id", "arrived_at"), "snapshot_id")
+        loaded.write.mode("overwrite").parquet(record)
     cells = spark.read.parquet(record)
     kinds = F.broadcast(jf.select("feed_id", "target_kind"))
     docs = cells.join(kinds, "feed_id").where(F.col("target_kind") == "documents")
@@ -74,7 +88,7 @@ def load_files(spark: SparkSession, files: DataFrame, feeds: DataFrame, series_m
         mapping = feed_src.column_mapping_resolution(series_map).select(
             "feed_id", F.col("code").alias("series_code"), F.col("column_name").alias("_mapped")
         )
-        store.append_warehouse(
+        store.replace_warehouse_days(
             wh.join(mapping, ["feed_id", "series_code"], "left").select(
                 F.col("snapshot_id").alias("copy_batch"),
                 "feed_id",
