@@ -203,6 +203,22 @@ def merged(groups: DataFrame | None, links: DataFrame) -> DataFrame | None:
         groups = stored(new, "groups")
 
 
+def _compared(waiting: DataFrame, groups: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame | None:
+    """``groups`` after comparing all ``waiting`` pairs (``a``, ``b``, ``far``) that lie across groups.
+
+    The closest pairs of each group come first; most of the others then lie within one group.
+    """
+    take = 1
+    while True:
+        turn = F.row_number().over(Window.partitionBy("high").orderBy("far", "a", "b"))
+        waiting = stored(_grouped(waiting, groups).withColumn("turn", turn).drop("low", "high"), "waiting")
+        if waiting.isEmpty():
+            return groups
+        chosen = stored(waiting.where(F.col("turn") <= take).select("a", "b"), "chosen")
+        groups = merged(groups, stored(confirmed(chosen, sets, percent), "near-links"))
+        waiting, take = waiting.where(F.col("turn") > take).drop("turn"), take * 16
+
+
 def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame | None:
     """Groups (``doc_id``, ``component``) of the documents in ``signed`` that have a link; None without any.
 
@@ -224,15 +240,7 @@ def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFram
     texts = docs.select("doc_id", F.col("text").cast("string")).join(involved, "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(run, "doc_id long, shingles array<long>"), "near-sets")
 
-    groups, waiting, take = None, near, 1
-    while True:
-        turn = F.row_number().over(Window.partitionBy("high").orderBy("far", "a", "b"))
-        waiting = stored(_grouped(waiting, groups).withColumn("turn", turn).drop("low", "high"), "waiting")
-        if waiting.isEmpty():
-            break
-        chosen = stored(waiting.where(F.col("turn") <= take).select("a", "b"), "chosen")
-        groups = merged(groups, stored(confirmed(chosen, sets, percent), "near-links"))
-        waiting, take = waiting.where(F.col("turn") > take).drop("turn"), take * 16
+    groups = _compared(near, None, sets, percent)
     if groups is None:
         return None
 
@@ -256,13 +264,12 @@ def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFram
         if most is None or level == 0:
             return groups
         # A document is on level l with chance 2^-l; a round compares those down to its level.
-        level = max(0, int(most).bit_length() - 5) if level is None else max(0, level - 3)
+        level = max(0, int(most).bit_length() - 3) if level is None else max(0, level - 2)
         chosen = known.where(_level(F.col("doc_id")) >= level).select("key", "doc_id", "component")
         left, right = (chosen.select("key", F.col("doc_id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
         pairs = left.join(right, "key").where("a < b and of_a != of_b").select("a", "b").distinct()
         pairs = stored(pairs.join(near.select("a", "b"), ["a", "b"], "left_anti"), "chosen")
-        chosen = stored(alike(pairs, signed).select("a", "b"), "chosen")
-        groups = merged(groups, stored(confirmed(chosen, sets, percent), "near-links"))
+        groups = _compared(stored(alike(pairs, signed), "near-pairs"), groups, sets, percent)
 
 
 def _level(doc: Column) -> Column:
