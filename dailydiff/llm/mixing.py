@@ -112,8 +112,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] = WE
     starts = last.select(*leaf, F.shiftleft(F.col("range").cast("long"), 52).alias("start"))
     cuts = _joined(budgets.select(*leaf, "whole"), starts, leaf, "start", how="left")
     cuts = _joined(cuts, ends, leaf, "end", how="left")
-    # Without a place in the range, the prefix ends before the range begins.
-    cuts = stored(cuts.select(*leaf, "whole", F.coalesce("end", F.col("start") - 1).alias("end")), "mix-cuts")
+    # Without a place in the range, the prefix ends before the range begins; before the first one nothing is left.
+    before = F.when(F.col("start") > F.lit(-(1 << 63)), F.try_subtract("start", F.lit(1)))
+    cuts = stored(cuts.select(*leaf, "whole", F.coalesce("end", before).alias("end")), "mix-cuts")
 
     chosen = _joined(docs.withColumn("n_tokens", tokens), cuts.withColumnRenamed("whole", "_whole")
                      .withColumnRenamed("end", "_end"), leaf, "_whole", "_end")
