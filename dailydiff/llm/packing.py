@@ -39,7 +39,10 @@ def _byte_of() -> dict[str, int]:
 
 
 class _WordIds(dict):
-    """Token ids, as bytes, of a word with the space before it; filled when first asked for."""
+    """Token ids, as bytes, of a word with the space before it; filled when first asked for.
+
+    None for what is no word: the empty one, and one with white space at either end.
+    """
 
     def __init__(self, encoding, dtype: str):
         super().__init__()
@@ -48,10 +51,11 @@ class _WordIds(dict):
     def ids(self, text: str) -> bytes:
         return array(self.kind, self.encoding.encode_ordinary(text)).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes | None:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        out = self[word] = self.ids(" " + word)
+        plain = word and not word[0].isspace() and not word[-1].isspace()
+        out = self[word] = self.ids(" " + word) if plain else None
         return out
 
 
@@ -73,9 +77,10 @@ def encode(text: str, words: _WordIds) -> bytes:
     word by word; texts with other white space next to a space are encoded whole.
     """
     first, *rest = text.split(" ")
-    if not first or first[-1].isspace() or any(not w or w[0].isspace() or w[-1].isspace() for w in rest):
+    parts = [words[w] for w in rest]
+    if not first or first[-1].isspace() or None in parts:
         return words.ids(text)
-    return words.ids(first) + b"".join([words[w] for w in rest])
+    return words.ids(first) + b"".join(parts)
 
 
 def tokenise(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
