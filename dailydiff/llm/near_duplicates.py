@@ -110,9 +110,7 @@ def filed_together(signed: DataFrame) -> DataFrame:
         return both[0], both[1]
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches, "signature", 2_500 * 2 * HASHES):
             signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(-1, HASHES)
             docs = np.repeat(np.asarray(batch["doc_id"]), HASHES)
             keys, least, a, b = _stars(chunk_keys(signatures).ravel(), docs)
