@@ -299,6 +299,21 @@ def merge_snapshot_documents(spark: SparkSession, folder: str) -> DataFrame:
         "feed_id", "date_for", "code", "delta", F.coalesce("_new", F.lit(False)).alias("from_batch"))
 
 
+def newest_documents(docs: DataFrame) -> DataFrame:
+    """One document per feed and day, the newest (ties: greatest doc_id); all without a day stay."""
+    newest = F.max_by(F.struct(*docs.columns), F.struct("written_at", "doc_id"))
+    dated = docs.where(F.col("date_for").isNotNull()).groupBy("feed_id", "date_for").agg(newest.alias("doc")).select("doc.*")
+    return dated.unionByName(docs.where(F.col("date_for").isNull()))
+
+
+def compact_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the document target with the newest document of each day; its fields afterwards."""
+    t = Tables(spark, folder)
+    store, work = _working_store(spark, t, "compaction")
+    store.overwrite_documents(materialize(newest_documents(store.docs()), f"{work}/kept"))
+    return store.docs().select("doc_id", "feed_id", "date_for", "written_at", F.explode_outer("fields").alias("code", "delta"))
+
+
 def quarantine_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Set unusable snapshot files aside, ids and bodies; the list of them."""
     return set_aside_snapshots(spark, Tables(spark, folder), TargetStore(spark, scratch_path(spark, "quarantine")))

@@ -98,3 +98,14 @@ def test_loads_write_what_they_return(spark, small, workdir):
     loaded = jobs.load_snapshot_documents(spark, small, store)
     held = store.docs().select("feed_id", "date_for", F.explode("fields").alias("series_code", "delta"))
     assert loaded.count() > 0 and loaded.exceptAll(held.select(loaded.columns)).isEmpty()
+
+
+def test_compaction_keeps_the_newest_document_of_a_day(spark):
+    old = NOW - dt.timedelta(days=1)
+    docs = spark.createDataFrame(
+        [("a", 1, "2021-01-01", {"x": 1}, NOW), ("b", 1, "2021-01-01", {"y": None}, NOW), ("c", 1, "2021-01-01", {}, old),
+         ("d", 1, None, {}, NOW), ("e", 1, None, {}, NOW), ("f", 2, "2021-01-01", {}, NOW)],
+        "doc_id string, feed_id long, date_for string, fields map<string,long>, written_at timestamp")
+    kept = jobs.newest_documents(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == ["b", "d", "e", "f"]
+    assert rows(jobs.newest_documents(kept)) == rows(kept)
