@@ -29,6 +29,8 @@ HASHES = CHUNKS * PLACES
 #: Pairs whose signatures differ in more places are not compared: at an overlap of three
 #: quarters 24 places differ on average, with a standard deviation of 4.2.
 MOST_DIFFERENT = 45
+SLOTS = 32  #: parts in which shared shingles are counted
+BLOCK = 1024  #: documents of one key that are compared in one piece
 _rng = np.random.default_rng(11)
 _FACTORS = (_rng.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _SHIFTS = _rng.integers(0, 1 << 32, HASHES, np.uint32)[:, None]
@@ -217,13 +219,73 @@ def _compared(waiting: DataFrame, groups: DataFrame | None, sets: DataFrame, per
         waiting, take = waiting.where(F.col("turn") > take).drop("turn"), take * 16
 
 
+def shared_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many shingles of each document (``doc_id``, ``component``) other groups have too.
+
+    ``held`` counts them in ``SLOTS`` parts, by hash.  Two documents of different groups have at
+    most the smaller count of each part in common, which rules out most pairs of loose copies.
+    Documents that share nothing are left out.
+    """
+    each = sets.join(docs, "doc_id").select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("shingle")
+    slot = F.pmod("shingle", F.lit(SLOTS))
+    return each.join(shared, "shingle").groupBy("doc_id", "size").agg(
+        F.array(*[F.count_if(slot == i).cast("int") for i in range(SLOTS)]).alias("held"))
+
+
+def across_groups(filed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of different groups under one key whose shared shingles allow for a link.
+
+    ``filed`` has ``key``, ``n`` (about how many documents the key has), ``doc_id``,
+    ``component``, ``size`` and ``held``.  The documents of a key are split into blocks, every two
+    blocks meet by themselves, and only pairs that may link leave the task.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    cells = (filed.withColumn("mine", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select("key", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"), "mine", "doc_id", "component", "size", "held")
+             .repartition("key", "x", "y").sortWithinPartitions("key", "x", "y"))
+
+    def compare(mine: np.ndarray, x: int, y: int, docs: np.ndarray, groups: np.ndarray, sizes: np.ndarray, held: np.ndarray) -> Iterator[np.ndarray]:
+        left, right = np.flatnonzero(mine == x), np.flatnonzero(mine == y)
+        for start in range(0, len(left), 64):
+            some = left[start : start + 64]
+            most = np.minimum(held[some][:, None], held[right][None]).sum(axis=2)
+            may = (100 + percent) * most >= percent * (sizes[some][:, None] + sizes[right][None])
+            i, j = np.nonzero(may & (groups[some][:, None] != groups[right][None]))
+            yield np.sort(np.stack([docs[some[i]], docs[right[j]]]), axis=0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def meet(table: pa.Table, edges: np.ndarray) -> pa.RecordBatch:
+            x, y, mine, docs, groups, sizes = (table[c].to_numpy() for c in ("x", "y", "mine", "doc_id", "component", "size"))
+            held = table["held"].combine_chunks().flatten().to_numpy().reshape(-1, SLOTS)
+            found = [np.zeros((2, 0), np.int64)]
+            for s, e in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                found += compare(mine[s:e], x[s], y[s], docs[s:e], groups[s:e], sizes[s:e], held[s:e])
+            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+        rest = None  # rows of the last cell, which may go on in the next batch
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            cell = np.stack([table[c].to_numpy() for c in ("key", "x", "y")])
+            edges = np.concatenate([[0], np.flatnonzero((cell[:, 1:] != cell[:, :-1]).any(axis=0)) + 1])
+            rest = table.slice(edges[-1])
+            yield meet(table.slice(0, edges[-1]), edges)
+        if rest is not None:
+            yield meet(rest, np.array([0, len(rest)]))
+
+    return cells.mapInArrow(run, "a long, b long").distinct()
+
+
 def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame | None:
     """Groups (``doc_id``, ``component``) of the documents in ``signed`` that have a link; None without any.
 
     ``signed`` holds one document of each distinct set.  First each document is compared with
     the closest centre of its keys, then each group with more and more of the centres of other
     groups, until none is left.  Last, under keys that still hold several groups, documents
-    are compared across groups: few of each at first and in the end all.
+    are compared across groups: few of each at first and in the end all whose shared shingles
+    allow for a link.
     """
     near = stored(alike(filed_together(signed), signed), "near-pairs")
     involved = stored(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
@@ -250,7 +312,7 @@ def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFram
                 ["doc_id", "key"])
 
     known = signed.join(involved, "doc_id", "left_semi").select("doc_id", "signature").mapInArrow(keyed, "doc_id long, key long")
-    level = None
+    level = held = None
     while True:
         known = known.select("doc_id", "key").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         # Two documents under a key have been compared.  Of keys with the same documents one is enough.
@@ -262,10 +324,11 @@ def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFram
         if most is None or level == 0:
             return groups
         # A document is on level l with chance 2^-l; a round compares those down to its level.
-        level = max(0, int(most).bit_length() - 3) if level is None else max(0, level - 2)
-        chosen = known.where(_level(F.col("doc_id")) >= level).select("key", "doc_id", "component")
-        left, right = (chosen.select("key", F.col("doc_id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-        pairs = left.join(right, "key").where("a < b and of_a != of_b").select("a", "b").distinct()
+        level = max(0, int(most).bit_length() - 4) if level is None else max(0, level - 4)
+        if held is None:
+            held = stored(shared_shingles(known.select("doc_id", "component").distinct(), sets), "shared-shingles")
+        chosen = known.where(_level(F.col("doc_id")) >= level).withColumn("n", F.col("n") / (1 << level)).join(held, "doc_id")
+        pairs = across_groups(chosen, percent)
         pairs = stored(pairs.join(near.select("a", "b"), ["a", "b"], "left_anti"), "chosen")
         groups = _compared(stored(alike(pairs, signed), "near-pairs"), groups, sets, percent)
 
