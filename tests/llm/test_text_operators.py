@@ -69,6 +69,24 @@ def test_near_duplicate_groups(docs, plain):
     assert kept.columns == docs.columns
 
 
+def test_no_link_across_groups_is_ruled_out(spark, monkeypatch):
+    """Loose copies of one set: every linked pair of two groups is proposed, whatever the blocks."""
+    rng = np.random.default_rng(3)
+    sets = {d: {int(x) if rng.random() > 0.12 else int(rng.integers(1000, 1300)) for x in range(40 + d % 3)} for d in range(60)}
+    groups = {d: d % 7 for d in sets}
+    linked = {(a, b) for a in sets for b in sets
+              if a < b and groups[a] != groups[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    docs = spark.createDataFrame(list(groups.items()), "doc_id long, component long")
+    held = near_duplicates.shared_shingles(docs, spark.createDataFrame(
+        [(d, sorted(s)) for d, s in sets.items()], "doc_id long, shingles array<long>"))
+    filed = docs.join(held, "doc_id").selectExpr("*", "1L as key", "60L as n")
+    every = sum(groups[a] != groups[b] for a in sets for b in sets if a < b)
+    for block in (1024, 7):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        found = {(r.a, r.b) for r in near_duplicates.across_groups(filed, 75).collect()}
+        assert linked and linked <= found and len(found) < every
+
+
 @pytest.mark.parametrize("crowded", [5_000, 1])
 def test_repeated_passages(docs, plain, crowded, monkeypatch):
     monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
