@@ -56,13 +56,12 @@ def conflicting_days(wide: DataFrame, day: str = DAY_COLUMN) -> DataFrame:
 def legacy_deltas(wide: DataFrame, day: str = DAY_COLUMN) -> DataFrame:
     """Wide non-negative differences, one row per day kept, input column names and order.
 
-    Exact repeats count once; a day present with different values is left out.
+    Exact repeats count once; a day present with different values is left out, but a cell
+    of it that is not a whole number fails the job as any other does.
     """
     cols = measure_columns(wide, day)
-    kept = wide.distinct().join(
-        wide.distinct().groupBy(day).count().where(F.col("count") > 1).select(day), day, "left_anti"
-    )
-    long = typed_long(kept, day).withColumn("_table", F.lit(0))
+    cells = typed_long(wide, day).groupBy(day, "code").agg(F.count(F.lit(1)).alias("versions"), F.max("total").alias("total"))
+    long = cells.where(F.col("versions") == 1).drop("versions").withColumn("_table", F.lit(0))
     deltas = cumulative_to_delta(long, ["_table"], day=day, series="code")
     wide_out = deltas.groupBy(day).pivot("code", cols).agg(F.first("delta"))
     return wide_out.select(day, *[F.col(c).cast("bigint").alias(c) for c in cols])

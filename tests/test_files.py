@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+
+from dailydiff.plans import legacy
 from dailydiff.sources import files
 from dailydiff.sources import snapshots as snap
 
@@ -40,3 +43,12 @@ def test_documents_round_trip_with_missing_fields(spark, workdir):
     files.write_documents(docs, f"{workdir}/docs")
     back = files.read_documents(spark, f"{workdir}/docs", "dateFor string, AB bigint, `IS` bigint")
     assert sorted(tuple(r) for r in back.collect()) == [("2021-04-02", 3, None), ("2021-04-04", None, 8)]
+
+
+def test_wide_differences_check_cells_of_left_out_days(spark):
+    rows = [("2021-01-01", "1"), ("2021-01-02", "4"), ("2021-01-02", "5"), ("2021-01-03", "3.0"), ("2021-01-03", "3.0")]
+    wide = spark.createDataFrame(rows, "date_for string, cases_a string")
+    assert sorted((str(r.date_for), r.cases_a) for r in legacy.legacy_deltas(wide).collect()) == [("2021-01-01", 0), ("2021-01-03", 2)]
+    bad = wide.unionByName(spark.createDataFrame([("2021-01-02", "n/a")], wide.schema))
+    with pytest.raises(Exception, match="legacy cell"):
+        legacy.legacy_deltas(bad).collect()
