@@ -10,7 +10,9 @@ rows per feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailydiff.functions.values import week_start
@@ -197,3 +199,31 @@ def heavy_series(deltas: DataFrame, share: float = 0.01) -> DataFrame:
     return growth.where(F.col("growth") >= F.lit(share) * total).select(
         "feed_id", "series_code", F.col("growth").alias("growth_estimate")
     )
+
+
+def settling_curve(valid: DataFrame, ages: Sequence[int]) -> DataFrame:
+    """How complete and final readings are when their day is so many days old.
+
+    ``valid`` holds typed reports (see :func:`dailydiff.sources.reports.valid_reports`).  A report
+    is known at an age when it came before the end (UTC) of the day that many days after its own.
+    Readings without a final total are left out.
+
+    Columns: feed_id, age_days, readings, received (some report known), settled (the latest known
+    report has the final total).
+    """
+    order = F.struct("reported_at", "report_id")
+    received = F.unix_micros("reported_at")
+
+    def end(age: int) -> Column:
+        return (F.unix_date("day").cast("bigint") + age + 1) * 86_400_000_000
+
+    readings = valid.groupBy("feed_id", "series_code", "day").agg(
+        F.max_by("total", order).alias("final"), F.min(received).alias("first"),
+        *[F.max_by("total", F.when(received < end(age), order)).alias(f"at_{age}") for age in ages],
+    ).where(F.col("final").isNotNull())
+    per_feed = readings.groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[F.struct(F.lit(age).alias("age_days"), F.count_if(F.col("first") < end(age)).alias("received"),
+                   F.count_if(F.col(f"at_{age}") == F.col("final")).alias("settled")).alias(f"at_{age}") for age in ages])
+    return per_feed.select("feed_id", "readings", F.explode(F.array(*[f"at_{age}" for age in ages])).alias("at")).select(
+        "feed_id", "at.age_days", "readings", "at.received", "at.settled")

@@ -240,12 +240,16 @@ def _working_store(spark: SparkSession, t: Tables, name: str) -> tuple[TargetSto
     return TargetStore(spark, f"{work}/store").seed(t.doc_store, t.warehouse_rows, t.load_runs), work
 
 
-def _load(spark: SparkSession, t: Tables, store: TargetStore, work: str, batch: DataFrame) -> DataFrame:
-    """Write a batch (feed_id, day, series_code, delta) into its feeds' targets and return it."""
+def _load(spark: SparkSession, t: Tables, store: TargetStore, work: str, batch: DataFrame,
+          feeds: DataFrame | None = None) -> DataFrame:
+    """Write a batch (feed_id, day, series_code, delta) into its feeds' targets and return it.
+
+    ``feeds`` replaces the feed settings where a load has modes of its own.
+    """
     batch = materialize(batch, f"{work}/batch")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     last = store.warehouse().agg(F.max("copy_batch")).first()[0] or 0
-    write_batch(store, t.feeds, t.series_map, batch.select("feed_id", "day", "series_code", "delta"), now, last + 1)
+    write_batch(store, t.feeds if feeds is None else feeds, t.series_map, batch.select("feed_id", "day", "series_code", "delta"), now, last + 1)
     return batch
 
 
@@ -282,6 +286,28 @@ def load_reports(spark: SparkSession, folder: str, store: TargetStore | None = N
     return _load(spark, t, copy, work, rp.rows_batch(t))
 
 
+def load_landed_files(spark: SparkSession, folder: str, files: DataFrame, store: TargetStore | None = None) -> DataFrame:
+    """Load every json feed from all its raw ``files`` in one run; the loaded cells.
+
+    ``files`` has snapshot_id, feed_id, arrived_at and body.  A day's payload comes from the newest
+    usable file that has it, so files may each hold a part of the history.  Documents are
+    upserted, warehouse rows appended.
+    """
+    t = Tables(spark, folder)
+    copy, work = _working_store(spark, t, "landed_files") if store is None else (store, scratch_path(spark, "batch"))
+    feeds = feed_src.json_feeds(t.feeds)
+    files = files.join(feeds.select("feed_id"), "feed_id", "left_semi")
+    v = materialize(snap.with_verdict(snap.tokenize_snapshots(files, feeds)), f"{work}/verdict")
+    copy.quarantine("snapshots", snap.quarantine_bad_snapshots(v).join(files.select("snapshot_id", "body"), "snapshot_id"), "snapshot_id")
+
+    newest = snap.snapshot_days(v).where(F.col("payload_kind") == "object").groupBy("feed_id", "day").agg(
+        F.max_by("snapshot_id", F.struct("arrived_at", "snapshot_id")).alias("snapshot_id"))
+    readings = snap.flatten_snapshot_payloads(v).join(newest, ["feed_id", "day", "snapshot_id"], "left_semi")
+    marks = tg.feed_high_water_marks(feeds, copy.docs(), copy.warehouse())
+    modes = feeds.withColumn("load_mode", F.when(F.col("target_kind") == "documents", "upsert").otherwise("append"))
+    return _load(spark, t, copy, work, batch_deltas(readings, marks).drop("anchor_missing"), modes)
+
+
 def rebuild_all_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrite every feed's target with its rebuilt history; the rebuilt rows."""
     t = Tables(spark, folder)

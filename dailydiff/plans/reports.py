@@ -186,6 +186,11 @@ def late_report_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def report_settling_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and age in days: how many readings had been received, and how many had their final total."""
+    return analytics.settling_curve(rep.valid_reports(Tables(spark, folder).count_reports), [1, 2, 3, 7, 14, 30, 60, 90])
+
+
 def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Reported codes without a usable column name in the mapping."""
     t = Tables(spark, folder)

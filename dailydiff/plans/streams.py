@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dailydiff.operators.sinks import TargetStore
 from dailydiff.plans.tables import Tables
 from dailydiff.session import scratch_path
-from dailydiff.streaming.reports import late_drop_counts, stream_report_deltas
+from dailydiff.streaming.reports import late_drop_counts, stream_report_counts, stream_report_deltas
 from dailydiff.streaming.snapshots import stream_snapshot_loads
 
 
@@ -36,6 +36,12 @@ def stream_report_counts_watermarked(spark: SparkSession, folder: str) -> DataFr
     return late_drop_counts(Tables(spark, folder).count_reports, 3)
 
 
+def stream_report_counts_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Count reports per feed and day as they stream in, week by week, without those over three days behind."""
+    return stream_report_counts(
+        spark, *table_source(spark, folder, "count_reports"), scratch_path(spark, "report_counts"), ALL_FILES)
+
+
 def snapshot_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Load snapshot files as they arrive into a working copy of the targets; every loaded cell."""
     t = Tables(spark, folder)

@@ -203,3 +203,63 @@ def late_drop_counts(reports: DataFrame, lateness: int = 3) -> DataFrame:
     return ordered.groupBy("feed_id", F.col("d").alias("report_date")).agg(
         F.count_if(~dropped).alias("kept"), F.count_if(dropped).alias("dropped")
     ).where(F.col("kept") > 0)
+
+
+WEEKLY_DDL = "feed_id bigint, report_date date, reports bigint, week int"
+
+
+def count_received_weeks(spark: SparkSession, batch: DataFrame, batch_id: int, received: str, counts: str) -> None:
+    """Bring the counts of every week of receipt that ``batch`` has reports from up to date.
+
+    A redelivered report has the same receipt time, so only reports of these weeks are read again
+    to count each once.  A replayed batch rewrites its own rows.
+    """
+    monday = F.floor((F.floor(F.unix_micros("reported_at") / 86_400_000_000) + 3) / 7).cast("int")
+    rows = rep.with_report_checks(batch).where(F.col("date_ok") & F.col("reported_at").isNotNull()).select(
+        "report_id", "feed_id", F.col("report_date").try_cast("date").alias("report_date"), monday.alias("week"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("week").parquet(f"{received}/batch_id={batch_id}")
+    schema = "report_id bigint, feed_id bigint, report_date date, batch_id bigint, week int"
+    known = spark.read.schema(schema).parquet(received)
+    weeks = known.where(F.col("batch_id") == batch_id).select("week").distinct()
+    (
+        known.join(F.broadcast(weeks), "week", "left_semi").dropDuplicates(["report_id"])
+        .groupBy("feed_id", "report_date", "week").agg(F.count(F.lit(1)).alias("reports"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week").parquet(counts)
+    )
+
+
+def counts_in_time(weekly: DataFrame, lateness: int = 3) -> DataFrame:
+    """Reports per feed and reported day without those that came too late.
+
+    ``weekly`` has feed_id, report_date, week (of receipt) and reports.  A report is late when its
+    day is more than ``lateness`` days before the greatest day reported in earlier weeks; its
+    own week never makes it late.
+    """
+    before = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)  # one row per week
+    earlier = weekly.groupBy("week").agg(F.max("report_date").alias("latest")).select(
+        "week", F.max("latest").over(before).alias("earlier"))
+    in_time = F.col("earlier").isNull() | (F.col("report_date") >= F.date_sub("earlier", lateness))
+    return weekly.join(F.broadcast(earlier), "week").where(in_time).groupBy("feed_id", "report_date").agg(
+        F.sum("reports").alias("reports"))
+
+
+def stream_report_counts(spark: SparkSession, source_dir: str, file_glob: str, work: str,
+                         max_files_per_trigger: int = 1) -> DataFrame:
+    """Count reports per feed and reported day as files arrive (see :func:`counts_in_time`).
+
+    Reports are taken week by week of receipt, however the files cut them.  Calling again with
+    the same ``work`` resumes after the last committed batch.
+    """
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+    counts = f"{work}/counts"
+    spark.createDataFrame([], WEEKLY_DDL).write.mode("append").partitionBy("week").parquet(counts)
+    stream = (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", file_glob)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(source_dir)
+    )
+    stream.writeStream.foreachBatch(
+        lambda batch, batch_id: count_received_weeks(spark, batch, batch_id, f"{work}/received", counts)
+    ).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return counts_in_time(spark.read.schema(WEEKLY_DDL).parquet(counts))
