@@ -26,7 +26,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from dailydiff.session import is_written
+from dailydiff.session import is_written, materialize_small
 
 DOC_SCHEMA = StructType(
     [
@@ -217,7 +217,7 @@ class TargetStore:
             m = F.broadcast(marks.select("feed_id", "mark"))
             stale = current.join(m, "feed_id").where(day > F.col("mark")).select("feed_id", "month")
             touched = touched.unionByName(stale)
-        touched = touched.distinct()
+        touched = materialize_small(touched.distinct())
         old = current.join(F.broadcast(touched), ["feed_id", "month"], "left_semi")
         if marks is not None:
             old = old.join(F.broadcast(marks.select("feed_id", "mark")), "feed_id", "left").where(
@@ -226,9 +226,17 @@ class TargetStore:
         old = old.join(new.select("feed_id", "date_for").distinct(), ["feed_id", "date_for"], "left_anti")
         staging = self._staging()
         old.unionByName(new).write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.schema(full).parquet(staging)
+        emptied = touched.join(staged.select("feed_id", "month").distinct(), ["feed_id", "month"], "left_anti")
+        if not emptied.isEmpty():
+            # Spark replaces a partition only by rows, so one left without any needs a full rewrite.
+            everything = self._staging()
+            rest = current.join(F.broadcast(touched), ["feed_id", "month"], "left_anti")
+            rest.unionByName(staged).write.parquet(everything)
+            self._write(self.spark.read.schema(full).parquet(everything), path, "overwrite_all")
+            return
         (
-            self.spark.read.schema(full).parquet(staging)
-            .hint("rebalance", "feed_id", "month")
+            staged.hint("rebalance", "feed_id", "month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("feed_id", "month")
