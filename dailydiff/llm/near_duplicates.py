@@ -287,8 +287,10 @@ def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFram
     are compared across groups: few of each at first and in the end all whose shared shingles
     allow for a link.
     """
-    near = stored(alike(filed_together(signed), signed), "near-pairs")
-    involved = stored(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
+    filed = stored(filed_together(signed), "filed-pairs")
+    near = stored(alike(filed, signed), "near-pairs")
+    # A document unlike the centres of its keys may still be like others there, so all that share a key stay.
+    involved = stored(filed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -301,8 +303,6 @@ def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFram
     sets = stored(texts.mapInArrow(run, "doc_id long, shingles array<long>"), "near-sets")
 
     groups = _compared(near, None, sets, percent)
-    if groups is None:
-        return None
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -314,8 +314,11 @@ def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFram
     known = signed.join(involved, "doc_id", "left_semi").select("doc_id", "signature").mapInArrow(keyed, "doc_id long, key long")
     level = held = None
     while True:
-        known = known.select("doc_id", "key").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        # Two documents under a key have been compared.  Of keys with the same documents one is enough.
+        known = known.select("doc_id", "key")
+        known = (known.withColumn("component", F.col("doc_id")) if groups is None else
+                 known.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+        # All documents of a key are here, so if it has two, one was the centre and they have been compared.
+        # Of keys with the same documents one is enough.
         mixed = (known.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"),
                                           F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("who"))
                  .where("x < y and n > 2").groupBy("who", "n").agg(F.min("key").alias("key")))

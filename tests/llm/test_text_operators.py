@@ -87,6 +87,30 @@ def test_no_link_across_groups_is_ruled_out(spark, monkeypatch):
         assert linked and linked <= found and len(found) < every
 
 
+@pytest.mark.parametrize("partners", [False, True])
+def test_documents_link_though_each_shared_key_has_a_centre_unlike_both(spark, partners):
+    rng = np.random.default_rng(8)
+    fresh = lambda: rng.integers(0, 1 << 16, (near_duplicates.CHUNKS, near_duplicates.PLACES), np.uint16)
+    words = lambda name: [f"{name}{i}" for i in range(60)]
+    left, right = fresh(), fresh()
+    right[:-1] = left[:-1]
+    rows = [(100, words("w"), left), (101, words("w")[:-4], right)]
+    for chunk in range(near_duplicates.CHUNKS - 1):  # one centre for each chunk that the two share
+        centre = fresh()
+        centre[chunk] = left[chunk]
+        rows.append((chunk, words(f"c{chunk}x"), centre))
+    if partners:  # each of the two is also close to a document that shares no other key
+        for doc, text, of in ((102, words("w") + ["y"], left), (103, words("w")[:-4] + ["z"], right)):
+            partner = of.copy()
+            partner[:-1, :2] = fresh()[:-1, :2]
+            rows.append((doc, text, partner))
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t, _ in rows], "doc_id long, text string")
+    signed = spark.createDataFrame([(d, bytearray(s.tobytes())) for d, _, s in rows], "doc_id long, signature binary").coalesce(1)
+    groups = near_duplicates.link_documents(docs, signed, 75)
+    found = {} if groups is None else {r.doc_id: r.component for r in groups.collect()}
+    assert {d: found.get(d, d) for d, _, _ in rows} == {d: min(d, 100) for d, _, _ in rows}
+
+
 @pytest.mark.parametrize("crowded", [5_000, 1])
 def test_repeated_passages(docs, plain, crowded, monkeypatch):
     monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
