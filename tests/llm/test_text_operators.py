@@ -211,6 +211,19 @@ def test_licences(spark):
     assert (got[4].labels, got[4].score, got[6].labels, got[6].score) == ("gpl-3", 1.0, "", 0.0)
 
 
+def test_notices_wrapped_over_lines(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files",
+        "gpl-3": "// it under the terms of the GNU General Public License as published by\n// the Free Software Foundation, either",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"}
+    # Words before the notice move it over all places at which a run may start.
+    rows = [(i, label, "word " * i + "\n" + notices[label] + "\nword" * 50) for i in range(20) for label in notices]
+    docs = spark.createDataFrame([(n, text) for n, (_, _, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs).collect()}
+    assert got == {n: (label, 1.0) for n, (_, label, _) in enumerate(rows)}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Invented personal values; the card numbers are the issuers' public test numbers.
     rows = [(0, "Ann.1@x.example and ann.1@x.example, 4111 1111 1111 1111 or 4111111111111111"), (1, "ip 10.20.30.40 on 2021-03-01"),
