@@ -17,7 +17,12 @@ from dailydiff.session import load_table
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 SECRET = r"""(?<![A-Za-z])(?i:token|secret|password|passwd|api[_-]?key)\s*+[=:]\s*+"[^"\s]{8,}+\""""
-PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]\d{2,4}){2,5}(?!\d)"
+#: Country codes are told apart by their first digits, so a number without separators is read the same way.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+#: With area code in brackets; international, 7 to 15 digits in any groups; national, ten digits in three groups.
+PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)"
+         r"|(?:(?<![\d+])|(?=\+\d{1,3}[ .-]))\+[1-9](?:(?:[ .-]|[ .-]?\(|\)[ .-]?)?\d){6,14}(?!\d)"
+         r"|(?<![\d+])(?<!\d[.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)")
 IPV4 = rf"(?<![\d.]){_BYTE}(?:\.{_BYTE}){{3}}(?!\d|\.\d)"
 DATE = r"(?<![\d-])(?:18|19|20|21)\d\d-\d\d-\d\d(?![\d-])"
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
@@ -132,7 +137,8 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with the personal values in ``column`` replaced; all other columns stay.
 
     Replaced are e-mail addresses (the part before the @, in lower case), phone numbers
-    (all but the country code), IPv4 addresses, payment cards with an issuer's number range
+    (all but the country code; international ones of 7 to 15 digits with or without separators,
+    national ones of ten digits in three groups, with or without brackets), IPv4 addresses, payment cards with an issuer's number range
     and a right check digit, US social security numbers, ISO dates from 1800 to 2199 that
     exist, and quoted secrets behind a name such as ``token =``.  Other text stays as it is,
     also digits that fail their check.  Null and empty texts stay; repeated rows get equal
@@ -140,13 +146,14 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """
     local = lambda m: F.substring_index(m, "@", 1)
     quoted = lambda m: F.substring_index(F.substring_index(m, '"', 2), '"', -1)
-    number = lambda m: F.regexp_extract(m, r"^(?:\+\d{1,3})?(.*)$", 1)
+    country = lambda m: F.regexp_extract(m, rf"^(?:{COUNTRY}|1(?=[ .-]))?", 0)
+    number = lambda m: F.substr(m, F.length(country(m)) + 1)
     steps = [
         (SECRET, lambda m: F.concat(F.substring_index(m, '"', 1), F.lit('"'),
                                     permute_characters(quoted(m), key, _DIGITS, _LETTERS, _LETTERS.upper()), F.lit('"'))),
         (EMAIL, lambda m: F.concat(permute_characters(F.lower(local(m)), key, _LETTERS, _DIGITS),
                                    F.lit("@"), F.substring_index(m, "@", -1))),
-        (PHONE, lambda m: F.concat(F.regexp_extract(m, r"^(?:\+\d{1,3})?", 0), number_pseudonym(number(m), key))),
+        (PHONE, lambda m: F.concat(country(m), number_pseudonym(number(m), key))),
         (IPV4, lambda m: address_pseudonym(m, key)),
         (CARD, lambda m: F.when(is_card(m), card_pseudonym(m, key))),
         (SOCIAL, lambda m: number_pseudonym(m, key)),

@@ -224,6 +224,21 @@ def test_notices_wrapped_over_lines(spark):
     assert got == {n: (label, 1.0) for n, (_, label, _) in enumerate(rows)}
 
 
+def test_every_form_of_phone_number_is_replaced(spark):
+    # Invented phone numbers; the first eight are one number.
+    forms = ["+1 (743) 555-3824", "743-555-3824", "743.555.3824", "743 555 3824", "+17435553824", "+1 743 555 3824", "1-743-555-3824",
+             "(743) 555-3824", "+49 30 1234567", "+49301234567", "+44 (0)20 7946 0958", "+358 9 1234567", "5+49 30 123 4567"]
+    kept = ["+123456", "+1234567890123456", "743-555-382", "743-555-38245", "10.743.555.3824", "2021-02-30"]
+    rows = [(i, f"call {text}, or write") for i, text in enumerate(forms + kept)]
+    got = dict(pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect())
+    shape = lambda text: re.sub(r"\d", "0", text)
+    for i, text in rows[: len(forms)]:
+        assert got[i] != text and shape(got[i]) == shape(text), text
+    assert [got[i] for i, _ in rows[len(forms) :]] == [text for _, text in rows[len(forms) :]]
+    assert len({re.sub(r"\D", "", got[i])[-10:] for i in range(8)}) == 1
+    assert re.sub(r"\D", "", got[8]) == re.sub(r"\D", "", got[9])
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Invented personal values; the card numbers are the issuers' public test numbers.
     rows = [(0, "Ann.1@x.example and ann.1@x.example, 4111 1111 1111 1111 or 4111111111111111"), (1, "ip 10.20.30.40 on 2021-03-01"),
