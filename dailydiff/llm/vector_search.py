@@ -24,6 +24,7 @@ TRAINING_ROWS = 20_000  #: the codebooks are fitted on at most this many vectors
 #: Share of all vectors that a query reranks at least.  Unclustered vectors need this much for a recall of 0.9.
 SHARE = 0.7
 BLOCK_ROWS = 10_000  #: larger cells are split into blocks of about this size
+QUERY_ROWS = 10_000  #: about as many queries meet a block at once
 
 
 def usable(vector: Column) -> Column:
@@ -115,7 +116,9 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, centroids: int = CE
     kind = vectors.schema["embedding"].dataType.simpleString()
     index = stored(rows.mapInPandas(assign, f"vec_id long, vector {kind}, cell int"), "vector-cells")
     # One row per cell, at most the product of the codebook sizes.
-    held = {r["cell"]: r["count"] for r in index.groupBy("cell").count().collect()}
+    cells = index.groupBy("cell").agg(F.count("*").alias("n"), F.count_if(queries).alias("asked")).collect()
+    held = {r["cell"]: r["n"] for r in cells}
+    parts = max(1, -(-sum(r["asked"] for r in cells) // QUERY_ROWS))
     wanted = max(share * sum(held.values()), k + 1)
     blocks = {cell: -(-n // BLOCK_ROWS) for cell, n in held.items()}
 
@@ -134,16 +137,19 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, centroids: int = CE
             yield pd.DataFrame(out, columns=["query_id", "vector", "cell", "block"])
 
     asked = index.where(queries).select("vec_id", "vector").mapInPandas(
-        walk, f"query_id long, vector {kind}, cell int, block int")
+        walk, f"query_id long, vector {kind}, cell int, block int").withColumn(
+        "part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
     per_cell = F.element_at(F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair]), F.col("cell"))
-    dealt = index.withColumn("block", F.pmod(F.xxhash64("vec_id"), per_cell).cast("int"))
+    # Each block is there once for every part of the queries, so neither side of a group grows with the table.
+    dealt = index.withColumn("block", F.pmod(F.xxhash64("vec_id"), per_cell).cast("int")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def best(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(rows):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
         return rerank(queries.drop_duplicates("query_id"), rows, k)
 
-    found = asked.groupBy("cell", "block").cogroup(dealt.groupBy("cell", "block")).applyInPandas(
+    found = asked.groupBy("cell", "block", "part").cogroup(dealt.groupBy("cell", "block", "part")).applyInPandas(
         best, "query_id long, vec_id long, score double")
     nearest_first = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id")))
     # At most k rows from each block of the index.

@@ -72,3 +72,20 @@ def test_vector_search(spark):
     part = vector_search.search(table, queries).toPandas().groupby("query_id")["vec_id"].agg(set)
     assert np.mean([len(part[q] & set(best(q))) / 20 for q in range(0, 600, 20)]) >= 0.9
     assert vector_search.search(table.limit(0), queries).count() == 0
+
+
+def test_vector_search_compares_few_queries_and_rows_at_once(spark, monkeypatch):
+    vectors = np.random.default_rng(6).normal(size=(600, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    search = lambda: vector_search.search(table, F.col("vec_id") >= 0, k=5, centroids=1, share=1.0).orderBy("query_id", "rank").collect()
+    want, rerank = search(), vector_search.rerank
+
+    def checked(queries, rows, k):
+        assert len(queries) <= 200 and len(rows) <= 200, (len(queries), len(rows))
+        return rerank(queries, rows, k)
+
+    monkeypatch.setattr(vector_search, "rerank", checked)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 100, raising=False)
+    got = search()
+    assert len(got) == 3000 and [r[:3] for r in got] == [r[:3] for r in want]
