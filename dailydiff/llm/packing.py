@@ -59,13 +59,18 @@ class _WordIds(dict):
         return out
 
 
+def byte_level_tokens(vocabulary: str) -> dict[bytes, int]:
+    """The bytes and the id of each token of a byte-level ``tokenizers`` file, special ones left out."""
+    model, byte_of = json.loads(vocabulary), _byte_of()
+    special = {t["content"] for t in model.get("added_tokens", []) if t.get("special")}
+    return {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+
+
 def load_tokenizer(vocabulary: str) -> _WordIds:
     """An encoder for a byte-level BPE vocabulary, given as the JSON text of a ``tokenizers`` file."""
     import tiktoken
 
-    model, byte_of = json.loads(vocabulary), _byte_of()
-    special = {t["content"] for t in model.get("added_tokens", []) if t.get("special")}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+    ranks = byte_level_tokens(vocabulary)
     encoding = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return _WordIds(encoding, "<u2" if max(ranks.values()) < 1 << 16 else "<u4")
 
