@@ -4,7 +4,8 @@ Every ten words in a row of a benchmark item are a window.  A set-similarity joi
 windows that a document holds whole: the three-word shingles of each window are ordered by how
 rare they are in the documents, and since all of them must be there, the rarest one alone is
 looked up.  Its place in the window gives the only place where the window can stand; those that
-would begin before the text or end after it fall out, and the others are compared word by word.
+would begin before the text or end after it fall out, and for the others the shingles that hold
+the rest of the window must stand at their places too.
 """
 
 from __future__ import annotations
@@ -33,15 +34,18 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lower, _BREAKS), "")
 
 
-def shingles(words: Column, size: int) -> Column:
-    """A 64-bit hash of each ``size`` words in a row."""
-    return F.transform(F.sequence(F.lit(1), F.size(words) - size + 1),
-                       lambda at: F.xxhash64(F.lit(size), *[F.element_at(words, (at + i).cast("int")) for i in range(size)]))
-
-
 def _placed(table: DataFrame, size: int) -> DataFrame:
-    """One row per shingle of each row's ``words``: ``shingle`` and its place ``at``, all other columns kept."""
-    return table.where(F.size("words") >= size).select("*", F.posexplode(shingles(F.col("words"), size)).alias("at", "shingle"))
+    """One row per ``size`` words in a row of each row's ``words``: their hash ``shingle`` and place ``at``.
+
+    All other columns are kept, with the number of words as ``n_words``.  The words themselves are
+    not: they would be copied into every row.
+    """
+    keys = [c for c in table.columns if c != "words"]
+    n = F.size("words")
+    runs = F.arrays_zip(*[F.slice("words", i + 1, n).alias(f"w{i}") for i in range(size)])
+    each = table.withColumn("n_words", n).where(n >= size).select(*keys, "n_words", F.posexplode(runs).alias("at", "run"))
+    return each.where(F.col("at") + size <= F.col("n_words")).select(
+        *keys, "n_words", "at", F.xxhash64(F.lit(size), *[F.col("run")[f"w{i}"] for i in range(size)]).alias("shingle"))
 
 
 def _in_blocks(table: DataFrame) -> Iterator[DataFrame]:
@@ -70,18 +74,22 @@ def find_windows(texts: DataFrame, windows: DataFrame, size: int) -> DataFrame:
     keys = [c for c in texts.columns if c != "words"]
     wanted = stored(_placed(windows, size), "window-shingles")
     known = stored(wanted.select("shingle").distinct(), "known-shingles")
-    counts = _union([_placed(texts.select("words"), size).select("shingle").join(block, "shingle").groupBy("shingle").count()
-                     for block in _in_blocks(known)])
-    rarest = F.min_by(F.struct("shingle", "at", "words"), F.struct(F.coalesce("count", F.lit(0)), "shingle", "at"))
+    # One scan finds all that the benchmark shares with the texts; the rest works on these few rows.
+    shared = stored(_union([_placed(texts, size).join(block, "shingle") for block in _in_blocks(known)]), "shared-shingles")
+    counts = shared.groupBy("shingle").count()
+    rarest = F.min_by(F.struct("shingle", "at", "n_words"), F.struct(F.coalesce("count", F.lit(0)), "shingle", "at"))
     prefixes = stored(wanted.join(counts, "shingle", "left").groupBy("window_id").agg(rarest.alias("rarest")).select(
-        "window_id", "rarest.shingle", F.col("rarest.at").alias("before"), F.col("rarest.words").alias("wanted")), "window-prefixes")
-    start, length = F.col("at") - F.col("before"), F.size("wanted")
-    return _union([
-        _placed(texts, size).join(block, "shingle")
-        .where((start >= 0) & (start + length <= F.size("words")))  # positional and length filter
-        .where(F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("wanted"))
-        .select(*keys, "window_id", start.alias("start"), length.alias("length"))
-        for block in _in_blocks(prefixes)])
+        "window_id", "rarest.shingle", F.col("rarest.at").alias("before"), F.col("rarest.n_words").alias("length")), "window-prefixes")
+    start = F.col("at") - F.col("before")
+    possible = _union([
+        shared.join(block, "shingle").where((start >= 0) & (start + F.col("length") <= F.col("n_words")))  # positional and length filter
+        .select(*keys, "window_id", start.alias("start"), "length") for block in _in_blocks(prefixes)]).distinct()
+    # These shingles hold every word of a window; all must stand at their place.
+    needed = stored(wanted.where((F.col("at") % size == 0) | (F.col("at") == F.col("n_words") - size)).select("window_id", "shingle", F.col("at").alias("after")), "window-parts")
+    parts = _union([possible.join(block, "window_id").withColumn("at", F.col("start") + F.col("after")) for block in _in_blocks(needed)])
+    held = parts.join(shared.select(*keys, "at", "shingle"), [*keys, "at", "shingle"], "left_semi")
+    return (held.groupBy(*keys, "window_id", "start", "length").count()
+            .where(F.col("count") == F.ceil(F.col("length") / size)).drop("count"))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW, shingle: int = SHINGLE) -> DataFrame:

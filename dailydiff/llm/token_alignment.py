@@ -13,6 +13,7 @@ edge of a piece is stitched by counting the common ends of the pieces before.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -27,7 +28,6 @@ from dailydiff.session import load_table
 
 PIECE = 1 << 14  #: ends of both lists in one piece of a merge
 SLICE = 1 << 20  #: bytes of text that are aligned at once
-CACHED_WORDS = 300_000
 #: Groups with more links than this are linked by distinct ids.
 CROWDED = 1 << 12
 #: Id pairs are sent to all tasks, at most this many at a time.
@@ -64,60 +64,44 @@ def align(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarray,
     return of_a, of_b, done
 
 
-class _Vocabularies(dict):
-    """Token ids of both sides, as bytes, of a word with the space before it; filled when first asked for.
-
-    None where a word cannot be encoded by itself.
-    """
+class _Vocabularies:
+    """Encoders of both sides, and the length in bytes of each of their tokens."""
 
     def __init__(self, first: str, second: bytes):
         import sentencepiece
 
-        super().__init__()
-        self.first, self.second = load_tokenizer(first), sentencepiece.SentencePieceProcessor(model_proto=second)
+        self.first, self.second = load_tokenizer(first).encoding, sentencepiece.SentencePieceProcessor(model_proto=second)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.size_b = np.array([len(p) for p in self.bytes_b], np.int64)
         tokens = byte_level_tokens(first)
         self.size_a = np.zeros(max(tokens.values()) + 1, np.int64)
         self.size_a[list(tokens.values())] = [len(t) for t in tokens]
-        self.size_b = np.array([len(p) for p in self.bytes_b], np.int64)
-        # Words can be encoded one by one if no piece goes on after a space behind other characters.
-        self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
-
-    def both(self, text: str) -> tuple[bytes, bytes] | None:
-        """Ids of `` text`` by the first and of ``text`` by the second; None if the second changes the text."""
-        ids = self.second.encode(text)
-        if b"".join([self.bytes_b[i] for i in ids]) != b" " + text.encode():
-            return None
-        first = np.frombuffer(self.first.ids(" " + text), self.first.dtype).astype("<u4").tobytes()
-        return first, np.array(ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        plain = self.by_word and word and not word[0].isspace() and not word[-1].isspace()
-        out = self[word] = self.both(word) if plain else None
-        return out
-
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        if not text:
-            return b"", b""
-        words = [self[word] for word in text.split(" ")]
-        if None in words:
-            return self.both(text) or (b"", b"")
-        return b"".join([w[0] for w in words]), b"".join([w[1] for w in words])
+
+    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
+        """The ids of each text behind a space, on both sides; none for texts that the second vocabulary changes."""
+        of_b = self.second.encode([text or "" for text in texts], num_threads=1)
+        of_a = []
+        for at, (text, ids) in enumerate(zip(texts, of_b)):
+            if text and b"".join([self.bytes_b[i] for i in ids]) == b" " + text.encode():
+                of_a.append(self.first.encode_ordinary(" " + text))
+            else:
+                of_a.append([])
+                of_b[at] = []
+        return of_a, of_b
 
 
 def _digits(ids: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The decimal text of ``ids``, each followed by its mark, and the length of each."""
-    width = len(str(int(ids.max(initial=0))))
-    out = np.zeros((len(ids), width + 1), np.uint8)
-    rest = ids.copy()
+    rest = np.arange(int(ids.max(initial=0)) + 1)
+    width = len(str(len(rest) - 1))
+    table = np.zeros((len(rest), width + 1), np.uint8)
     for place in range(width - 1, -1, -1):
-        out[:, place] = np.where((rest > 0) | (place == width - 1), rest % 10 + 48, 0)
+        table[:, place] = np.where((rest > 0) | (place == width - 1), rest % 10 + 48, 0)
         rest //= 10
+    out = table[ids]
     out[:, width] = marks
-    return out[out > 0], (out > 0).sum(axis=1)
+    return out[out > 0], (table > 0).sum(axis=1)[ids] + 1
 
 
 def group_texts(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray, groups: int, first: np.ndarray) -> list[bytes]:
@@ -173,8 +157,8 @@ def align_texts(docs: DataFrame, first: str, second: bytes) -> DataFrame:
         if len(words.size_a) * base > 1 << 32:
             raise ValueError("the two vocabularies have too many pairs of ids")
         for batch in slices(batches, "text", SLICE):
-            sides = list(zip(*[words.encode(text) for text in batch["text"].to_pylist()]))
-            (a, n_a), (b, n_b) = ((np.frombuffer(b"".join(s), "<u4").astype(np.int64), np.array([len(x) // 4 for x in s])) for s in sides)
+            sides = words.encode(batch["text"].to_pylist())
+            (a, n_a), (b, n_b) = ((np.fromiter(itertools.chain.from_iterable(s), np.int64), np.array([len(x) for x in s])) for s in sides)
             ends_a, ends_b = np.cumsum(words.size_a[a]), np.cumsum(words.size_b[b])
             of_a, of_b, groups = align(ends_a, ends_b)
             # Each text ends a group, so none holds tokens of two.
