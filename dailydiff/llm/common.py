@@ -13,7 +13,7 @@ from dailydiff.session import scratch_path
 
 # Texts are hashed in slices of about this many bytes, so temporary arrays stay small.
 # A longer text is one slice of its own; texts are never cut.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

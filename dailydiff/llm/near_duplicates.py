@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailydiff.llm.common import LOWER, PrefixHash, Words, mix, slices, split_words, stored, text_buffers, windows
@@ -29,8 +29,8 @@ HASHES = CHUNKS * PLACES
 #: Pairs whose signatures differ in more places are not compared: at an overlap of three
 #: quarters 24 places differ on average, with a standard deviation of 4.2.
 MOST_DIFFERENT = 45
-SLOTS = 32  #: parts in which shared shingles are counted
-BLOCK = 1024  #: documents of one key that are compared in one piece
+PART_DOCUMENTS = 20_000  #: chunk keys of about this many documents are filed in one piece
+BLOCK = 1 << 18  #: shingles on either side of a comparison in one task
 _rng = np.random.default_rng(11)
 _FACTORS = (_rng.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _SHIFTS = _rng.integers(0, 1 << 32, HASHES, np.uint32)[:, None]
@@ -105,7 +105,7 @@ def filed_together(signed: DataFrame) -> DataFrame:
     Each batch keeps one document per key and sends only those on, so a key that very many
     documents share stays small.  Keys travel packed, one value per batch and partition.
     """
-    parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions")), signed.count() // PART_DOCUMENTS)
 
     def pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         both = np.unique(np.stack([a, b]), axis=1) if len(a) else np.zeros((2, 0), np.int64)
@@ -219,63 +219,72 @@ def _compared(waiting: DataFrame, groups: DataFrame | None, sets: DataFrame, per
         waiting, take = waiting.where(F.col("turn") > take).drop("turn"), take * 16
 
 
-def shared_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many shingles of each document (``doc_id``, ``component``) other groups have too.
+def meeting_places(known: DataFrame) -> DataFrame:
+    """Where documents with a common key meet: ``label``, ``doc_id``, ``component``, once each.
 
-    ``held`` counts them in ``SLOTS`` parts, by hash.  Two documents of different groups have at
-    most the smaller count of each part in common, which rules out most pairs of loose copies.
-    Documents that share nothing are left out.
+    ``known`` has ``key``, ``doc_id`` and ``component``.  Keys of the same documents lead to the same
+    place: each takes the least group that its documents know of through any of their keys.
     """
-    each = sets.join(docs, "doc_id").select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("shingle")
-    slot = F.pmod("shingle", F.lit(SLOTS))
-    return each.join(shared, "shingle").groupBy("doc_id", "size").agg(
-        F.array(*[F.count_if(slot == i).cast("int") for i in range(SLOTS)]).alias("held"))
+    of_key = known.groupBy("key").agg(F.min("component").alias("least"))
+    of_doc = known.join(of_key, "key").groupBy("doc_id").agg(F.min("least").alias("least"))
+    label = known.join(of_doc, "doc_id").groupBy("key").agg(F.min("least").alias("label"))
+    return known.join(label, "key").select("label", "doc_id", "component").distinct()
 
 
-def across_groups(filed: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` of different groups under one key whose shared shingles allow for a link.
+def _compare(table: pa.Table, percent: int) -> pa.Table:
+    """Links between the groups that meet here, each group joined but once.
 
-    ``filed`` has ``key``, ``n`` (about how many documents the key has), ``doc_id``,
-    ``component``, ``size`` and ``held``.  The documents of a key are split into blocks, every two
-    blocks meet by themselves, and only pairs that may link leave the task.
+    Every document of the ``asking`` ones is compared on its full set with all others.
     """
-    blocks = F.ceil(F.col("n") / BLOCK)
-    cells = (filed.withColumn("mine", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .select("key", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"), "mine", "doc_id", "component", "size", "held")
-             .repartition("key", "x", "y").sortWithinPartitions("key", "x", "y"))
-
-    def compare(mine: np.ndarray, x: int, y: int, docs: np.ndarray, groups: np.ndarray, sizes: np.ndarray, held: np.ndarray) -> Iterator[np.ndarray]:
-        left, right = np.flatnonzero(mine == x), np.flatnonzero(mine == y)
-        for start in range(0, len(left), 64):
-            some = left[start : start + 64]
-            most = np.minimum(held[some][:, None], held[right][None]).sum(axis=2)
-            may = (100 + percent) * most >= percent * (sizes[some][:, None] + sizes[right][None])
-            i, j = np.nonzero(may & (groups[some][:, None] != groups[right][None]))
-            yield np.sort(np.stack([docs[some[i]], docs[right[j]]]), axis=0)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def meet(table: pa.Table, edges: np.ndarray) -> pa.RecordBatch:
-            x, y, mine, docs, groups, sizes = (table[c].to_numpy() for c in ("x", "y", "mine", "doc_id", "component", "size"))
-            held = table["held"].combine_chunks().flatten().to_numpy().reshape(-1, SLOTS)
-            found = [np.zeros((2, 0), np.int64)]
-            for s, e in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                found += compare(mine[s:e], x[s], y[s], docs[s:e], groups[s:e], sizes[s:e], held[s:e])
-            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-        rest = None  # rows of the last cell, which may go on in the next batch
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if rest is None else pa.concat_tables([rest, table])
-            cell = np.stack([table[c].to_numpy() for c in ("key", "x", "y")])
-            edges = np.concatenate([[0], np.flatnonzero((cell[:, 1:] != cell[:, :-1]).any(axis=0)) + 1])
-            rest = table.slice(edges[-1])
-            yield meet(table.slice(0, edges[-1]), edges)
-        if rest is not None:
-            yield meet(rest, np.array([0, len(rest)]))
-
-    return cells.mapInArrow(run, "a long, b long").distinct()
+    docs, groups, asking = (table[c].to_numpy() for c in ("doc_id", "component", "asking"))
+    lists = table["shingles"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    values, ids = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    ends = np.cumsum(sizes)
+    starts, held = ends - sizes, np.zeros(len(values), bool)
+    _, group = np.unique(groups, return_inverse=True)
+    links = []
+    for i in np.flatnonzero(asking).tolist():
+        other = (group != group[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
+        if not other.any():
+            continue
+        mine = ids[starts[i] : ends[i]]
+        held[mine] = True
+        common = np.add.reduceat(held[ids], starts, dtype=np.int64)
+        held[mine] = False
+        linked = np.flatnonzero(other & (100 * common >= percent * (sizes + sizes[i] - common)))
+        joined, first = np.unique(group[linked], return_index=True)
+        links += [sorted((docs[i], docs[j])) for j in linked[first]]
+        group[np.isin(group, joined)] = group[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def links_across(known: DataFrame, sets: DataFrame, percent: int, last: bool) -> tuple[DataFrame, bool]:
+    """Links between different groups under a common key, and whether all were compared.
+
+    At each meeting place the largest group is dealt into blocks and so are all other documents,
+    by the size of their sets.  Each block of the others meets itself and each block of the largest
+    group.  Two blocks of the others meet only in the ``last`` call: by then most have joined.
+    """
+    met = meeting_places(known).join(sets.select("doc_id", F.size("shingles").alias("size")), "doc_id")
+    held = met.groupBy("label", "component").agg(F.sum("size").alias("size"))
+    most = held.groupBy("label").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.sum("size").alias("all"), F.max("size").alias("size"))
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    places = stored(most.select("label", "largest", blocks(F.col("size")).alias("x_blocks"), blocks(F.col("all") - F.col("size")).alias("y_blocks")), "meeting-places")
+    met = met.join(places, "label").withColumn("asking", F.col("component") != F.col("largest"))
+    mine = lambda n: F.pmod(F.xxhash64("doc_id"), F.greatest(n, F.lit(1))).cast("int")
+    every = lambda n: F.sequence(F.lit(0), n - 1)
+    cell = lambda x, y: F.struct(x.cast("int").alias("x"), y.cast("int").alias("y"))
+    own = mine(F.col("y_blocks"))
+    of_largest = F.transform(every(F.col("y_blocks")), lambda y: cell(mine(F.col("x_blocks")), y))
+    of_others = F.transform(every(F.col("x_blocks")), lambda x: cell(x, own))
+    if last:  # blocks y < z of the others meet in the cell (-1 - y, z)
+        of_others = F.concat(of_others, F.transform(F.filter(every(F.col("y_blocks")), lambda z: z != own),
+                                                    lambda z: cell(-1 - F.least(own, z), F.greatest(own, z))))
+    cells = met.select("label", "doc_id", "component", "asking", F.explode(F.when(F.col("asking"), of_others).otherwise(of_largest)).alias("cell"))
+    found = cells.join(sets, "doc_id").groupBy("label", "cell").applyInArrow(lambda table: _compare(table, percent), "a long, b long")
+    return found.distinct(), places.where("y_blocks > 1").isEmpty()
 
 
 def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame | None:
@@ -283,9 +292,8 @@ def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFram
 
     ``signed`` holds one document of each distinct set.  First each document is compared with
     the closest centre of its keys, then each group with more and more of the centres of other
-    groups, until none is left.  Last, under keys that still hold several groups, documents
-    are compared across groups: few of each at first and in the end all whose shared shingles
-    allow for a link.
+    groups, until none is left.  Last, the documents of keys that still hold several groups meet,
+    each with its full set, and only links that join two groups leave a task.
     """
     filed = stored(filed_together(signed), "filed-pairs")
     near = stored(alike(filed, signed), "near-pairs")
@@ -311,35 +319,19 @@ def link_documents(docs: DataFrame, signed: DataFrame, percent: int) -> DataFram
                 [pa.array(np.repeat(np.asarray(batch["doc_id"]), HASHES)), pa.array(chunk_keys(signatures).ravel().view(np.int64))],
                 ["doc_id", "key"])
 
-    known = signed.join(involved, "doc_id", "left_semi").select("doc_id", "signature").mapInArrow(keyed, "doc_id long, key long")
-    level = held = None
-    while True:
-        known = known.select("doc_id", "key")
-        known = (known.withColumn("component", F.col("doc_id")) if groups is None else
-                 known.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
-        # All documents of a key are here, so if it has two, one was the centre and they have been compared.
-        # Of keys with the same documents one is enough.
-        mixed = (known.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"),
-                                          F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("who"))
-                 .where("x < y and n > 2").groupBy("who", "n").agg(F.min("key").alias("key")))
-        known = stored(known.join(mixed.select("key", "n"), "key"), "mixed-keys")
-        most = known.agg(F.max("n")).first()[0]
-        if most is None or level == 0:
-            return groups
-        # A document is on level l with chance 2^-l; a round compares those down to its level.
-        level = max(0, int(most).bit_length() - 4) if level is None else max(0, level - 4)
-        if held is None:
-            held = stored(shared_shingles(known.select("doc_id", "component").distinct(), sets), "shared-shingles")
-        chosen = known.where(_level(F.col("doc_id")) >= level).withColumn("n", F.col("n") / (1 << level)).join(held, "doc_id")
-        pairs = across_groups(chosen, percent)
-        pairs = stored(pairs.join(near.select("a", "b"), ["a", "b"], "left_anti"), "chosen")
-        groups = _compared(stored(alike(pairs, signed), "near-pairs"), groups, sets, percent)
-
-
-def _level(doc: Column) -> Column:
-    """Trailing zeros of the document's hash."""
-    bits = F.xxhash64(doc)
-    return F.coalesce(F.log2(bits.bitwiseAND(-bits).cast("double")), F.lit(63.0))
+    keys = stored(signed.join(involved, "doc_id", "left_semi").select("doc_id", "signature").mapInArrow(keyed, "doc_id long, key long"), "chunk-keys")
+    for last in (False, True):
+        known = (keys.withColumn("component", F.col("doc_id")) if groups is None else
+                 keys.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+        mixed = known.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        known = stored(known.join(mixed.select("key"), "key"), "mixed-keys")
+        if known.isEmpty():
+            break
+        found, all_compared = links_across(known, sets, percent, last)
+        groups = merged(groups, stored(found, "near-links"))
+        if all_compared:
+            break
+    return groups
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:

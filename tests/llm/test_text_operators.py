@@ -69,22 +69,35 @@ def test_near_duplicate_groups(docs, plain):
     assert kept.columns == docs.columns
 
 
-def test_no_link_across_groups_is_ruled_out(spark, monkeypatch):
-    """Loose copies of one set: every linked pair of two groups is proposed, whatever the blocks."""
+@pytest.mark.parametrize("block", [1 << 18, 300])
+def test_groups_join_over_every_link_and_only_once(spark, monkeypatch, block):
+    """Loose copies of one set under common keys: groups come out as over all pairs, whatever the blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng = np.random.default_rng(3)
-    sets = {d: {int(x) if rng.random() > 0.12 else int(rng.integers(1000, 1300)) for x in range(40 + d % 3)} for d in range(60)}
-    groups = {d: d % 7 for d in sets}
-    linked = {(a, b) for a in sets for b in sets
-              if a < b and groups[a] != groups[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
-    docs = spark.createDataFrame(list(groups.items()), "doc_id long, component long")
-    held = near_duplicates.shared_shingles(docs, spark.createDataFrame(
-        [(d, sorted(s)) for d, s in sets.items()], "doc_id long, shingles array<long>"))
-    filed = docs.join(held, "doc_id").selectExpr("*", "1L as key", "60L as n")
-    every = sum(groups[a] != groups[b] for a in sets for b in sets if a < b)
-    for block in (1024, 7):
-        monkeypatch.setattr(near_duplicates, "BLOCK", block)
-        found = {(r.a, r.b) for r in near_duplicates.across_groups(filed, 75).collect()}
-        assert linked and linked <= found and len(found) < every
+    loose = lambda d: rng.choice([0.02, 0.12, 0.3])
+    sets = {d: {int(x) if rng.random() > p else int(rng.integers(1000, 1300)) for x in range(40 + d % 3)} for d in range(90) for p in [loose(d)]}
+    group = {d: d - d % 2 if d < 20 else d for d in sets}  # some are grouped already
+    keys = [(d, k) for d in sets for k in range(8) if rng.random() < 0.5 or k == 7]
+    known = spark.createDataFrame([(d, k, group[d]) for d, k in keys], "doc_id long, key long, component long")
+    table = spark.createDataFrame([(d, sorted(s)) for d, s in sets.items()], "doc_id long, shingles array<long>")
+    like = lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+
+    def joined(links):
+        of = dict(group)
+        for _ in sets:
+            for a, b in links:
+                of[a] = of[b] = min(of[a], of[b], of[of[a]], of[of[b]])
+        top = lambda d: d if of[d] == d else top(of[d])
+        return {d: top(d) for d in sets}
+
+    found, _ = near_duplicates.links_across(known, table, 75, True)
+    links = [(r.a, r.b) for r in found.collect()]
+    assert all(like(a, b) and group[a] != group[b] for a, b in links)
+    every = [(a, b) for a in sets for b in sets if a < b and like(a, b)]
+    same = [(a, group[a]) for a in group]
+    assert joined(links + same) == joined(every + same) and 1 < len(set(joined(every + same).values())) < 60
+    if block > 300:
+        assert len(links) < len(sets)
 
 
 @pytest.mark.parametrize("partners", [False, True])
