@@ -18,7 +18,9 @@ from dailydiff.llm.pseudonyms import pseudonymise
 from dailydiff.llm.quality import fit_quality, keep_good
 from dailydiff.session import load_table
 
-KEY = "corpus"  #: key of the pseudonyms; a real run sets its own
+#: The session setting that holds the key of the pseudonyms.  Without it they are made with a known
+#: key, so whoever guesses a value can check the guess: enough for trials, not for real data.
+KEY_SETTING, TRIAL_KEY = "spark.dailydiff.pseudonymKey", "corpus"
 
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put pseudonyms in place of personal values."""
-    done = pseudonymise(docs, KEY)
+    done = pseudonymise(docs, spark.conf.get(KEY_SETTING, TRIAL_KEY))
     return done.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else done
 
 
