@@ -1,19 +1,7 @@
-"""Writers: CSV export, fixed-location publication, and the two load targets.
-
-Targets are Parquet datasets partitioned by (feed_id, date_for), which gives both
-load modes a set-based, parallel write:
-
-* upsert replaces whole documents of a (feed, day): dynamic partition overwrite
-  rewrites exactly the partitions present in the batch and leaves every other
-  partition untouched (an empty batch writes nothing);
-* append adds files; the job commits only after every task has succeeded, so a
-  failed append leaves no rows behind.
-"""
+"""Writers: CSV export, fixed-location publication, and the rows of the two load targets."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,8 +14,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from dailydiff.session import is_written, materialize_small
-
 DOC_SCHEMA = StructType(
     [
         StructField("doc_id", StringType()),
@@ -102,192 +88,6 @@ def publish(df: DataFrame, path: str) -> None:
     write_csv(df, path, mode="overwrite")
 
 
-def _month(date_col: str, is_text: bool):
-    c = F.col(date_col)
-    return F.substring(c, 1, 7) if is_text else F.date_format(c, "yyyy-MM")
-
-
-class TargetStore:
-    """A document target, a warehouse target and a run log below one root folder.
-
-    Both targets are partitioned by (feed_id, month of date_for).  A load touches
-    the partitions of the months it writes, so its cost follows the batch, not the
-    history, and a partition holds up to a month of one feed's days (rather than
-    one tiny file per document).  Writes are rebalanced on (feed, month): each
-    partition is normally written by one task as one file, and adaptive execution
-    splits a partition that is too large for one task (a feed holding a large
-    share of the rows) over several.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def docs_path(self) -> str:
-        return f"{self.root}/doc_store"
-
-    @property
-    def warehouse_path(self) -> str:
-        return f"{self.root}/warehouse_rows"
-
-    @property
-    def runs_path(self) -> str:
-        return f"{self.root}/load_runs"
-
-    def quarantine_path(self, name: str) -> str:
-        return f"{self.root}/quarantine/{name}"
-
-    def _staging(self) -> str:
-        return f"{self.root}/_staging/{uuid.uuid4().hex}"
-
-    # -- seeding and reading
-
-    def seed(self, doc_store: DataFrame, warehouse_rows: DataFrame, load_runs: DataFrame) -> "TargetStore":
-        """Materialize existing target contents and run log into this store."""
-        self._write_docs(doc_store, "overwrite")
-        self._write_warehouse(warehouse_rows, "overwrite")
-        load_runs.select(*RUNS_SCHEMA.names).write.mode("overwrite").parquet(self.runs_path)
-        return self
-
-    def _write(self, df: DataFrame, path: str, mode: str, order: tuple[str, ...] = ()) -> None:
-        """Write month-partitioned rows: 'append', 'overwrite' (only the partitions
-        written) or 'overwrite_all' (the whole dataset).  Rows of a file follow ``order``."""
-        df = df.hint("rebalance", "feed_id", "month")
-        if order:
-            df = df.sortWithinPartitions("feed_id", "month", *order)
-        w = df.select([c for c in df.columns if c != "column_position"]).write
-        if mode == "overwrite_all":
-            w = w.mode("overwrite").option("partitionOverwriteMode", "static")
-        elif mode == "overwrite":
-            w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        else:
-            w = w.mode(mode)
-        w.partitionBy("feed_id", "month").parquet(path)
-
-    def _write_docs(self, docs: DataFrame, mode: str) -> None:
-        out = docs.select(*DOC_SCHEMA.names).withColumn("month", _month("date_for", True))
-        self._write(out, self.docs_path, mode)
-
-    def _write_warehouse(self, rows: DataFrame, mode: str) -> None:
-        """Rows of a day keep the feed's column order where ``column_position`` gives it."""
-        placed = ["column_position"] if "column_position" in rows.columns else []
-        out = rows.select(*WAREHOUSE_SCHEMA.names, *placed).withColumn("month", _month("date_for", False))
-        order = ("date_for", F.col("column_position").asc_nulls_last(), "column_name") if placed else ()
-        self._write(out, self.warehouse_path, mode, order)
-
-    def _full(self, schema: StructType) -> StructType:
-        return StructType(list(schema.fields) + [StructField("month", StringType())])
-
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(self._full(schema)).parquet(path).select(*schema.names)
-
-    def docs(self) -> DataFrame:
-        return self._read(self.docs_path, DOC_SCHEMA)
-
-    def warehouse(self) -> DataFrame:
-        return self._read(self.warehouse_path, WAREHOUSE_SCHEMA)
-
-    def runs(self) -> DataFrame:
-        """The log with one row per run: its final state where it has one."""
-        log = self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
-        row = F.max_by(F.struct(*RUNS_SCHEMA.names), F.col("finished_at").isNotNull())
-        return log.groupBy(F.col("run_id").alias("_run")).agg(row.alias("row")).select("row.*")
-
-    # -- writes
-
-    def _replace(self, path: str, schema: StructType, is_text: bool, new: DataFrame,
-                 marks: DataFrame | None = None) -> None:
-        """Rewrite the (feed, month) partitions a load touches.
-
-        Kept: old rows whose (feed_id, date_for) is not in ``new`` and, when
-        ``marks`` (feed_id, mark) is given, whose day is not after the feed's mark.
-        Added: ``new``.  Touched partitions are those of ``new`` plus, with marks,
-        those holding days after a mark.  The merge is staged first, because a
-        dataset cannot be overwritten while it is read; the final write replaces
-        exactly the staged partitions.  The staged copy stays, so a partition lost to
-        a crash in between can be restored from it.
-        """
-        full = self._full(schema)
-        new = new.select(*schema.names).withColumn("month", _month("date_for", is_text))
-        day = F.to_date("date_for") if is_text else F.col("date_for")
-        current = self.spark.read.schema(full).parquet(path)
-        touched = new.select("feed_id", "month")
-        if marks is not None:
-            m = F.broadcast(marks.select("feed_id", "mark"))
-            stale = current.join(m, "feed_id").where(day > F.col("mark")).select("feed_id", "month")
-            touched = touched.unionByName(stale)
-        touched = materialize_small(touched.distinct())
-        old = current.join(F.broadcast(touched), ["feed_id", "month"], "left_semi")
-        if marks is not None:
-            old = old.join(F.broadcast(marks.select("feed_id", "mark")), "feed_id", "left").where(
-                F.col("mark").isNull() | day.isNull() | (day <= F.col("mark"))
-            ).drop("mark")
-        old = old.join(new.select("feed_id", "date_for").distinct(), ["feed_id", "date_for"], "left_anti")
-        staging = self._staging()
-        old.unionByName(new).write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(full).parquet(staging)
-        emptied = touched.join(staged.select("feed_id", "month").distinct(), ["feed_id", "month"], "left_anti")
-        if not emptied.isEmpty():
-            # Spark replaces a partition only by rows, so one left without any needs a full rewrite.
-            everything = self._staging()
-            rest = current.join(F.broadcast(touched), ["feed_id", "month"], "left_anti")
-            rest.unionByName(staged).write.parquet(everything)
-            self._write(self.spark.read.schema(full).parquet(everything), path, "overwrite_all")
-            return
-        (
-            staged.hint("rebalance", "feed_id", "month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed_id", "month")
-            .parquet(path)
-        )
-
-    def upsert_documents(self, docs: DataFrame) -> None:
-        """Replace every document of each (feed_id, date_for) in ``docs``; keep all others."""
-        self._replace(self.docs_path, DOC_SCHEMA, True, docs)
-
-    def overwrite_documents(self, docs: DataFrame) -> None:
-        """Replace the whole document target with ``docs``."""
-        self._write_docs(docs, "overwrite_all")
-
-    def overwrite_warehouse(self, rows: DataFrame) -> None:
-        """Replace the whole warehouse target with ``rows``."""
-        self._write_warehouse(rows, "overwrite_all")
-
-    def append_documents(self, docs: DataFrame) -> None:
-        self._write_docs(docs, "append")
-
-    def append_warehouse(self, rows: DataFrame) -> None:
-        self._write_warehouse(rows, "append")
-
-    def replace_warehouse_days(self, rows: DataFrame) -> None:
-        """Replace whole (feed, day) sets of warehouse rows with ``rows``."""
-        self._replace(self.warehouse_path, WAREHOUSE_SCHEMA, False, rows)
-
-    def replace_after_marks(self, kind: str, new: DataFrame, marks: DataFrame) -> None:
-        """Make every target day after each feed's mark equal ``new`` exactly.
-
-        ``kind`` is 'documents' or 'warehouse'; ``marks`` has feed_id and mark.
-        Days after a mark that ``new`` lacks (partial days of an interrupted run)
-        are removed.
-        """
-        if kind == "documents":
-            self._replace(self.docs_path, DOC_SCHEMA, True, new, marks)
-        else:
-            self._replace(self.warehouse_path, WAREHOUSE_SCHEMA, False, new, marks)
-
-    def append_runs(self, runs: DataFrame) -> None:
-        runs.select(*RUNS_SCHEMA.names).write.mode("append").parquet(self.runs_path)
-
-    def quarantine(self, name: str, rows: DataFrame, key: str) -> None:
-        """Append rejected rows whose ``key`` is not set aside yet."""
-        path = self.quarantine_path(name)
-        if is_written(self.spark, path):
-            rows = rows.join(self.spark.read.parquet(path).select(key).distinct(), key, "left_anti")
-        rows.write.mode("append").parquet(path)
-
-
 def documents_from_batch(batch: DataFrame, written_at) -> DataFrame:
     """One document per (feed, day) of a long batch (feed_id, day, series_code, delta).
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from dailydiff.functions.values import DEFAULT_START
 from dailydiff.operators.grid import cumulative_to_delta
 from dailydiff.operators.incremental import batch_deltas
-from dailydiff.operators.sinks import TargetStore, documents_from_batch, publish, read_csv, write_csv
+from dailydiff.operators.sinks import documents_from_batch, publish, read_csv, write_csv
+from dailydiff.operators.store import TargetStore
 from dailydiff.plans import reports as rp
 from dailydiff.plans import snapshots as sp
 from dailydiff.plans.tables import Tables
@@ -37,16 +38,12 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- batches of all feeds
 
-def all_feed_batches(t: Tables, doc_store: DataFrame, warehouse_rows: DataFrame,
-                     marks: DataFrame | None = None) -> DataFrame:
+def all_feed_batches(t: Tables, marks: DataFrame) -> DataFrame:
     """The next batch of every feed: feed_id, day, series_code, delta, anchor_missing.
 
     JSON feeds difference their run file, report-row feeds their clean readings,
-    each from its own mark (``marks``: feed_id, mark, latest_loaded; by default the
-    high-water marks of the given targets).
+    each from its own mark (``marks``: feed_id, mark, latest_loaded).
     """
-    if marks is None:
-        marks = tg.feed_high_water_marks(t.feeds, doc_store, warehouse_rows)
     reports = rep.reported_since(t.count_reports, marks.agg(F.min("mark")).first()[0])
     v = sp.verdict(t)
     json_ids = feed_src.json_feeds(t.feeds).select("feed_id")
@@ -115,7 +112,13 @@ def load_summary(feeds: DataFrame, marks: DataFrame, batch: DataFrame, presence:
 
 def write_batch(store: TargetStore, feeds: DataFrame, series_map: DataFrame, batch: DataFrame,
                 written_at: dt.datetime, copy_batch: int) -> None:
-    """Write each feed's batch to its own target by its load mode; skip empty writes."""
+    """Write each feed's batch to its own target by its load mode, all at once; skip empty writes."""
+    with store.together():
+        _write_batch(store, feeds, series_map, batch, written_at, copy_batch)
+
+
+def _write_batch(store: TargetStore, feeds: DataFrame, series_map: DataFrame, batch: DataFrame,
+                 written_at: dt.datetime, copy_batch: int) -> None:
     kinds = F.broadcast(feeds.select("feed_id", "target_kind", "load_mode"))
     b = batch.join(kinds, "feed_id")
     docs = b.where(F.col("target_kind") == "documents")
@@ -172,13 +175,12 @@ def daily_load(spark: SparkSession, t: Tables, store: TargetStore, work: str,
     batch by its load mode (skipping empty writes); log a 'succeeded' row per feed.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    docs, wh = store.docs(), store.warehouse()
-    marks = materialize(tg.feed_high_water_marks(t.feeds, docs, wh), f"{work}/marks")
+    marks = materialize(tg.marks_after(t.feeds, store.latest_days()), f"{work}/marks")
     last_run = store.runs().agg(F.max("run_id")).first()[0] or 0
-    copy_batch = (wh.agg(F.max("copy_batch")).first()[0] or 0) + 1
+    copy_batch = store.last_copy_batch() + 1
     store.append_runs(run_rows(t.feeds, marks, now, last_run + 1, "running", None, None))
 
-    batch = materialize(all_feed_batches(t, docs, wh, marks), f"{work}/batch")
+    batch = materialize(all_feed_batches(t, marks), f"{work}/batch")
     v = sp.verdict(t)
     store.quarantine("snapshots", snap.quarantine_bad_snapshots(v).join(
         t.snapshots.select("snapshot_id", "body"), "snapshot_id").withColumn("quarantined_at", F.lit(now)), "snapshot_id")
@@ -221,23 +223,30 @@ def rebuild_targets(spark: SparkSession, t: Tables, store: TargetStore, work: st
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     kinds = t.feeds.select("feed_id", "target_kind")
     docs = rows.join(kinds.where(F.col("target_kind") == "documents"), "feed_id", "left_semi")
-    store.overwrite_documents(documents_from_batch(docs, now))
     wh = rows.join(kinds.where(F.col("target_kind") != "documents"), "feed_id", "left_semi")
-    store.overwrite_warehouse(
-        sp.with_column_names(wh, t.series_map).select(
-            F.lit(0).cast("bigint").alias("copy_batch"), "feed_id", F.col("day").alias("date_for"),
-            "column_name", "delta",
+    with store.together():
+        store.overwrite_documents(documents_from_batch(docs, now))
+        store.overwrite_warehouse(
+            sp.with_column_names(wh, t.series_map).select(
+                F.lit(0).cast("bigint").alias("copy_batch"), "feed_id", F.col("day").alias("date_for"),
+                "column_name", "delta",
+            )
         )
-    )
     return rows
 
 
 # ---------------------------------------------------------------- loads of one kind of feed
 
-def _working_store(spark: SparkSession, t: Tables, name: str) -> tuple[TargetStore, str]:
-    """A working copy of the targets, and a folder for intermediate tables."""
+def _working_store(spark: SparkSession, t: Tables, name: str, feeds: DataFrame | None = None, documents: bool = True,
+                   warehouse: bool = True) -> tuple[TargetStore, str]:
+    """A working copy of the targets that a job writes, and a folder for intermediate tables.
+
+    ``feeds`` leaves out what the targets hold of others.
+    """
     work = scratch_path(spark, name)
-    return TargetStore(spark, f"{work}/store").seed(t.doc_store, t.warehouse_rows, t.load_runs), work
+    of = lambda table: table if feeds is None else table.join(F.broadcast(feeds.select("feed_id")), "feed_id", "left_semi")
+    return TargetStore(spark, f"{work}/store").seed(
+        of(t.doc_store) if documents else None, of(t.warehouse_rows) if warehouse else None), work
 
 
 def _load(spark: SparkSession, t: Tables, store: TargetStore, work: str, batch: DataFrame,
@@ -248,11 +257,15 @@ def _load(spark: SparkSession, t: Tables, store: TargetStore, work: str, batch:
     """
     batch = materialize(batch, f"{work}/batch")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    last = store.warehouse().agg(F.max("copy_batch")).first()[0] or 0
-    write_batch(store, t.feeds if feeds is None else feeds, t.series_map, batch.select("feed_id", "day", "series_code", "delta"), now, last + 1)
+    write_batch(store, t.feeds if feeds is None else feeds, t.series_map, batch.select("feed_id", "day", "series_code", "delta"),
+                now, store.last_copy_batch() + 1)
     return batch
 
 
+def _marks(t: Tables, store: TargetStore, work: str) -> DataFrame:
+    return materialize(tg.marks_after(t.feeds, store.latest_days()), f"{work}/marks")
+
+
 def set_aside_snapshots(spark: SparkSession, t: Tables, store: TargetStore) -> DataFrame:
     """Write unusable snapshot files with their bodies to quarantine; return the list of them."""
     bad = snap.quarantine_bad_snapshots(sp.verdict(t))
@@ -263,27 +276,30 @@ def set_aside_snapshots(spark: SparkSession, t: Tables, store: TargetStore) -> D
 def load_snapshot_documents(spark: SparkSession, folder: str, store: TargetStore | None = None) -> DataFrame:
     """Upsert the new days of json feeds with a document target; the loaded cells."""
     t = Tables(spark, folder)
-    copy, work = _working_store(spark, t, "snapshot_documents") if store is None else (store, scratch_path(spark, "batch"))
+    copy, work = _working_store(
+        spark, t, "snapshot_documents", feed_src.json_feeds(t.feeds), warehouse=False) if store is None else (store, scratch_path(spark, "batch"))
     set_aside_snapshots(spark, t, copy)
-    batch = _load(spark, t, copy, work, sp.json_batch(t, "documents"))
+    batch = _load(spark, t, copy, work, sp.json_batch(t, "documents", marks=_marks(t, copy, work)))
     return batch.select("feed_id", F.date_format("day", "yyyy-MM-dd").alias("date_for"), "series_code", "delta")
 
 
 def load_snapshot_rows(spark: SparkSession, folder: str, store: TargetStore | None = None) -> DataFrame:
     """Append the new days of json feeds with a warehouse target under mapped column names; the loaded cells."""
     t = Tables(spark, folder)
-    copy, work = _working_store(spark, t, "snapshot_rows") if store is None else (store, scratch_path(spark, "batch"))
+    copy, work = _working_store(
+        spark, t, "snapshot_rows", feed_src.json_feeds(t.feeds), documents=False) if store is None else (store, scratch_path(spark, "batch"))
     set_aside_snapshots(spark, t, copy)
-    batch = sp.with_column_names(_load(spark, t, copy, work, sp.json_batch(t, "warehouse")), t.series_map)
+    batch = sp.with_column_names(_load(spark, t, copy, work, sp.json_batch(t, "warehouse", marks=_marks(t, copy, work))), t.series_map)
     return batch.select("feed_id", F.col("day").alias("date_for"), "series_code", "column_name", "delta")
 
 
 def load_reports(spark: SparkSession, folder: str, store: TargetStore | None = None) -> DataFrame:
     """Load the new days of report-row feeds into their targets by their load mode; the loaded cells."""
     t = Tables(spark, folder)
-    copy, work = _working_store(spark, t, "reports") if store is None else (store, scratch_path(spark, "batch"))
+    copy, work = _working_store(
+        spark, t, "reports", feed_src.rows_feeds(t.feeds)) if store is None else (store, scratch_path(spark, "batch"))
     copy.quarantine("reports", rep.quarantine_bad_reports(t.count_reports), "report_id")
-    return _load(spark, t, copy, work, rp.rows_batch(t))
+    return _load(spark, t, copy, work, rp.rows_batch(t, _marks(t, copy, work)))
 
 
 def load_landed_files(spark: SparkSession, folder: str, files: DataFrame, store: TargetStore | None = None) -> DataFrame:
@@ -294,7 +310,8 @@ def load_landed_files(spark: SparkSession, folder: str, files: DataFrame, store:
     upserted, warehouse rows appended.
     """
     t = Tables(spark, folder)
-    copy, work = _working_store(spark, t, "landed_files") if store is None else (store, scratch_path(spark, "batch"))
+    copy, work = _working_store(
+        spark, t, "landed_files", feed_src.json_feeds(t.feeds)) if store is None else (store, scratch_path(spark, "batch"))
     feeds = feed_src.json_feeds(t.feeds)
     files = files.join(feeds.select("feed_id"), "feed_id", "left_semi")
     v = materialize(snap.with_verdict(snap.tokenize_snapshots(files, feeds)), f"{work}/verdict")
@@ -303,7 +320,7 @@ def load_landed_files(spark: SparkSession, folder: str, files: DataFrame, store:
     newest = snap.snapshot_days(v).where(F.col("payload_kind") == "object").groupBy("feed_id", "day").agg(
         F.max_by("snapshot_id", F.struct("arrived_at", "snapshot_id")).alias("snapshot_id"))
     readings = snap.flatten_snapshot_payloads(v).join(newest, ["feed_id", "day", "snapshot_id"], "left_semi")
-    marks = tg.feed_high_water_marks(feeds, copy.docs(), copy.warehouse())
+    marks = tg.marks_after(feeds, copy.latest_days())
     modes = feeds.withColumn("load_mode", F.when(F.col("target_kind") == "documents", "upsert").otherwise("append"))
     return _load(spark, t, copy, work, batch_deltas(readings, marks).drop("anchor_missing"), modes)
 
@@ -311,14 +328,15 @@ def load_landed_files(spark: SparkSession, folder: str, files: DataFrame, store:
 def rebuild_all_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrite every feed's target with its rebuilt history; the rebuilt rows."""
     t = Tables(spark, folder)
-    store, work = _working_store(spark, t, "rebuild")
+    work = scratch_path(spark, "rebuild")  # nothing of the former contents stays, so none is copied
+    store = TargetStore(spark, f"{work}/store")
     return rebuild_targets(spark, t, store, work)
 
 
 def merge_snapshot_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the snapshot batch into the document target; what the target holds afterwards."""
     t = Tables(spark, folder)
-    store, _ = _working_store(spark, t, "merge")
+    store, _ = _working_store(spark, t, "merge", warehouse=False)
     new = load_snapshot_documents(spark, folder, store).select("feed_id", "date_for").distinct().withColumn("_new", F.lit(True))
     return store.docs().select("feed_id", "date_for", F.explode("fields").alias("code", "delta")).join(
         new, ["feed_id", "date_for"], "left").select(
@@ -335,8 +353,8 @@ def newest_documents(docs: DataFrame) -> DataFrame:
 def compact_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the document target with the newest document of each day; its fields afterwards."""
     t = Tables(spark, folder)
-    store, work = _working_store(spark, t, "compaction")
-    store.overwrite_documents(materialize(newest_documents(store.docs()), f"{work}/kept"))
+    store, _ = _working_store(spark, t, "compaction", warehouse=False)
+    store.overwrite_documents(newest_documents(store.docs()))
     return store.docs().select("doc_id", "feed_id", "date_for", "written_at", F.explode_outer("fields").alias("code", "delta"))
 
 
@@ -371,7 +389,7 @@ def resume_marks(feeds: DataFrame, load_runs: DataFrame) -> DataFrame:
 def resume_batches(t: Tables, load_runs: DataFrame) -> DataFrame:
     """Batches of interrupted feeds from their recorded marks: feed_id, day, series_code, delta."""
     marks = resume_marks(t.feeds, load_runs)
-    return all_feed_batches(t, t.doc_store, t.warehouse_rows, marks).drop("anchor_missing")
+    return all_feed_batches(t, marks).drop("anchor_missing")
 
 
 def resume_loads(spark: SparkSession, t: Tables, store: TargetStore, work: str) -> DataFrame:
@@ -390,14 +408,13 @@ def resume_loads(spark: SparkSession, t: Tables, store: TargetStore, work: str)
     wh_ids = kinds.where(F.col("target_kind") != "documents").select("feed_id")
     doc_marks = marks.join(doc_ids, "feed_id", "left_semi")
     wh_marks = marks.join(wh_ids, "feed_id", "left_semi")
-    if not doc_marks.isEmpty():
-        docs = documents_from_batch(batch.join(doc_ids, "feed_id", "left_semi"), now)
+    docs = documents_from_batch(batch.join(doc_ids, "feed_id", "left_semi"), now)
+    named = sp.with_column_names(batch.join(wh_ids, "feed_id", "left_semi"), t.series_map).select(
+        F.lit(-1).cast("bigint").alias("copy_batch"), "feed_id", F.col("day").alias("date_for"),
+        "column_name", "delta",
+    )
+    with store.together():
         store.replace_after_marks("documents", docs, doc_marks)
-    if not wh_marks.isEmpty():
-        named = sp.with_column_names(batch.join(wh_ids, "feed_id", "left_semi"), t.series_map).select(
-            F.lit(-1).cast("bigint").alias("copy_batch"), "feed_id", F.col("day").alias("date_for"),
-            "column_name", "delta",
-        )
         store.replace_after_marks("warehouse", named, wh_marks)
     last_run = store.runs().agg(F.max("run_id")).first()[0] or 0
     resumed = batch.groupBy("feed_id").agg(F.count(F.lit(1)).alias("cells_loaded"))

@@ -53,13 +53,13 @@ def rows_marks(t: Tables) -> DataFrame:
     return marks.join(feed_src.rows_feeds(t.feeds).select("feed_id"), "feed_id", "left_semi")
 
 
-def rows_batch(t: Tables) -> DataFrame:
-    """New days' differences of every report-row feed since its mark.
+def rows_batch(t: Tables, marks: DataFrame | None = None) -> DataFrame:
+    """New days' differences of every report-row feed since its mark (``marks``: by default those of the tables).
 
     The marks are one row per feed; their earliest value becomes a literal filter
     on the report scan, so a daily load reads recent report data, not the history.
     """
-    marks = rows_marks(t)
+    marks = rows_marks(t) if marks is None else marks.join(feed_src.rows_feeds(t.feeds).select("feed_id"), "feed_id", "left_semi")
     earliest = marks.agg(F.min("mark")).first()[0]
     reports = rep.reported_since(t.count_reports, earliest)
     return batch_deltas(rep.clean_count_reports(reports), marks, days=rep.reading_days(reports))

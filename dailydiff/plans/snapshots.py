@@ -33,18 +33,19 @@ def run_file_readings(t: Tables, v: DataFrame | None = None) -> DataFrame:
     return flat(t, v).join(F.broadcast(runs), ["feed_id", "snapshot_id"], "left_semi")
 
 
-def json_marks(t: Tables, kind: str | None = None) -> DataFrame:
-    """High-water marks of json feeds, optionally of one target kind."""
+def json_marks(t: Tables, kind: str | None = None, marks: DataFrame | None = None) -> DataFrame:
+    """High-water marks of json feeds, optionally of one target kind; by default those of the tables."""
     f = feed_src.json_feeds(t.feeds)
     if kind is not None:
         f = f.where(F.col("target_kind") == kind)
-    marks = feed_high_water_marks(t.feeds, t.doc_store, t.warehouse_rows)
+    if marks is None:
+        marks = feed_high_water_marks(t.feeds, t.doc_store, t.warehouse_rows)
     return marks.join(f.select("feed_id"), "feed_id", "left_semi")
 
 
-def json_batch(t: Tables, kind: str | None = None, v: DataFrame | None = None) -> DataFrame:
+def json_batch(t: Tables, kind: str | None = None, v: DataFrame | None = None, marks: DataFrame | None = None) -> DataFrame:
     """New days' differences of json feeds from their run file: feed_id, day, series_code, delta."""
-    return batch_deltas(run_file_readings(t, v), json_marks(t, kind)).drop("anchor_missing")
+    return batch_deltas(run_file_readings(t, v), json_marks(t, kind, marks)).drop("anchor_missing")
 
 
 def with_column_names(batch: DataFrame, series_map: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dailydiff.operators.sinks import TargetStore
+from dailydiff.operators.store import TargetStore
 from dailydiff.plans.tables import Tables
 from dailydiff.session import scratch_path
 from dailydiff.streaming.reports import late_drop_counts, stream_report_counts, stream_report_deltas

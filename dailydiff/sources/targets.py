@@ -36,19 +36,26 @@ def latest_loaded_days(feeds: DataFrame, doc_store: DataFrame, warehouse_rows: D
 
 
 def feed_high_water_marks(feeds: DataFrame, doc_store: DataFrame, warehouse_rows: DataFrame) -> DataFrame:
-    """Each feed's latest loaded day in its own target and the mark a load starts from.
+    """:func:`marks_after` of what the given targets hold.
 
-    mark = latest_loaded, else the feed's start_date, else 2020-01-01.  The
-    per-feed maximum is a partial aggregate, so the targets are scanned once and
+    The per-feed maximum is a partial aggregate, so the targets are scanned once and
     only one row per feed and partition crosses the network.
     """
+    return marks_after(feeds, latest_loaded_days(feeds, doc_store, warehouse_rows))
+
+
+def marks_after(feeds: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each feed's latest loaded day in its own target and the mark a load starts from.
+
+    ``latest`` has feed_id, target_kind and latest_loaded.  mark = latest_loaded, else the feed's
+    start_date, else 2020-01-01.
+    """
     kinds = feeds.select(
         "feed_id",
         "start_date",
         F.when(F.col("target_kind") == "documents", F.lit("documents")).otherwise(F.lit("warehouse")).alias("target_kind"),
         F.col("target_kind").alias("declared_kind"),
     )
-    latest = latest_loaded_days(feeds, doc_store, warehouse_rows)
     return kinds.join(latest, ["feed_id", "target_kind"], "left").select(
         "feed_id",
         F.col("declared_kind").alias("target_kind"),

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailydiff.operators.incremental import batch_deltas
-from dailydiff.operators.sinks import TargetStore, documents_from_batch
+from dailydiff.operators.sinks import documents_from_batch
+from dailydiff.operators.store import TargetStore
 from dailydiff.session import is_written
 from dailydiff.sources import feeds as feed_src
 from dailydiff.sources import snapshots as snap
@@ -72,7 +73,7 @@ def load_files(spark: SparkSession, files: DataFrame, feeds: DataFrame, series_m
     v.cache()
     store.quarantine("snapshots", snap.quarantine_bad_snapshots(v).withColumn("quarantined_at", F.lit(now)), "snapshot_id")
     if not is_written(spark, record):
-        base = tg.feed_high_water_marks(jf, store.docs(), store.warehouse())
+        base = tg.marks_after(jf, store.latest_days())
         marks = file_marks(v, base)
         readings = snap.flatten_snapshot_payloads(v).select("feed_id", "snapshot_id", "day", "series_code", "total")
         loaded = batch_deltas(readings, marks, ["feed_id", "snapshot_id"]).drop("anchor_missing")

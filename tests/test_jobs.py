@@ -9,7 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from dailydiff.operators.sinks import TargetStore, publish, read_csv
+from dailydiff.operators.sinks import publish, read_csv
+from dailydiff.operators.store import TargetStore
 from dailydiff.plans import jobs, legacy, reports, targets
 from dailydiff.plans.tables import Tables
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from dailydiff.operators.sinks import TargetStore
+from dailydiff.operators.store import TargetStore
 from dailydiff.plans import jobs, legacy
 from dailydiff.plans.tables import Tables
 from dailydiff.sources import snapshots as snap

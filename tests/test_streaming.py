@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dailydiff.operators.sinks import TargetStore
+from dailydiff.operators.store import TargetStore
 from dailydiff.plans import reports
 from dailydiff.plans.tables import Tables
 from dailydiff.streaming.reports import stream_report_deltas

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailydiff.operators.grid import cumulative_to_delta
-from dailydiff.operators.sinks import TargetStore
+from dailydiff.operators.store import TargetStore
 from dailydiff.plans import jobs, reports, snapshots, streams, targets, upkeep
 from dailydiff.plans.tables import Tables
 from dailydiff.sources import feeds as feed_src
