@@ -32,6 +32,27 @@ WAREHOUSE_SCHEMA = StructType(
         StructField("delta", LongType()),
     ]
 )
+#: Received reports by day of receipt, and the last report of every feed, series and day.
+LEDGER_SCHEMA = StructType(
+    [
+        StructField("feed_id", LongType()),
+        StructField("date_for", DateType()),
+        *[StructField(c, LongType()) for c in (
+            "received", "redelivered", "rejected", "first_readings", "revisions", "confirmations")],
+        StructField("oldest_day", DateType()),
+        StructField("received_until", TimestampType()),
+    ]
+)
+LAST_REPORTS_SCHEMA = StructType(
+    [
+        StructField("feed_id", LongType()),
+        StructField("date_for", DateType()),
+        StructField("series_code", StringType()),
+        StructField("total", LongType()),
+        StructField("reported_at", TimestampType()),
+        StructField("report_id", LongType()),
+    ]
+)
 RUNS_SCHEMA = StructType(
     [
         StructField("run_id", LongType()),

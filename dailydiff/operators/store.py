@@ -1,4 +1,6 @@
-"""The two load targets and the run log below one folder, changed as a whole or not at all.
+"""The two load targets, the ledger of received reports and the run log below one folder.
+
+All but the log are changed as a whole or not at all.
 
 A write never touches files that are there.  It puts its rows into a folder of its own, cut into
 partitions by month and feed bucket, and then adds one small file to ``versions`` that names, for
@@ -22,19 +24,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from dailydiff.functions.values import parse_date_strict, readable_date
-from dailydiff.operators.sinks import DOC_SCHEMA, RUNS_SCHEMA, WAREHOUSE_SCHEMA
+from dailydiff.operators.sinks import DOC_SCHEMA, LAST_REPORTS_SCHEMA, LEDGER_SCHEMA, RUNS_SCHEMA, WAREHOUSE_SCHEMA
 from dailydiff.session import is_written
 
-DOCUMENTS, WAREHOUSE = "doc_store", "warehouse_rows"
-SCHEMAS = {DOCUMENTS: DOC_SCHEMA, WAREHOUSE: WAREHOUSE_SCHEMA}
+DOCUMENTS, WAREHOUSE, LEDGER, LAST_REPORTS = "doc_store", "warehouse_rows", "report_ledger", "last_reports"
+SCHEMAS = {DOCUMENTS: DOC_SCHEMA, WAREHOUSE: WAREHOUSE_SCHEMA, LEDGER: LEDGER_SCHEMA, LAST_REPORTS: LAST_REPORTS_SCHEMA}
 #: Feeds are dealt into this many buckets in a new store; a load rewrites whole months of a bucket.
 BUCKETS = 4
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  #: how Spark names the partition of rows without a month
 _SUMMARY = "feed_id long, partition string, latest date, unreadable string, copy_batch long, write string"
 
 
 def _day(target: str) -> Column:
     """The day of a row; null without a readable one."""
-    if target == WAREHOUSE:
+    if target != DOCUMENTS:
         return F.col("date_for")
     return F.when(readable_date("date_for"), parse_date_strict("date_for"))
 
@@ -123,6 +126,18 @@ class TargetStore:
     def warehouse(self) -> DataFrame:
         return self._read(WAREHOUSE)
 
+    def has_ledger(self) -> bool:
+        """Whether received reports have been entered here."""
+        return any(key.startswith(f"{LEDGER}/") for key in self._version()["parts"])
+
+    def ledger(self) -> DataFrame:
+        """What was received of each feed on each day (``date_for``)."""
+        return self._read(LEDGER)
+
+    def last_reports(self, days: DataFrame) -> DataFrame:
+        """The last report of every series on the given days (feed_id, date_for); other months are not read."""
+        return self._read(LAST_REPORTS, self._partitions(LAST_REPORTS, days)).join(days, ["feed_id", "date_for"], "left_semi")
+
     def runs(self) -> DataFrame:
         """The log with one row per run: its final state where it has one."""
         log = self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
@@ -156,10 +171,14 @@ class TargetStore:
 
     # -- writing
 
-    def _partitioned(self, target: str, rows: DataFrame, *more: str) -> DataFrame:
-        month = F.date_format(_day(target), "yyyy-MM")
+    def _partitioned(self, target: str, rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64("feed_id"), F.lit(self._version()["buckets"])).cast("int")
-        return rows.select(*SCHEMAS[target].names, *more).withColumn("bucket", bucket).withColumn("month", month)
+        return rows.withColumn("bucket", bucket).withColumn("month", F.date_format(_day(target), "yyyy-MM"))
+
+    def _partitions(self, target: str, rows: DataFrame) -> set[str]:
+        """The partitions that rows with feed_id and date_for belong to: a few per month."""
+        name = F.format_string("bucket=%d/month=%s", "bucket", F.coalesce("month", F.lit(_NO_MONTH)))
+        return {r["name"] for r in self._partitioned(target, rows).select(name.alias("name")).distinct().collect()}
 
     def _write(self, target: str, rows: DataFrame, replaced: set[str] | None = frozenset()) -> None:
         """Write rows to a new folder, in place of those in the ``replaced`` partitions (None: all).
@@ -170,7 +189,7 @@ class TargetStore:
         with self.together():
             write = uuid.uuid4().hex
             folder = f"{self.root}/{target}/write={write}"
-            out = self._partitioned(target, rows, *placed).hint("rebalance", "bucket", "month")
+            out = self._partitioned(target, rows.select(*SCHEMAS[target].names, *placed)).hint("rebalance", "bucket", "month")
             if placed:
                 out = out.sortWithinPartitions("bucket", "month", "feed_id", "date_for", F.col("column_position").asc_nulls_last(), "column_name")
             out.drop(*placed).write.partitionBy("bucket", "month").parquet(folder)
@@ -185,7 +204,7 @@ class TargetStore:
             for partition in partitions:
                 parts.setdefault(f"{target}/{partition}", []).append(write)
             batch = F.max("copy_batch") if target == WAREHOUSE else F.lit(None).cast("long")
-            month = F.coalesce("month", F.lit("__HIVE_DEFAULT_PARTITION__"))
+            month = F.coalesce("month", F.lit(_NO_MONTH))
             fresh = self.spark.read.schema(StructType(list(SCHEMAS[target].fields)).add("bucket", IntegerType()).add("month", "string")).parquet(folder)
             unreadable = F.when(_day(target).isNull(), F.col("date_for").cast("string"))
             fresh.groupBy("feed_id", F.format_string("bucket=%d/month=%s", "bucket", month).alias("partition")).agg(
@@ -201,20 +220,17 @@ class TargetStore:
         with self.together():
             if new is None:
                 new = self.spark.createDataFrame([], SCHEMAS[target])
-            touched = self._partitioned(target, new).select(
-                F.format_string("bucket=%d/month=%s", "bucket", F.coalesce("month", F.lit("__HIVE_DEFAULT_PARTITION__"))).alias("partition"))
+            partitions = self._partitions(target, new.select("feed_id", "date_for"))
             if marks is not None:
-                marks = marks.select("feed_id", "mark")
-                later = self._summary(target).join(marks, "feed_id").where(F.col("latest") > F.coalesce("mark", F.lit("0001-01-01").cast("date")))
-                touched = touched.unionByName(later.select("partition"))
-            partitions = {r["partition"] for r in touched.distinct().collect()}
+                marks = marks.select("feed_id", F.coalesce("mark", F.lit("0001-01-01").cast("date")).alias("mark"))
+                later = self._summary(target).join(marks, "feed_id").where(F.col("latest") > F.col("mark"))
+                partitions |= {r["partition"] for r in later.select("partition").distinct().collect()}
             if not partitions:
                 return
             kept = self._read(target, partitions)
             if marks is not None:
                 day = _day(target)
-                marked = marks.select("feed_id", F.coalesce("mark", F.lit("0001-01-01").cast("date")).alias("mark"))
-                kept = kept.join(marked, "feed_id", "left").where(F.col("mark").isNull() | day.isNull() | (day <= F.col("mark"))).drop("mark")
+                kept = kept.join(marks, "feed_id", "left").where(F.col("mark").isNull() | day.isNull() | (day <= F.col("mark"))).drop("mark")
             kept = kept.join(new.select("feed_id", "date_for").distinct(), ["feed_id", "date_for"], "left_anti")
             placed = [c for c in ("column_position",) if c in new.columns]
             self._write(target, kept.unionByName(new.select(*SCHEMAS[target].names, *placed), allowMissingColumns=True), partitions)
@@ -253,6 +269,12 @@ class TargetStore:
         """Replace whole (feed, day) sets of warehouse rows with ``rows``."""
         self._replace(WAREHOUSE, rows)
 
+    def enter_reports(self, ledger: DataFrame, last_reports: DataFrame) -> None:
+        """Replace the days that ``ledger`` and ``last_reports`` have in both tables, at once."""
+        with self.together():
+            self._replace(LEDGER, ledger)
+            self._replace(LAST_REPORTS, last_reports)
+
     def replace_after_marks(self, kind: str, new: DataFrame | None, marks: DataFrame) -> None:
         """Make every target day after each feed's mark equal ``new`` exactly (None: no rows).
 

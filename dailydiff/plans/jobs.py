@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dailydiff.functions.values import DEFAULT_START
 from dailydiff.operators.grid import cumulative_to_delta
 from dailydiff.operators.incremental import batch_deltas
+from dailydiff.operators.intake import take_in_reports
 from dailydiff.operators.sinks import documents_from_batch, publish, read_csv, write_csv
 from dailydiff.operators.store import TargetStore
 from dailydiff.plans import reports as rp
@@ -60,11 +61,12 @@ def all_feed_batches(t: Tables, marks: DataFrame) -> DataFrame:
     return batch_deltas(json_readings.unionByName(rows_readings), marks, days=days)
 
 
-def input_presence(t: Tables) -> DataFrame:
+def input_presence(t: Tables, store: TargetStore) -> DataFrame:
     """feed_id, has_input: a usable snapshot (json feeds) or a valid reading (report feeds) exists."""
     v = sp.verdict(t)
     json_in = v.where("usable").select("feed_id").distinct()
-    rows_in = rep.valid_reports(t.count_reports).select("feed_id").distinct()
+    valid = store.ledger().where("first_readings > 0") if store.has_ledger() else rep.valid_reports(t.count_reports)
+    rows_in = valid.select("feed_id").distinct()
     present = json_in.join(feed_src.json_feeds(t.feeds).select("feed_id"), "feed_id", "left_semi").unionByName(
         rows_in.join(feed_src.rows_feeds(t.feeds).select("feed_id"), "feed_id", "left_semi")
     ).distinct()
@@ -184,7 +186,7 @@ def daily_load(spark: SparkSession, t: Tables, store: TargetStore, work: str,
     v = sp.verdict(t)
     store.quarantine("snapshots", snap.quarantine_bad_snapshots(v).join(
         t.snapshots.select("snapshot_id", "body"), "snapshot_id").withColumn("quarantined_at", F.lit(now)), "snapshot_id")
-    store.quarantine("reports", rep.quarantine_bad_reports(t.count_reports).withColumn("quarantined_at", F.lit(now)), "report_id")
+    store.quarantine("reports", rep.quarantine_bad_reports(_new_reports(t, store)).withColumn("quarantined_at", F.lit(now)), "report_id")
 
     json_days = snap.snapshot_days(v).where(F.col("payload_kind") == "object").join(
         F.broadcast(snap.run_files(v)), ["feed_id", "snapshot_id"], "left_semi").select("feed_id", "day")
@@ -194,7 +196,7 @@ def daily_load(spark: SparkSession, t: Tables, store: TargetStore, work: str,
     days = json_days.unionByName(rows_days).join(F.broadcast(marks.select("feed_id", "mark")), "feed_id") \
         .where(F.col("day") >= F.col("mark")).select("feed_id", "day").distinct()
     summary = materialize(
-        load_summary(t.feeds, marks, batch, input_presence(t), days), f"{work}/summary"
+        load_summary(t.feeds, marks, batch, input_presence(t, store), days), f"{work}/summary"
     )
 
     write_batch(store, t.feeds, t.series_map, batch.drop("anchor_missing"), now, copy_batch)
@@ -266,6 +268,21 @@ def _marks(t: Tables, store: TargetStore, work: str) -> DataFrame:
     return materialize(tg.marks_after(t.feeds, store.latest_days()), f"{work}/marks")
 
 
+def _new_reports(t: Tables, store: TargetStore) -> DataFrame:
+    """Reports not checked before, where the store keeps a ledger of them; else all."""
+    return take_in_reports(t.count_reports, store) if store.has_ledger() else t.count_reports
+
+
+def report_intake_ledger(spark: SparkSession, folder: str, store: TargetStore | None = None) -> DataFrame:
+    """Enter all reports not seen before into the ledger of ``store``; the ledger by feed and day of receipt.
+
+    Loads into a store with a ledger check only reports that are new to it.
+    """
+    store = store or TargetStore(spark, f"{scratch_path(spark, 'intake')}/store")
+    take_in_reports(Tables(spark, folder).count_reports, store)
+    return store.ledger().withColumnRenamed("date_for", "receipt_day").drop("received_until")
+
+
 def set_aside_snapshots(spark: SparkSession, t: Tables, store: TargetStore) -> DataFrame:
     """Write unusable snapshot files with their bodies to quarantine; return the list of them."""
     bad = snap.quarantine_bad_snapshots(sp.verdict(t))
@@ -298,7 +315,7 @@ def load_reports(spark: SparkSession, folder: str, store: TargetStore | None = N
     t = Tables(spark, folder)
     copy, work = _working_store(
         spark, t, "reports", feed_src.rows_feeds(t.feeds)) if store is None else (store, scratch_path(spark, "batch"))
-    copy.quarantine("reports", rep.quarantine_bad_reports(t.count_reports), "report_id")
+    copy.quarantine("reports", rep.quarantine_bad_reports(_new_reports(t, copy)), "report_id")
     return _load(spark, t, copy, work, rp.rows_batch(t, _marks(t, copy, work)))
 
 
