@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,25 +41,27 @@ def file_marks(verdict: DataFrame, base_marks: DataFrame) -> DataFrame:
         .join(objects.groupBy("snapshot_id").agg(F.max("day").alias("last_day")), "snapshot_id", "left")
         .join(filled.groupBy("snapshot_id").agg(F.max("day").alias("last_filled")), "snapshot_id", "left")
     )
-    # Files are folded in arrival order: one loads cells, and so moves the mark, only if it
-    # names a series on or after the mark.  A batch holds few files of a feed.
-    ordered = F.array_sort(F.collect_list(F.struct("arrived_at", "snapshot_id", "last_day", "last_filled")))
-    per_feed = files.groupBy("feed_id").agg(ordered.alias("files")).join(
-        F.broadcast(base_marks.select("feed_id", "mark", "latest_loaded")), "feed_id")
-    seen = "array<struct<snapshot_id:bigint,mark:date,latest_loaded:date>>"
-    start = F.struct("mark", "latest_loaded", F.array().cast(seen).alias("seen"))
-
-    def follow(state, file):
-        loads = F.coalesce((file["last_filled"] >= state["mark"]) & (file["last_day"] > state["mark"]), F.lit(False))
-        here = F.struct(file["snapshot_id"].alias("snapshot_id"), state["mark"].alias("mark"),
-                        state["latest_loaded"].alias("latest_loaded"))
-        return F.struct(
-            F.when(loads, file["last_day"]).otherwise(state["mark"]).alias("mark"),
-            F.when(loads, file["last_day"]).otherwise(state["latest_loaded"]).alias("latest_loaded"),
-            F.concat(state["seen"], F.array(here)).alias("seen"))
-
-    return per_feed.select("feed_id", F.explode(F.aggregate("files", start, follow)["seen"]).alias("file")).select(
-        "feed_id", "file.*")
+    marked = files.join(F.broadcast(base_marks.select("feed_id", "mark", "latest_loaded")), "feed_id")
+    return marked.groupBy("feed_id").applyInArrow(
+        _follow_marks, "feed_id bigint, snapshot_id bigint, mark date, latest_loaded date")
+
+
+def _follow_marks(files: pa.Table) -> pa.Table:
+    """The mark that each file of one feed meets, in arrival order.
+
+    A file loads cells, and so moves the mark, only if it names a series on or after the mark
+    and has a day after it.  One short row per file is held, and each is looked at once.
+    """
+    files = files.sort_by([("arrived_at", "ascending"), ("snapshot_id", "ascending")])
+    mark, latest = files["mark"][0].as_py(), files["latest_loaded"][0].as_py()
+    marks, loaded = [], []
+    for last_day, last_filled in zip(files["last_day"].to_pylist(), files["last_filled"].to_pylist()):
+        marks.append(mark)
+        loaded.append(latest)
+        if last_day and last_filled and last_filled >= mark and last_day > mark:
+            mark = latest = last_day
+    return pa.table({"feed_id": files["feed_id"], "snapshot_id": files["snapshot_id"],
+                     "mark": pa.array(marks, pa.date32()), "latest_loaded": pa.array(loaded, pa.date32())})
 
 
 def load_files(spark: SparkSession, files: DataFrame, feeds: DataFrame, series_map: DataFrame,

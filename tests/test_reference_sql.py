@@ -4,7 +4,8 @@ on the smallest scale and on the copy of the tables with nulls, repeats and repe
 import pytest
 
 from compare import diff, duck
-from dailydiff.plans import jobs, legacy, legacy_sql, reports, reports_sql, streams, targets, targets_sql
+from dailydiff.plans import (jobs, legacy, legacy_sql, repairs, repairs_sql, reports, reports_sql, streams, targets,
+                             targets_sql)
 
 CASES = {
     "quarantine_bad_reports": (reports.quarantine_bad_reports, reports_sql.QUARANTINE_BAD_REPORTS_SQL),
@@ -43,6 +44,10 @@ CASES = {
         streams.stream_report_counts_watermarked, targets_sql.STREAM_REPORT_COUNTS_WATERMARKED_SQL),
     "publish_latest_batch": (jobs.publish_latest_batch, targets_sql.PUBLISH_LATEST_BATCH_SQL),
     "export_deltas_csv": (jobs.export_deltas_csv, targets_sql.EXPORT_DELTAS_CSV_SQL),
+    "gap_corrected_daily_cases": (repairs.gap_corrected_daily_cases, repairs_sql.GAP_CORRECTED_DAILY_CASES_SQL),
+    "report_intake_ledger": (jobs.report_intake_ledger, repairs_sql.REPORT_INTAKE_LEDGER_SQL),
+    "undo_latest_load": (repairs.undo_latest_load, repairs_sql.UNDO_LATEST_LOAD_SQL),
+    "warehouse_target_repair": (repairs.warehouse_target_repair, repairs_sql.WAREHOUSE_TARGET_REPAIR_SQL),
     "read_legacy_wide_typed": (legacy.read_legacy_wide_typed, legacy_sql.READ_LEGACY_WIDE_TYPED_SQL),
     "legacy_wide_csv_deltas": (legacy.legacy_wide_csv_deltas, legacy_sql.LEGACY_WIDE_CSV_DELTAS_SQL),
     "bulk_append_by_position": (legacy.bulk_append_by_position, legacy_sql.BULK_APPEND_BY_POSITION_SQL),
