@@ -2,8 +2,8 @@
 
 Two ways give labels.  Fixed phrases are counted wherever their words stand next to each
 other.  Reworded notices are found by an exact set-similarity join of text blocks with
-notice templates.  Blocks are single lines, and overlapping runs of words that go on over line
-breaks, since notices are mostly wrapped.  Tokens are ordered by how rare they are in the
+notice templates.  Blocks are short overlapping runs of words that go on over line breaks, since
+notices are mostly wrapped; words that stand far apart never share one.  Tokens are ordered by how rare they are in the
 corpus, and prefix, length and positional filters leave only blocks that can hold enough of a
 template.
 """
@@ -73,16 +73,14 @@ def contained_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLA
 
     Returns ``doc_id, label, score``, one row per document and label, the score being the
     largest share of a template's words in one block.  Documents without any are left out.
-    A block is a line, or a run of words across lines; every passage one and a half times as
-    long as the longest template lies within such a run.  Only words of the templates can
+    A block is a run of twice as many words as the longest template has; every passage one and a
+    half times as long as that template lies within one.  Only words of the templates can
     count, so blocks are cut down to those first.
     """
     spark = docs.sparkSession
     vocabulary = sorted({token for _, text in templates for token in text.split()})
     least = min(math.ceil(containment * len(set(text.split())) - 1e-9) for _, text in templates)
     known = F.array(*map(F.lit, vocabulary))
-    lines = docs.select("doc_id", F.explode(F.split(_lower(F.col("text")), "\n")).alias("line"))
-    of_lines = lines.select("doc_id", F.array_intersect(F.split("line", _BREAKS), known).alias("tokens"))
     # Only a text that holds enough of some template as a whole can hold it in a run of words.
     words = F.split(_lower(F.col("text")), _BREAKS)
     held = F.array_intersect(words, known)
@@ -93,8 +91,7 @@ def contained_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLA
     # The words are bound once for all runs of a text.
     runs = F.flatten(F.transform(F.array(words), lambda w: F.transform(
         F.sequence(F.lit(1), F.size(w), F.lit(step)), lambda at: F.array_intersect(F.slice(w, at, 4 * step), known))))
-    of_runs = docs.where(F.contains("text", F.lit("\n")) & enough).select("doc_id", F.explode(runs).alias("tokens"))
-    blocks = stored(of_lines.unionByName(of_runs).where(F.size("tokens") >= least), "licence-blocks")  # length filter
+    blocks = stored(docs.where(enough).select("doc_id", F.explode(runs).alias("tokens")).where(F.size("tokens") >= least), "licence-blocks")  # length filter
     # One row per word of the templates, however large the corpus.
     counts = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
     order = sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -44,8 +45,10 @@ class _WordIds(dict):
     None for what is no word: the empty one, and one with white space at either end.
     """
 
-    def __init__(self, encoding, dtype: str):
+    def __init__(self, encoding, dtype: str, added: dict[str, int]):
         super().__init__()
+        self.added = {text: np.array([i], dtype).tobytes() for text, i in added.items()}
+        self.marks = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.encoding, self.dtype, self.kind = encoding, dtype, "H" if dtype == "<u2" else "I"
 
     def ids(self, text: str) -> bytes:
@@ -72,15 +75,20 @@ def load_tokenizer(vocabulary: str) -> _WordIds:
 
     ranks = byte_level_tokens(vocabulary)
     encoding = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _WordIds(encoding, "<u2" if max(ranks.values()) < 1 << 16 else "<u4")
+    added = {t["content"]: t["id"] for t in json.loads(vocabulary).get("added_tokens", [])}
+    return _WordIds(encoding, "<u2" if max([*ranks.values(), *added.values()]) < 1 << 16 else "<u4", added)
 
 
 def encode(text: str, words: _WordIds) -> bytes:
     """Token ids of ``text``.
 
     No token spans a single space between two other characters, so such a text is encoded
-    word by word; texts with other white space next to a space are encoded whole.
+    word by word; texts with other white space next to a space are encoded whole.  Where the text
+    spells out an added token of the vocabulary, it is that token, and what stands before and
+    after is encoded by itself.
     """
+    if words.marks and words.marks.search(text):
+        return b"".join([words.added.get(part) or encode(part, words) for part in words.marks.split(text) if part])
     first, *rest = text.split(" ")
     parts = [words[w] for w in rest]
     if not first or first[-1].isspace() or None in parts:

@@ -95,6 +95,13 @@ def number_pseudonym(value: Column, key: str) -> Column:
     return _digits_into(value, permute_characters(F.regexp_replace(value, r"\D", ""), key, _DIGITS))
 
 
+def social_pseudonym(value: Column, key: str) -> Column:
+    """Another valid number: those that are never issued are moved on until a valid one comes."""
+    # One number in nine is invalid, so 24 steps do not suffice once in 10^22 times.
+    return F.aggregate(F.sequence(F.lit(1), F.lit(24)), number_pseudonym(value, key),
+                       lambda v, _: F.when(F.rlike(v, F.lit(f"^{SOCIAL}$")), v).otherwise(number_pseudonym(v, key)))
+
+
 def card_pseudonym(value: Column, key: str) -> Column:
     """Keeps the issuer's first digits and the separators; the check digit is right again."""
     digits = F.regexp_replace(value, r"\D", "")
@@ -156,7 +163,7 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
         (PHONE, lambda m: F.concat(country(m), number_pseudonym(number(m), key))),
         (IPV4, lambda m: address_pseudonym(m, key)),
         (CARD, lambda m: F.when(is_card(m), card_pseudonym(m, key))),
-        (SOCIAL, lambda m: number_pseudonym(m, key)),
+        (SOCIAL, lambda m: social_pseudonym(m, key)),
         (DATE, lambda m: date_pseudonym(m, key)),
     ]
     out = docs

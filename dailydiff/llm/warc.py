@@ -8,6 +8,8 @@ start of the file keeps the true records.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +35,7 @@ def sha1_base32(payload: Column) -> Column:
 
 
 def _header(text: Column, name: str) -> Column:
-    return F.nullif(F.regexp_extract(text, rf"(?im)^{name}: *([^\r\n]*)", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(text, rf"(?dim)^{name}: *([^\r\n]*)", 1), F.lit(""))
 
 
 def write_warc(pages: DataFrame, path: str, revisit_bytes: int = 0) -> None:
@@ -42,9 +44,10 @@ def write_warc(pages: DataFrame, path: str, revisit_bytes: int = 0) -> None:
     Of pages with equal payloads of at least ``revisit_bytes`` bytes, the one with the
     smallest ``page_id`` is a ``response``; the others are ``revisit`` records that name it
     and hold no payload.  A null html is an empty payload and a null url an empty one.
-    Repeated rows with the smallest id are each a response.  Rows without a ``page_id`` are
+    Every record is dated with the time of the write.  Repeated rows with the smallest id are each a response.  Rows without a ``page_id`` are
     responses and no revisit names them.
     """
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ").alias("url"),
                         payload.alias("payload"), F.octet_length(payload).cast("long").alias("size"),
@@ -61,7 +64,7 @@ def write_warc(pages: DataFrame, path: str, revisit_bytes: int = 0) -> None:
         F.when(revisit, F.concat(F.lit(">\r\nWARC-Refers-To: <urn:page:"), "first",
                                  F.lit(">\r\nWARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")))
         .otherwise(F.lit(">")),
-        F.lit("\r\nWARC-Target-URI: "), "url", F.lit("\r\nWARC-Payload-Digest: sha1:"), "digest",
+        F.lit(f"\r\nWARC-Date: {now}\r\nWARC-Target-URI: "), "url", F.lit("\r\nWARC-Payload-Digest: sha1:"), "digest",
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit(_END), block)
     rows.select(record.alias("value")).write.option("lineSep", _END).text(path)
@@ -94,6 +97,9 @@ def true_records(pieces: pd.DataFrame) -> pd.DataFrame:
         reached[jump[reached]] = True
         jump = jump[jump]
     start = reached[:n] & whole
+    if n > 1 and not (start & (following == end)).any():
+        last = int(np.flatnonzero(start)[-1]) if start.any() else 1
+        raise ValueError(f"{pieces['file'][0]} is no whole archive: what follows the record at byte {max(0, starts[last])} is not the next one")
     record = np.where(start, np.arange(n), 0)
     pieces["record"] = np.maximum.accumulate(record)
     pieces["n_pieces"] = np.bincount(pieces["record"], minlength=n)[pieces["record"]]
@@ -105,6 +111,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Returns ``page_id, url, payload_bytes, payload_digest, record_type, refers_to``.  Size and
     digest of a response are taken from the payload read, those of a revisit from its header.
+    An archive that is cut short or damaged stops the job with its name and the place.
     """
     text = (spark.read.option("lineSep", MAGIC).text(path)
             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
@@ -113,10 +120,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     content = _header(head, "Content-Length").cast("long")
     parsed = lambda body: [
         _header(head, "WARC-Type").alias("record_type"),
-        F.regexp_extract(head, r"(?m)^WARC-Record-ID: <urn:page:(-?\d+)>", 1).alias("page_id"),
-        F.regexp_extract(head, r"(?m)^WARC-Refers-To: <urn:page:(-?\d+)>", 1).alias("refers_to"),
-        F.regexp_extract(head, r"(?m)^WARC-Target-URI: ([^\r\n]*)", 1).alias("url"),
-        F.regexp_extract(head, r"(?m)^WARC-Payload-Digest: sha1:(\w+)", 1).alias("named_digest"),
+        F.regexp_extract(head, r"(?dm)^WARC-Record-ID: <urn:page:(-?\d+)>", 1).alias("page_id"),
+        F.regexp_extract(head, r"(?dm)^WARC-Refers-To: <urn:page:(-?\d+)>", 1).alias("refers_to"),
+        F.regexp_extract(head, r"(?dm)^WARC-Target-URI: ([^\r\n]*)", 1).alias("url"),
+        F.regexp_extract(head, r"(?dm)^WARC-Payload-Digest: sha1:(\w+)", 1).alias("named_digest"),
         _header(F.substring_index(body, _END, 1), "Content-Length").cast("long").alias("named_bytes"),
         F.octet_length(_payload(body)).cast("long").alias("bytes"), sha1_base32(_payload(body)).alias("digest")]
     body = F.substr("value", F.length(head) + len(_END) + 1, F.length("value"))

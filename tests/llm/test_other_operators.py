@@ -5,6 +5,7 @@ import hashlib
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dailydiff.llm import mixing, url_rules, vector_search, warc
@@ -24,6 +25,21 @@ def test_archives_round_trip_with_records_inside_payloads(spark):
     assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {1: 0, 3: 2}
 
 
+def test_line_separators_in_urls_are_no_headers(spark, tmp_path):
+    url = "http://a/\u2028Content-Length: 3\u0085WARC-Type: revisit"
+    pages = spark.createDataFrame([(1, url, "<p>"), (2, None, "x")], "page_id long, url string, html string").coalesce(1)
+    warc.write_warc(pages, f"{tmp_path}/warc")
+    got = {r.page_id: r for r in warc.read_warc(spark, f"{tmp_path}/warc").collect()}
+    assert (got[1].url, got[1].payload_bytes, got[1].record_type, got[2].payload_bytes) == (url, 3, "response", 1)
+    (part,) = (tmp_path / "warc").glob("part-*")
+    whole = part.read_bytes()
+    assert whole.count(b"\r\nWARC-Date: 20") == 2
+    (tmp_path / "cut").mkdir()
+    (tmp_path / "cut" / "a.warc").write_bytes(whole[:-9])
+    with pytest.raises(Exception, match="no whole archive"):
+        warc.read_warc(spark, f"{tmp_path}/cut").collect()
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.NET/en/x", "http://example.net/fr/", "x://example.net", None, "no url", "http://Example.com/de/?q", "http://b.org/fr/a#b",
             "http://notexample.com/de/", "http://net/", "a://b://c/d", "http://example.com?/de/"]

@@ -208,7 +208,7 @@ def test_words_are_encoded_as_in_the_whole_text():
     public = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(2)
     for _ in range(2000):
-        text = "".join(rng.choices(["a", "the", "'s", " ", "  ", "\n", "1", ".", "é", "\u00a0", "\x1c"], k=8))
+        text = "".join(rng.choices(["a", "the", "'s", " ", "  ", "\n", "1", ".", "é", "\u00a0", "\x1c", "<|endoftext|>"], k=8))
         ids = public.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(packing.encode(text, words), "<u2").tolist() == ids
 
@@ -216,11 +216,13 @@ def test_words_are_encoded_as_in_the_whole_text():
 def test_licences(spark):
     rows = [(0, "Released under the\nMIT-License, under the MIT License"), (1, "Apache License version 20"), (2, None), (3, ""),
             (4, "This work is licensed under the GNU General Public License, version 3."), (5, "cc by nc cc BY-NC"),
-            (6, "the license of gnu is public. general terms apply to version 3 of this work")]
+            (6, "the license of gnu is public. general terms apply to version 3 of this work"),
+            (7, "released " + "w " * 300 + "under the " + "w " * 300 + "MIT " + "w " * 200 + "license")]
     got = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     base = {i: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for i, r in got.items()}
     assert base == {0: (9, 2, 1, 5, "mit"), 1: (4, 0, None, None, ""), 2: (0, 0, None, None, ""), 3: (0, 0, None, None, ""),
-                    4: (12, 0, None, None, ""), 5: (6, 2, 0, 3, "cc-by-nc"), 6: (15, 0, None, None, "")}
+                    4: (12, 0, None, None, ""), 5: (6, 2, 0, 3, "cc-by-nc"), 6: (15, 0, None, None, ""), 7: (805, 0, None, None, "")}
+    assert (got[7].labels, got[7].score) == ("", 0.0)
     assert (got[4].labels, got[4].score, got[6].labels, got[6].score) == ("gpl-3", 1.0, "", 0.0)
 
 
@@ -266,6 +268,13 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", got[5]) and got[5] != rows[5][1]
 
 
+def test_social_security_numbers_stay_valid_and_different(spark):
+    # Invented numbers, valid by the rules for area, group and serial.
+    values = spark.range(3000).selectExpr("format_string('%03d-%02d-%04d', 1 + id % 600, 1 + id % 99, 1 + id) as v")
+    got = [r[0] for r in values.select(pseudonyms.social_pseudonym(values.v, "k")).collect()]
+    assert len(set(got)) == 3000 and all(re.fullmatch(pseudonyms.SOCIAL, v) for v in got)
+
+
 def test_pseudonyms_are_permutations(spark):
     days = spark.sql("select explode(sequence(date'1800-01-01', date'2199-12-31')) as d").selectExpr("cast(d as string) as d")
     moved = days.select(pseudonyms.date_pseudonym(days.d, "k").alias("d")).distinct()
