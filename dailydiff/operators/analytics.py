@@ -48,11 +48,17 @@ def feed_daily_totals_from_grid(grid: DataFrame) -> DataFrame:
     )
 
 
-def weekly_series_deltas(deltas: DataFrame) -> DataFrame:
-    """Differences summed per feed, series and ISO week (week_start = Monday)."""
-    return deltas.groupBy("feed_id", "series_code", week_start("day").alias("week_start")).agg(
-        F.sum("delta").alias("weekly_delta"), F.count(F.lit(1)).alias("days")
-    )
+def weekly_series_deltas(deltas: DataFrame, days: DataFrame) -> DataFrame:
+    """Differences summed per feed, series and ISO week (week_start = Monday).
+
+    ``deltas`` may leave out cells without a reading, which are 0.  A series has a row for every
+    week in which its feed has ``days`` (feed_id, day; repeated ones count once).
+    """
+    sums = deltas.groupBy("feed_id", "series_code", week_start("day").alias("week_start")).agg(F.sum("delta").alias("weekly_delta"))
+    weeks = days.distinct().groupBy("feed_id", week_start("day").alias("week_start")).agg(F.count(F.lit(1)).alias("days"))
+    every = sums.select("feed_id", "series_code").distinct().join(weeks, "feed_id")
+    return every.join(sums, ["feed_id", "series_code", "week_start"], "left").select(
+        "feed_id", "series_code", "week_start", F.coalesce("weekly_delta", F.lit(0).cast("bigint")).alias("weekly_delta"), "days")
 
 
 def rolling_7day_average(deltas: DataFrame) -> DataFrame:

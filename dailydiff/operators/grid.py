@@ -94,6 +94,37 @@ def _cells(start: Column, stop: Column, first_prev: Column, first_reported: Colu
     ).otherwise(F.array().cast(f"array<{_CELL_TYPE}>"))
 
 
+def _neighbours(r: DataFrame, lookup: DataFrame, keys: list[str], day: str, series: str, value: str) -> DataFrame:
+    """Each reading with its place among the group's days and its series' readings before and after it."""
+    present = r.where(F.col(series).isNotNull()).join(
+        lookup.select(*keys, day, _IDX, _N), keys + [day]
+    )
+    per_series = Window.partitionBy(*keys, series).orderBy(day)
+    idx = F.col(_IDX)
+    return present.select(
+        *keys, day, series, value, _IDX, _N,
+        F.lag(idx).over(per_series).alias("_pidx"),
+        F.lag(value).over(per_series).alias("_praw"),
+        F.lead(idx).over(per_series).alias("_nidx"),
+    )
+
+
+def reading_deltas(readings: DataFrame, keys: Sequence[str], day: str = "day", series: str = "series_code",
+                   value: str = "total", days: DataFrame | None = None) -> DataFrame:
+    """The differences of the cells that have a reading: keys..., day, series, delta.
+
+    All other cells of the grid are 0, so sums need no more than these, however long the gaps are.
+    """
+    keys = list(keys)
+    r = readings.select(*keys, day, series, F.col(value).cast("bigint").alias(value))
+    index, small = _checked_index(day_index(days if days is not None else r, keys, day))
+    placed = _neighbours(r, F.broadcast(index) if small else index, keys, day, series, value)
+    zero = F.lit(0).cast("bigint")
+    before = F.when(F.col("_pidx") == F.col(_IDX) - 1, F.coalesce("_praw", zero)).otherwise(zero)
+    delta = F.when(F.col(_IDX) == 0, zero).otherwise(non_negative_delta(F.coalesce(value, zero), before))
+    return placed.select(*keys, day, series, delta.alias("delta"))
+
+
 def dense_grid(
     readings: DataFrame,
     keys: Sequence[str],
@@ -123,17 +154,8 @@ def dense_grid(
     index, small = _checked_index(day_index(days if days is not None else r, keys, day))
     lookup = F.broadcast(index) if small else index
 
-    present = r.where(F.col(series).isNotNull()).join(
-        lookup.select(*keys, day, _IDX, _N), keys + [day]
-    )
-    per_series = Window.partitionBy(*keys, series).orderBy(day)
     idx = F.col(_IDX)
-    with_nbrs = present.select(
-        *keys, series, value, _IDX, _N,
-        F.lag(idx).over(per_series).alias("_pidx"),
-        F.lag(value).over(per_series).alias("_praw"),
-        F.lead(idx).over(per_series).alias("_nidx"),
-    )
+    with_nbrs = _neighbours(r, lookup, keys, day, series, value)
     tot = F.coalesce(F.col(value), F.lit(0).cast("bigint"))
     follows_prev = F.col("_pidx") == idx - 1
     own = F.array(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailydiff.operators import analytics
-from dailydiff.operators.grid import deltas_from_grid, dense_grid, previous_reading
+from dailydiff.operators.grid import deltas_from_grid, dense_grid, previous_reading, reading_deltas
 from dailydiff.operators.incremental import batch_days, batch_deltas, since_mark
 from dailydiff.plans.tables import Tables
 from dailydiff.sources import feeds as feed_src
@@ -47,6 +47,11 @@ def report_deltas(t: Tables) -> DataFrame:
     return deltas_from_grid(report_grid(t), ["feed_id"])
 
 
+def growth_cells(t: Tables) -> DataFrame:
+    """The differences of :func:`report_deltas` that can be other than 0: those of cells with a reading."""
+    return reading_deltas(rows_feed_readings(t), ["feed_id"], days=rows_feed_days(t))
+
+
 def rows_marks(t: Tables) -> DataFrame:
     """High-water marks of report-row feeds."""
     marks = feed_high_water_marks(t.feeds, t.doc_store, t.warehouse_rows)
@@ -101,7 +106,8 @@ def feed_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_series_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Differences summed per series and ISO week."""
-    return analytics.weekly_series_deltas(report_deltas(Tables(spark, folder)))
+    t = Tables(spark, folder)
+    return analytics.weekly_series_deltas(growth_cells(t), rows_feed_days(t))
 
 
 def rolling_7day_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +117,7 @@ def rolling_7day_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_series_by_growth(spark: SparkSession, folder: str) -> DataFrame:
     """The ten fastest-growing series of each feed."""
-    return analytics.top_series_by_growth(report_deltas(Tables(spark, folder)), 10)
+    return analytics.top_series_by_growth(growth_cells(Tables(spark, folder)), 10)
 
 
 def series_drop_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +145,7 @@ def approx_delta_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_series(spark: SparkSession, folder: str) -> DataFrame:
     """Series holding at least 1% of all growth across all feeds."""
-    return analytics.heavy_series(report_deltas(Tables(spark, folder)), 0.01)
+    return analytics.heavy_series(growth_cells(Tables(spark, folder)), 0.01)
 
 
 def approx_distinct_series_per_day(spark: SparkSession, folder: str) -> DataFrame:
