@@ -29,7 +29,7 @@ QUANTUM = 256  #: a sequence holds eight turns
 END_ID = 1  #: closes every document
 #: How byte-level vocabularies cut text before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 600_000
 
 
 def _byte_of() -> dict[str, int]:
@@ -87,7 +87,7 @@ def encode(text: str, words: _WordIds) -> bytes:
     spells out an added token of the vocabulary, it is that token, and what stands before and
     after is encoded by itself.
     """
-    if words.marks and words.marks.search(text):
+    if any(mark in text for mark in words.added):
         return b"".join([words.added.get(part) or encode(part, words) for part in words.marks.split(text) if part])
     first, *rest = text.split(" ")
     parts = [words[w] for w in rest]
