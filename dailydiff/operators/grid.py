@@ -125,6 +125,30 @@ def reading_deltas(readings: DataFrame, keys: Sequence[str], day: str = "day", s
     return placed.select(*keys, day, series, delta.alias("delta"))
 
 
+def fill_gaps(deltas: DataFrame, days: DataFrame, keys: Sequence[str], day: str = "day",
+              series: str = "series_code") -> DataFrame:
+    """Every cell of the grid from the differences of its readings: keys..., day, series, delta.
+
+    ``deltas`` is what :func:`reading_deltas` returns and ``days`` has the (keys, day) pairs of the
+    grid.  A cell without a reading is 0.
+    """
+    keys = list(keys)
+    index, small = _checked_index(day_index(days, keys, day))
+    lookup = F.broadcast(index) if small else index
+    idx = F.col(_IDX)
+
+    def missing(start: Column, stop: Column) -> Column:
+        zeros = F.transform(F.sequence(start, stop), lambda i: F.struct(i.alias("idx"), F.lit(0).cast("bigint").alias("delta")))
+        return F.when(start <= stop, zeros).otherwise(F.array().cast("array<struct<idx:bigint,delta:bigint>>"))
+
+    leading = missing(F.when(F.col("_pidx").isNull(), F.lit(0).cast("bigint")).otherwise(idx), idx - 1)
+    following = missing(idx + 1, F.coalesce("_nidx", _N) - 1)
+    own = F.array(F.struct(idx.alias("idx"), F.col("delta").alias("delta")))
+    cells = _neighbours(deltas, lookup, keys, day, series, "delta").select(
+        *keys, series, F.inline(F.concat(leading, own, following)))
+    return cells.join(lookup.select(*keys, F.col(_IDX).alias("idx"), day), keys + ["idx"]).select(*keys, day, series, "delta")
+
+
 def dense_grid(
     readings: DataFrame,
     keys: Sequence[str],

@@ -53,6 +53,8 @@ LAST_REPORTS_SCHEMA = StructType(
         StructField("report_id", LongType()),
     ]
 )
+#: The current reading of every feed, series and day with its difference.
+READINGS_SCHEMA = StructType([*LAST_REPORTS_SCHEMA.fields, StructField("delta", LongType())])
 RUNS_SCHEMA = StructType(
     [
         StructField("run_id", LongType()),

@@ -1,4 +1,4 @@
-"""The two load targets, the ledger of received reports and the run log below one folder.
+"""The two load targets, the ledger of received reports, kept readings and the run log below one folder.
 
 All but the log are changed as a whole or not at all.
 
@@ -9,7 +9,7 @@ write that stops at any point before leaves the old contents, and one that runs
 does not disturb it.
 
 With its rows each write keeps the latest day and the highest batch number of every feed in every
-partition, so a load finds its marks without reading a target.
+partition, so a load finds its marks without reading a target.  For kept readings it notes their days.
 """
 
 from __future__ import annotations
@@ -24,15 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from dailydiff.functions.values import parse_date_strict, readable_date
-from dailydiff.operators.sinks import DOC_SCHEMA, LAST_REPORTS_SCHEMA, LEDGER_SCHEMA, RUNS_SCHEMA, WAREHOUSE_SCHEMA
+from dailydiff.operators.sinks import (DOC_SCHEMA, LAST_REPORTS_SCHEMA, LEDGER_SCHEMA, READINGS_SCHEMA, RUNS_SCHEMA,
+                                       WAREHOUSE_SCHEMA)
 from dailydiff.session import is_written
 
 DOCUMENTS, WAREHOUSE, LEDGER, LAST_REPORTS = "doc_store", "warehouse_rows", "report_ledger", "last_reports"
-SCHEMAS = {DOCUMENTS: DOC_SCHEMA, WAREHOUSE: WAREHOUSE_SCHEMA, LEDGER: LEDGER_SCHEMA, LAST_REPORTS: LAST_REPORTS_SCHEMA}
+READINGS = "readings"
+SCHEMAS = {DOCUMENTS: DOC_SCHEMA, WAREHOUSE: WAREHOUSE_SCHEMA, LEDGER: LEDGER_SCHEMA, LAST_REPORTS: LAST_REPORTS_SCHEMA,
+           READINGS: READINGS_SCHEMA}
 #: Feeds are dealt into this many buckets in a new store; a load rewrites whole months of a bucket.
 BUCKETS = 4
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  #: how Spark names the partition of rows without a month
-_SUMMARY = "feed_id long, partition string, latest date, unreadable string, copy_batch long, write string"
+_SUMMARY = "feed_id long, partition string, latest date, unreadable string, copy_batch long, days array<date>, write string"
 
 
 def _day(target: str) -> Column:
@@ -138,6 +141,16 @@ class TargetStore:
         """The last report of every series on the given days (feed_id, date_for); other months are not read."""
         return self._read(LAST_REPORTS, self._partitions(LAST_REPORTS, days)).join(days, ["feed_id", "date_for"], "left_semi")
 
+    def reading_days(self) -> DataFrame:
+        """The days (feed_id, date_for) with a kept reading."""
+        return self._summary(READINGS).select("feed_id", F.explode("days").alias("date_for"))
+
+    def readings(self, days: DataFrame | None = None) -> DataFrame:
+        """The kept readings with their differences; with ``days`` (feed_id, date_for) theirs alone, and no other month is read."""
+        if days is None:
+            return self._read(READINGS)
+        return self._read(READINGS, self._partitions(READINGS, days)).join(days, ["feed_id", "date_for"], "left_semi")
+
     def runs(self) -> DataFrame:
         """The log with one row per run: its final state where it has one."""
         log = self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
@@ -204,11 +217,13 @@ class TargetStore:
             for partition in partitions:
                 parts.setdefault(f"{target}/{partition}", []).append(write)
             batch = F.max("copy_batch") if target == WAREHOUSE else F.lit(None).cast("long")
+            days = F.collect_set("date_for") if target == READINGS else F.lit(None).cast("array<date>")  # of one month
             month = F.coalesce("month", F.lit(_NO_MONTH))
             fresh = self.spark.read.schema(StructType(list(SCHEMAS[target].fields)).add("bucket", IntegerType()).add("month", "string")).parquet(folder)
             unreadable = F.when(_day(target).isNull(), F.col("date_for").cast("string"))
             fresh.groupBy("feed_id", F.format_string("bucket=%d/month=%s", "bucket", month).alias("partition")).agg(
-                F.max(_day(target)).alias("latest"), F.min(unreadable).alias("unreadable"), batch.alias("copy_batch")).coalesce(1).write.parquet(
+                F.max(_day(target)).alias("latest"), F.min(unreadable).alias("unreadable"), batch.alias("copy_batch"),
+                days.alias("days")).coalesce(1).write.parquet(
                 f"{self.root}/summaries/{target}/write={write}")
 
     def _replace(self, target: str, new: DataFrame | None, marks: DataFrame | None = None) -> None:
@@ -275,6 +290,10 @@ class TargetStore:
             self._replace(LEDGER, ledger)
             self._replace(LAST_REPORTS, last_reports)
 
+    def enter_readings(self, readings: DataFrame) -> None:
+        """Replace the kept readings of the feeds and days that ``readings`` has."""
+        self._replace(READINGS, readings)
+
     def replace_after_marks(self, kind: str, new: DataFrame | None, marks: DataFrame) -> None:
         """Make every target day after each feed's mark equal ``new`` exactly (None: no rows).
 

@@ -1,20 +1,19 @@
 """Structured Streaming over report rows.
 
-``stream_report_deltas`` keeps the full long-form differences current while
-reports arrive.  Each micro-batch
+``stream_report_deltas`` keeps the differences of every series current while
+reports arrive.  It stores one row per reading, with its total and difference; cells
+without a reading are 0 and are filled in when the result is read.  Each micro-batch
 
-1. is appended to a received-reports table under its own batch id (rewritten, not
-   duplicated, if the batch is replayed after a failure);
-2. has its unreadable rows quarantined;
-3. recomputes only the cells it can change: for each feed it touches, the days
-   from its earliest new day on (differenced from the previous grid day), and zero
-   cells on earlier days for series it introduces; those cells are upserted into
-   the output table, rewriting only the (feed, month) partitions they fall in.
+1. has its unreadable rows quarantined under its own batch id;
+2. finds the days its reports change: those they are for, and the next day of the
+   feed after each, whose differences are taken from them;
+3. reads the stored readings of these days and of the day before each, differences
+   them again and puts them in place, all at once.
 
-A late or revised report thus updates its own day and the following grid days,
-and the final table does not depend on how the stream was cut into batches or
-where it was stopped and restarted.  The checkpoint records which input files
-were committed.
+So a batch costs what the days around its reports cost, however long the stream has
+run.  The final table does not depend on how the stream was cut into batches or where
+it was stopped and restarted: a replayed batch finds its own reports and changes
+nothing.  The checkpoint records which input files were committed.
 
 ``late_drop_counts`` is the lateness rule of a live per-day counter: a report is
 dropped when its day is more than ``lateness`` days before the greatest day among
@@ -26,134 +25,56 @@ all reports in one task.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailydiff.operators.grid import cumulative_to_delta
-from dailydiff.operators.incremental import batch_deltas
+from dailydiff.functions.values import non_negative_delta
+from dailydiff.operators.grid import fill_gaps
+from dailydiff.operators.store import TargetStore
 from dailydiff.session import materialize
 from dailydiff.sources import feeds as feed_src
 from dailydiff.sources import reports as rep
 
 
-DELTAS_DDL = "feed_id bigint, day date, series_code string, delta bigint"
-
-
-def feed_deltas(reports: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Full-history differences of the report-row feeds present in ``reports``."""
+def take_in_batch(batch: DataFrame, feeds: DataFrame, store: TargetStore) -> None:
+    """Bring the readings in ``store`` and their differences up to date with a batch of reports."""
     starts = feed_src.feed_start(feed_src.rows_feeds(feeds))
-    readings = rep.readings_since(rep.clean_count_reports(reports), starts)
-    return cumulative_to_delta(readings, ["feed_id"])
-
-
-def changed_cells(everything: DataFrame, batch: DataFrame, batch_id: int,
-                  feeds: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The cells a batch of reports changes, and per feed the last day left as it was.
-
-    For each feed the batch touches, ``lo`` is the earliest day of its readable new
-    rows.  Cells before ``lo`` keep their differences, except that a series first
-    seen in this batch gets zero cells on those days.  Cells from ``lo`` on are
-    differenced again from the previous grid day (``mark``), with every known
-    series of the feed present so that old series get their zero cells on new days.
-
-    Returns (cells: feed_id, day, series_code, delta; marks: feed_id, mark; the
-    persisted readable rows of the touched feeds, to release after the write).
-    """
-    starts = feed_src.feed_start(feed_src.rows_feeds(feeds))
-    new_valid = rep.readings_since(rep.valid_reports(batch), starts)
-    lo = materialize(new_valid.groupBy("feed_id").agg(F.min("day").alias("lo")))
-    mine = everything.join(F.broadcast(lo.select("feed_id")), "feed_id", "left_semi")
-    valid = rep.readings_since(rep.valid_reports(mine, keep=("batch_id",)), starts).persist()
-    days = valid.select("feed_id", "day").distinct()
-    prev = days.join(F.broadcast(lo), "feed_id").where(F.col("day") < F.col("lo")).groupBy("feed_id").agg(
-        F.max("day").alias("prev")
-    )
-    marks = materialize(
-        lo.join(prev, "feed_id", "left").select(
-            "feed_id",
-            F.coalesce("prev", F.date_sub("lo", 1)).alias("mark"),
-            F.lit(None).cast("date").alias("latest_loaded"),
-            "lo",
-            F.col("prev").isNotNull().alias("has_prev"),
-        )
-    )
-    clean = rep.latest_revisions(valid.drop("batch_id")).select("feed_id", "series_code", "day", "total")
-    known = valid.select("feed_id", "series_code").distinct()
-    fill = (
-        known.join(F.broadcast(marks.where("has_prev")), "feed_id")
-        .select("feed_id", "series_code", F.col("mark").alias("day"), F.lit(None).cast("bigint").alias("total"))
-        .join(clean.select("feed_id", "series_code", "day"), ["feed_id", "series_code", "day"], "left_anti")
-    )
-    recomputed = batch_deltas(clean.unionByName(fill), marks.select("feed_id", "mark", "latest_loaded")).drop(
-        "anchor_missing"
-    )
-    earlier = valid.where(F.col("batch_id") < F.lit(batch_id)).select("feed_id", "series_code").distinct()
-    first_seen = new_valid.select("feed_id", "series_code").distinct().join(
-        earlier, ["feed_id", "series_code"], "left_anti"
-    )
-    zeros = (
-        first_seen.join(days.join(F.broadcast(lo), "feed_id").where(F.col("day") < F.col("lo")), "feed_id")
-        .select("feed_id", "day", "series_code", F.lit(0).cast("bigint").alias("delta"))
-    )
-    return recomputed.unionByName(zeros), marks.select("feed_id", "mark"), valid
-
-
-def upsert_cells(spark: SparkSession, path: str, cells: DataFrame, marks: DataFrame) -> None:
-    """Upsert cells into the differences table at ``path``, partitioned by (feed_id, month).
-
-    Kept: old cells not replaced by ``cells`` (same feed, day and series) and not
-    after their feed's mark.  Only the partitions holding new cells or cells after
-    a mark are rewritten, through a staging copy.
-    """
-    full = f"{DELTAS_DDL}, month string"
-    new = cells.withColumn("month", F.date_format("day", "yyyy-MM"))
-    m = F.broadcast(marks)
-    current = spark.read.schema(full).parquet(path)
-    stale = current.join(m, "feed_id").where(F.col("day") > F.col("mark")).select("feed_id", "month")
-    touched = new.select("feed_id", "month").unionByName(stale).distinct()
-    old = (
-        current.join(F.broadcast(touched), ["feed_id", "month"], "left_semi")
-        .join(m, "feed_id", "left")
-        .where(F.col("mark").isNull() | (F.col("day") <= F.col("mark")))
-        .drop("mark")
-        .join(new.select("feed_id", "day", "series_code"), ["feed_id", "day", "series_code"], "left_anti")
-    )
-    staging = f"{path}_staging/{uuid.uuid4().hex}"
-    old.unionByName(new).write.parquet(staging)
-    (
-        spark.read.schema(full).parquet(staging)
-        .hint("rebalance", "feed_id", "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed_id", "month")
-        .parquet(path)
-    )
+    new = materialize(rep.readings_since(rep.valid_reports(batch), starts))
+    if new.isEmpty():
+        return
+    reported = new.select("feed_id", "day").distinct()
+    known = store.reading_days().select("feed_id", F.col("date_for").alias("day"), F.lit(False).alias("is_new"))
+    days = known.unionByName(reported.withColumn("is_new", F.lit(True))).groupBy("feed_id", "day").agg(F.max("is_new").alias("is_new"))
+    in_order = Window.partitionBy("feed_id").orderBy("day")  # one row per day
+    changed = materialize(days.select(
+        "feed_id", "day", F.lag("day").over(in_order).alias("day_before"),
+        (F.col("is_new") | F.lag("is_new", 1, False).over(in_order)).alias("changes"),
+    ).where("changes").drop("changes"))
+    needed = changed.select("feed_id", F.explode(F.array("day", "day_before")).alias("date_for")).where("date_for is not null").distinct()
+    stored = store.readings(needed).withColumnRenamed("date_for", "day").drop("delta")
+    current = rep.latest_revisions(new.unionByName(stored))
+    # Every reading of the day before is here, so a series' last one is on that day or there is none.
+    last = F.lag(F.struct("day", "total")).over(Window.partitionBy("feed_id", "series_code").orderBy("day"))
+    met = current.withColumn("last", last).join(changed, ["feed_id", "day"])
+    zero = F.lit(0).cast("bigint")
+    before = F.when(F.col("last.day") == F.col("day_before"), F.coalesce("last.total", zero)).otherwise(zero)
+    delta = F.when(F.col("day_before").isNull(), zero).otherwise(non_negative_delta(F.coalesce("total", zero), before))
+    store.enter_readings(materialize(met.withColumn("delta", delta).withColumnRenamed("day", "date_for")))
 
 
 def stream_report_deltas(spark: SparkSession, source_dir: str, file_glob: str, feeds: DataFrame,
                          work: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Consume report files from ``source_dir`` and return the maintained differences table.
+    """Consume report files from ``source_dir`` and return every difference: feed_id, day, series_code, delta.
 
-    ``work`` holds the checkpoint, the received rows, the quarantine and the output;
+    ``work`` holds the checkpoint, the quarantine and the readings with their differences;
     calling again with the same ``work`` resumes after the last committed batch.
     """
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    received, out = f"{work}/received", f"{work}/deltas"
-    quarantine, checkpoint = f"{work}/quarantine", f"{work}/checkpoint"
-    full_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ", batch_id int"
-    spark.createDataFrame([], f"{DELTAS_DDL}, month string").write.mode("append").partitionBy(
-        "feed_id", "month"
-    ).parquet(out)
+    store = TargetStore(spark, f"{work}/store")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{received}/batch_id={batch_id}")
-        rep.quarantine_bad_reports(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        everything = spark.read.schema(full_schema).parquet(received)
-        cells, marks, working = changed_cells(everything, batch, batch_id, feeds)
-        upsert_cells(spark, out, cells, marks)
-        working.unpersist()
+        rep.quarantine_bad_reports(batch).write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
+        take_in_batch(batch, feeds, store)
 
     stream = (
         spark.readStream.schema(schema)
@@ -163,14 +84,13 @@ def stream_report_deltas(spark: SparkSession, source_dir: str, file_glob: str, f
     )
     query = (
         stream.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(f"{DELTAS_DDL}, month string").parquet(out).select(
-        "feed_id", "day", "series_code", "delta"
-    )
+    return fill_gaps(store.readings().withColumnRenamed("date_for", "day"),
+                     store.reading_days().withColumnRenamed("date_for", "day"), ["feed_id"])
 
 
 def late_drop_counts(reports: DataFrame, lateness: int = 3) -> DataFrame:
