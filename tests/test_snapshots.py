@@ -4,7 +4,9 @@ Every body below is made up for the test, including the deliberately broken ones
 """
 
 import datetime as dt
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from dailydiff.sources import snapshots as snap
@@ -102,3 +104,24 @@ def test_date_key_occurrences_count_repeats(verdict):
     keys = [r.key for r in snap.date_key_occurrences(verdict).where("feed_id = 2").collect()]
     assert keys.count("2021-04-01") == 8
     assert "2021-02-30" in keys
+
+
+def test_memory_does_not_grow_with_the_files_of_a_batch():
+    # Made-up files of one day with many codes each.
+    codes = ", ".join(f'"C{i}": {i}' for i in range(20_000))
+    body = f'{{"history": {{"2021-04-01": {{"counts": {{{codes}}}}}}}}}'.encode()
+
+    def peak(files: int) -> int:
+        batch = pa.RecordBatch.from_pylist([
+            {"snapshot_id": i, "feed_id": 3, "arrived_at": dt.datetime(2021, 4, 2, tzinfo=dt.timezone.utc),
+             "body_bytes": len(body), "body_hash": "", "body": body, "encoding": "utf-8",
+             "root_field": "history", "payload_field": "counts"} for i in range(files)])
+        tracemalloc.start()
+        try:
+            ids = [i for out in snap._tokenize_batches([batch]) for i in out["snapshot_id"].to_pylist()]
+            assert ids == list(range(files))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(20) < 1.5 * peak(5)
