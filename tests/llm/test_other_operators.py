@@ -3,12 +3,13 @@
 import base64
 import hashlib
 import tempfile
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dailydiff.llm import mixing, url_rules, vector_search, warc
+from dailydiff.llm import common, mixing, url_rules, vector_search, warc
 
 
 def test_archives_round_trip_with_records_inside_payloads(spark):
@@ -105,3 +106,15 @@ def test_vector_search_compares_few_queries_and_rows_at_once(spark, monkeypatch)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 100, raising=False)
     got = search()
     assert len(got) == 3000 and [r[:3] for r in got] == [r[:3] for r in want]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[Path]:
+        return {path for folder in manager.localDirs() for path in Path(folder.getPath()).rglob("shuffle_*")}
+
+    before = shuffled()
+    table = common.stored(spark.range(1000).repartition(4, "id"), "numbers")
+    assert not shuffled() - before
+    assert table.count() == 1000
