@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from dailydiff.operators.incremental import batch_deltas
 from dailydiff.operators.sinks import documents_from_batch
 from dailydiff.operators.store import TargetStore
-from dailydiff.session import is_written
+from dailydiff.session import is_written, materialize
 from dailydiff.sources import feeds as feed_src
 from dailydiff.sources import snapshots as snap
 from dailydiff.sources import targets as tg
@@ -72,8 +72,8 @@ def load_files(spark: SparkSession, files: DataFrame, feeds: DataFrame, series_m
     the marks may have moved already, and writes the same days again.
     """
     jf = feed_src.json_feeds(feeds)
-    v = snap.with_verdict(snap.tokenize_snapshots(files.join(jf.select("feed_id"), "feed_id", "left_semi"), feeds))
-    v.cache()
+    # A first batch may hold years of files, which a cache would keep in the executors' memory.
+    v = materialize(snap.with_verdict(snap.tokenize_snapshots(files.join(jf.select("feed_id"), "feed_id", "left_semi"), feeds)))
     store.quarantine("snapshots", snap.quarantine_bad_snapshots(v).withColumn("quarantined_at", F.lit(now)), "snapshot_id")
     if not is_written(spark, record):
         base = tg.marks_after(jf, store.latest_days())

@@ -36,6 +36,22 @@ def test_replayed_stream_batch_changes_nothing(spark, small, workdir):
     assert seen[0][0] and seen[0] == seen[1]
 
 
+def test_a_stream_batch_holds_no_files_in_memory(spark, workdir):
+    held = lambda: {n for n, r in spark.sparkContext._jsc.getPersistentRDDs().items() if r.getStorageLevel().useMemory()}
+    before, during = held(), []
+
+    class Watched(TargetStore):
+        def upsert_documents(self, docs):
+            during.append(held() - before)
+            super().upsert_documents(docs)
+
+    names, files = snapshot_tables(spark, ['{"root": {"2021-01-01": {"n": {"a": 1}}, "2021-01-02": {"n": {"a": 3}}}}'])
+    feeds = names.selectExpr("*", "'json' format", "'documents' target_kind", "date '2021-01-01' start_date")
+    load_files(spark, files, feeds, None, Watched(spark, f"{workdir}/store"), f"{workdir}/record", NOW)
+    assert [r.delta for r in spark.read.parquet(f"{workdir}/record").collect()] == [2]
+    assert during == [set()]
+
+
 def test_a_file_without_cells_does_not_move_the_mark(spark):
     feeds, files = snapshot_tables(spark, [
         '{"root": {"2021-01-02": {"n": {}}, "2021-01-03": {"n": {}}}}',
